@@ -8,7 +8,7 @@ parameters. The command line and the test-suite use these maps.
 
 from __future__ import annotations
 
-from shoplens.plans import funnel
+from shoplens.plans import funnel, kpis, reviews
 
 JOBS = {
     "funnel": funnel.funnel,
@@ -17,6 +17,19 @@ JOBS = {
     "funnel_by_device_range": funnel.funnel_by_device_range,
     "funnel_weekly": funnel.funnel_weekly,
     "device_conversion": funnel.device_conversion,
+    "dashboard_kpis": kpis.dashboard_kpis,
+    "kpi_deltas": kpis.kpi_deltas,
+    "revenue_trend": kpis.revenue_trend,
+    "daily_sales": kpis.daily_sales,
+    "review_summary": reviews.review_summary,
+    "reviews_by_category": reviews.reviews_by_category,
+    "recent_reviews": reviews.recent_reviews,
+    "review_cards": reviews.review_cards,
+    "sentiment_labels": reviews.sentiment_labels,
+    "review_topics": reviews.review_topics,
+    "keyword_sentiment": reviews.keyword_sentiment,
+    "complaint_themes": reviews.complaint_themes,
+    "review_word_count_quantiles": reviews.review_word_count_quantiles,
 }
 
 REFERENCE_SQL = {
@@ -26,7 +39,18 @@ REFERENCE_SQL = {
     "funnel_by_device_range": funnel.FUNNEL_BY_DEVICE_RANGE_SQL,
     "funnel_weekly": funnel.FUNNEL_WEEKLY_SQL,
     "device_conversion": funnel.DEVICE_CONVERSION_SQL,
+    "dashboard_kpis": kpis.DASHBOARD_KPIS_SQL,
+    "kpi_deltas": kpis.KPI_DELTAS_SQL,
+    "revenue_trend": kpis.REVENUE_TREND_SQL,
+    "daily_sales": kpis.DAILY_SALES_SQL,
+    "review_summary": reviews.REVIEW_SUMMARY_SQL,
+    "reviews_by_category": reviews.REVIEWS_BY_CATEGORY_SQL,
+    "recent_reviews": reviews.RECENT_REVIEWS_SQL,
+    "review_cards": reviews.REVIEW_CARDS_SQL,
+    "sentiment_labels": reviews.SENTIMENT_LABELS_SQL,
+    "review_topics": reviews.REVIEW_TOPICS_SQL,
+    "complaint_themes": reviews.COMPLAINT_THEMES_SQL,
 }
 
 # Jobs whose rows come in a defined order (compared in order, not as a set).
-ORDERED = {"funnel_weekly"}
+ORDERED = {"funnel_weekly", "revenue_trend", "reviews_by_category", "recent_reviews"}
