@@ -8,7 +8,7 @@ parameters. The command line and the test-suite use these maps.
 
 from __future__ import annotations
 
-from shoplens.plans import funnel, kpis, reviews
+from shoplens.plans import activity, customers, funnel, kpis, marts, reviews
 
 JOBS = {
     "funnel": funnel.funnel,
@@ -30,6 +30,23 @@ JOBS = {
     "keyword_sentiment": reviews.keyword_sentiment,
     "complaint_themes": reviews.complaint_themes,
     "review_word_count_quantiles": reviews.review_word_count_quantiles,
+    "customer_list": customers.customer_list,
+    "customer_events": customers.customer_events,
+    "customer_summary": customers.customer_summary,
+    "customer_behavior": customers.customer_behavior,
+    "cohort_retention": customers.cohort_retention,
+    "campaign_performance": customers.campaign_performance,
+    "product_performance": marts.product_performance,
+    "product_performance_top": marts.product_performance_top,
+    "problem_products": marts.problem_products,
+    "rfm_base": marts.rfm_base,
+    "customer_rfm": marts.customer_rfm,
+    "rfm_details": marts.rfm_details,
+    "rfm_segments": marts.rfm_segments,
+    "update_customer_segments": marts.update_customer_segments,
+    "segment_kpis": marts.segment_kpis,
+    "table_sizes": marts.table_sizes,
+    "activity_feed": activity.activity_feed,
 }
 
 REFERENCE_SQL = {
@@ -50,7 +67,28 @@ REFERENCE_SQL = {
     "sentiment_labels": reviews.SENTIMENT_LABELS_SQL,
     "review_topics": reviews.REVIEW_TOPICS_SQL,
     "complaint_themes": reviews.COMPLAINT_THEMES_SQL,
+    "customer_list": customers.CUSTOMER_LIST_SQL,
+    "customer_events": customers.CUSTOMER_EVENTS_SQL,
+    "customer_summary": customers.CUSTOMER_SUMMARY_SQL,
+    "customer_behavior": customers.CUSTOMER_BEHAVIOR_SQL,
+    "cohort_retention": customers.COHORT_RETENTION_SQL,
+    "campaign_performance": customers.CAMPAIGN_PERFORMANCE_SQL,
+    "product_performance": marts.PRODUCT_PERFORMANCE_SQL,
+    "product_performance_top": marts.PRODUCT_PERFORMANCE_TOP_SQL,
+    "problem_products": marts.PROBLEM_PRODUCTS_SQL,
+    "rfm_base": marts.RFM_BASE_SQL,
+    "customer_rfm": marts.CUSTOMER_RFM_SQL,
+    "rfm_details": marts.RFM_DETAILS_SQL,
+    "rfm_segments": marts.RFM_SEGMENTS_SQL,
+    "update_customer_segments": marts.UPDATE_CUSTOMER_SEGMENTS_SQL,
+    "segment_kpis": marts.SEGMENT_KPIS_SQL,
+    "table_sizes": marts.TABLE_SIZES_SQL,
+    "activity_feed": activity.ACTIVITY_FEED_SQL,
 }
 
 # Jobs whose rows come in a defined order (compared in order, not as a set).
-ORDERED = {"funnel_weekly", "revenue_trend", "reviews_by_category", "recent_reviews"}
+ORDERED = {
+    "funnel_weekly", "revenue_trend", "reviews_by_category", "recent_reviews", "customer_list", "customer_events",
+    "cohort_retention", "campaign_performance", "product_performance_top", "problem_products", "rfm_details",
+    "rfm_segments", "table_sizes", "activity_feed",
+}
