@@ -8,7 +8,7 @@ parameters. The command line and the test-suite use these maps.
 
 from __future__ import annotations
 
-from shoplens.plans import activity, customers, funnel, kpis, marts, reviews
+from shoplens.plans import activity, customers, funnel, kpis, marts, problems, reviews
 
 JOBS = {
     "funnel": funnel.funnel,
@@ -47,6 +47,16 @@ JOBS = {
     "segment_kpis": marts.segment_kpis,
     "table_sizes": marts.table_sizes,
     "activity_feed": activity.activity_feed,
+    "detect_conversion_drop": problems.detect_conversion_drop,
+    "detect_abandonment_spike": problems.detect_abandonment_spike,
+    "detect_product_issues": problems.detect_product_issues,
+    "detect_churn_risk": problems.detect_churn_risk,
+    "detect_review_deterioration": problems.detect_review_deterioration,
+    "detect_complaint_spikes": problems.detect_complaint_spikes,
+    "detect_all_problems": problems.detect_all_problems,
+    "problem_priority": problems.problem_priority,
+    "problem_recommendations": problems.problem_recommendations,
+    "impact_scenarios": problems.impact_scenarios,
 }
 
 REFERENCE_SQL = {
@@ -84,6 +94,10 @@ REFERENCE_SQL = {
     "segment_kpis": marts.SEGMENT_KPIS_SQL,
     "table_sizes": marts.TABLE_SIZES_SQL,
     "activity_feed": activity.ACTIVITY_FEED_SQL,
+    "detect_conversion_drop": problems.DETECT_CONVERSION_DROP_SQL,
+    "detect_abandonment_spike": problems.DETECT_ABANDONMENT_SPIKE_SQL,
+    "detect_churn_risk": problems.DETECT_CHURN_RISK_SQL,
+    "detect_review_deterioration": problems.DETECT_REVIEW_DETERIORATION_SQL,
 }
 
 # Jobs whose rows come in a defined order (compared in order, not as a set).
