@@ -8,7 +8,7 @@ parameters. The command line and the test-suite use these maps.
 
 from __future__ import annotations
 
-from shoplens.plans import activity, customers, funnel, kpis, marts, problems, reviews
+from shoplens.plans import activity, customers, funnel, kpis, marts, problems, quality, reviews
 
 JOBS = {
     "funnel": funnel.funnel,
@@ -57,6 +57,12 @@ JOBS = {
     "problem_priority": problems.problem_priority,
     "problem_recommendations": problems.problem_recommendations,
     "impact_scenarios": problems.impact_scenarios,
+    "dq_domain": quality.dq_domain,
+    "dq_range": quality.dq_range,
+    "dq_key": quality.dq_key,
+    "dq_length": quality.dq_length,
+    "dq_foreign_key": quality.dq_foreign_key,
+    "data_quality_report": quality.data_quality_report,
 }
 
 REFERENCE_SQL = {
@@ -98,6 +104,12 @@ REFERENCE_SQL = {
     "detect_abandonment_spike": problems.DETECT_ABANDONMENT_SPIKE_SQL,
     "detect_churn_risk": problems.DETECT_CHURN_RISK_SQL,
     "detect_review_deterioration": problems.DETECT_REVIEW_DETERIORATION_SQL,
+    "dq_domain": quality.DQ_DOMAIN_SQL,
+    "dq_range": quality.DQ_RANGE_SQL,
+    "dq_key": quality.DQ_KEY_SQL,
+    "dq_length": quality.DQ_LENGTH_SQL,
+    "dq_foreign_key": quality.DQ_FOREIGN_KEY_SQL,
+    "data_quality_report": quality.DATA_QUALITY_REPORT_SQL,
 }
 
 # Jobs whose rows come in a defined order (compared in order, not as a set).
