@@ -8,7 +8,7 @@ parameters. The command line and the test-suite use these maps.
 
 from __future__ import annotations
 
-from shoplens.plans import activity, customers, funnel, kpis, marts, problems, quality, reviews
+from shoplens.plans import activity, customers, evaluation, features, funnel, kpis, marts, problems, quality, reviews
 
 JOBS = {
     "funnel": funnel.funnel,
@@ -63,6 +63,15 @@ JOBS = {
     "dq_length": quality.dq_length,
     "dq_foreign_key": quality.dq_foreign_key,
     "data_quality_report": quality.data_quality_report,
+    "asof_order_history": features.asof_order_history,
+    "purchase_features": features.purchase_features,
+    "cart_features": features.cart_features,
+    "model_matrix": features.model_matrix,
+    "train_test_split": features.train_test_split,
+    "purchase_intent": features.purchase_intent,
+    "abandonment_risk": features.abandonment_risk,
+    "binary_metrics": evaluation.binary_metrics,
+    "multiclass_metrics": evaluation.multiclass_metrics,
 }
 
 REFERENCE_SQL = {
@@ -110,6 +119,14 @@ REFERENCE_SQL = {
     "dq_length": quality.DQ_LENGTH_SQL,
     "dq_foreign_key": quality.DQ_FOREIGN_KEY_SQL,
     "data_quality_report": quality.DATA_QUALITY_REPORT_SQL,
+    "asof_order_history": features.ASOF_ORDER_HISTORY_SQL,
+    "purchase_features": features.PURCHASE_FEATURES_SQL,
+    "cart_features": features.CART_FEATURES_SQL,
+    "model_matrix": features.MODEL_MATRIX_SQL,
+    "purchase_intent": features.PURCHASE_INTENT_SQL,
+    "abandonment_risk": features.ABANDONMENT_RISK_SQL,
+    "binary_metrics": evaluation.BINARY_METRICS_SQL,
+    "multiclass_metrics": evaluation.MULTICLASS_METRICS_SQL,
 }
 
 # Jobs whose rows come in a defined order (compared in order, not as a set).

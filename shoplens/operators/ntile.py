@@ -54,3 +54,27 @@ def global_ntile(df: DataFrame, buckets: int, order: Sequence[Column], out_col:
     big = r * (q + 1)
     bucket = F.when(rank0 < big, F.floor(rank0 / (q + 1)) + 1).otherwise(r + F.floor((rank0 - big) / q) + 1)
     return pos.withColumn(out_col, bucket.cast("int")).drop("_ntile_mid", "_ntile_pid", "_ntile_off", "_ntile_n")
+
+
+def global_sum_before(df: DataFrame, order: Sequence[Column], values: Sequence[str]) -> DataFrame:
+    """Add ``<v>_before`` = sum of ``v`` over all rows earlier in a total order.
+
+    Same technique as ``global_ntile``: a range sort across tasks, per-partition totals
+    (one row per partition) turned into offsets, and a running sum inside each partition.
+    """
+    positioned = frozen(df.orderBy(*order).withColumn("_cs_mid", F.monotonically_increasing_id()))
+    pid = F.shiftright(F.col("_cs_mid"), 33)
+    positioned = positioned.withColumn("_cs_pid", pid)
+    totals = positioned.groupBy("_cs_pid").agg(*[F.sum(v).alias("_cs_t_" + v) for v in values])
+    w = Window.orderBy("_cs_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_cs_pid", *[F.coalesce(F.sum("_cs_t_" + v).over(w), F.lit(0)).alias("_cs_o_" + v) for v in values]
+    )
+    inside = Window.partitionBy("_cs_pid").orderBy("_cs_mid").rowsBetween(Window.unboundedPreceding, -1)
+    running = positioned.select(
+        "*", *[F.coalesce(F.sum(v).over(inside), F.lit(0)).alias("_cs_r_" + v) for v in values]
+    )
+    out = running.join(F.broadcast(offsets), "_cs_pid")
+    return out.select(
+        *df.columns, *[(F.col("_cs_o_" + v) + F.col("_cs_r_" + v)).alias(v + "_before") for v in values]
+    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def newest_matching(
@@ -21,6 +22,7 @@ def newest_matching(
     k: int,
     match: Callable[[DataFrame], DataFrame],
     dedup_key: str | None = None,
+    dedup_first: str | None = None,
     start: int | None = None,
     out_order: Sequence[Column] | None = None,
 ) -> DataFrame:
@@ -28,13 +30,23 @@ def newest_matching(
 
     ``match`` must only filter and widen rows (inner/left joins, semi joins) so that each
     candidate yields at most one output row. ``dedup_key`` collapses exact repeats of a
-    row (the same key always carries the same values). ``out_order`` is the same order
+    row: the copy with the smallest ``dedup_first`` value is kept (any copy when it is not
+    given; copies must then be identical). ``out_order`` is the same order
     expressed on the matched rows' columns, when ``match`` renames them.
     """
     m = max(start or 2 * k, 1)
     while True:
-        raw = candidates.orderBy(*order).limit(m)
-        cand = raw.dropDuplicates([dedup_key]) if dedup_key else raw
+        ordering = [*order, F.col(dedup_first).asc()] if dedup_first else list(order)
+        raw = candidates.orderBy(*ordering).limit(m)
+        if dedup_key and dedup_first:
+            others = [c for c in raw.columns if c != dedup_key]
+            cand = raw.groupBy(dedup_key).agg(F.min_by(F.struct(*others), F.col(dedup_first)).alias("_c")).select(
+                dedup_key, *[F.col("_c." + c).alias(c) for c in others]
+            )
+        elif dedup_key:
+            cand = raw.dropDuplicates([dedup_key])
+        else:
+            cand = raw
         matched = match(cand)
         # Both counts run over at most m rows.
         if matched.count() >= k or raw.count() < m:

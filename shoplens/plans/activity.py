@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.topk import newest_matching
 from shoplens.plans.reviews import catalogue
+from shoplens.sources.events import FIRST_DELIVERY_SQL
 from shoplens.sources.tables import ShopTables, shop_tables
 
 ACTIVITY_COLUMNS = ("activity_type", "source_id", "activity_time", "action", "details", "actor", "context")
@@ -84,11 +85,14 @@ def activity_feed(
     t = shop_tables(spark, source)
     out = _newest("activity_time", "source_id")
     ev = newest_matching(
-        t.clickstream.select("event_id", "event_timestamp", "event_type", "customer_id", "session_id", "product_id"),
+        t.clickstream.select(
+            "event_id", "event_timestamp", "event_type", "customer_id", "session_id", "product_id", "ingested_at"
+        ),
         _newest("event_timestamp", "event_id"),
         events,
         lambda c: event_activity(c, t.shoppers, t.visits, t.products),
         dedup_key="event_id",
+        dedup_first="ingested_at",
         out_order=out,
     )
     od = newest_matching(
@@ -118,10 +122,11 @@ def activity_feed(
 def _activity_sql() -> str:
     return """
 WITH ev AS (
-  SELECT DISTINCT 'EVENT' AS activity_type, e.event_id AS source_id, e.event_timestamp AS activity_time,
+  SELECT 'EVENT' AS activity_type, e.event_id AS source_id, e.event_timestamp AS activity_time,
     e.event_type AS action, coalesce(p.product_name, 'Session Action') AS details, c.customer_code AS actor,
     s.device AS context
-  FROM clickstream e JOIN shoppers c ON c.customer_id = e.customer_id JOIN visits s ON s.session_id = e.session_id
+  FROM """ + FIRST_DELIVERY_SQL + """ e JOIN shoppers c ON c.customer_id = e.customer_id
+  JOIN visits s ON s.session_id = e.session_id
   LEFT JOIN products p ON p.product_id = e.product_id
 ), od AS (
   SELECT 'ORDER' AS activity_type, o.order_id AS source_id, o.order_date AS activity_time,
