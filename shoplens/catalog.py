@@ -8,7 +8,19 @@ parameters. The command line and the test-suite use these maps.
 
 from __future__ import annotations
 
-from shoplens.plans import activity, customers, evaluation, features, funnel, kpis, marts, problems, quality, reviews
+from shoplens.plans import (
+    activity,
+    customers,
+    evaluation,
+    features,
+    funnel,
+    kpis,
+    marts,
+    problems,
+    quality,
+    review_feed,
+    reviews,
+)
 
 JOBS = {
     "funnel": funnel.funnel,
@@ -72,6 +84,11 @@ JOBS = {
     "abandonment_risk": features.abandonment_risk,
     "binary_metrics": evaluation.binary_metrics,
     "multiclass_metrics": evaluation.multiclass_metrics,
+    "extract_stars": review_feed.extract_stars_job,
+    "load_review_feed": review_feed.load_review_feed,
+    "review_stats": review_feed.review_stats,
+    "review_profile": review_feed.review_profile,
+    "sample_reviews": review_feed.sample_reviews,
 }
 
 REFERENCE_SQL = {
@@ -127,6 +144,9 @@ REFERENCE_SQL = {
     "abandonment_risk": features.ABANDONMENT_RISK_SQL,
     "binary_metrics": evaluation.BINARY_METRICS_SQL,
     "multiclass_metrics": evaluation.MULTICLASS_METRICS_SQL,
+    "extract_stars": review_feed.EXTRACT_STARS_SQL,
+    "load_review_feed": review_feed.LOAD_REVIEW_FEED_SQL,
+    "review_stats": review_feed.REVIEW_STATS_SQL,
 }
 
 # Jobs whose rows come in a defined order (compared in order, not as a set).
