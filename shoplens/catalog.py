@@ -20,6 +20,7 @@ from shoplens.plans import (
     quality,
     review_feed,
     reviews,
+    text_features,
 )
 
 JOBS = {
@@ -89,6 +90,7 @@ JOBS = {
     "review_stats": review_feed.review_stats,
     "review_profile": review_feed.review_profile,
     "sample_reviews": review_feed.sample_reviews,
+    "review_tfidf": text_features.review_tfidf,
 }
 
 REFERENCE_SQL = {
@@ -147,6 +149,7 @@ REFERENCE_SQL = {
     "extract_stars": review_feed.EXTRACT_STARS_SQL,
     "load_review_feed": review_feed.LOAD_REVIEW_FEED_SQL,
     "review_stats": review_feed.REVIEW_STATS_SQL,
+    "review_tfidf": text_features.REVIEW_TFIDF_SQL,
 }
 
 # Jobs whose rows come in a defined order (compared in order, not as a set).
