@@ -16,6 +16,7 @@ from shoplens.plans import (
     funnel,
     kpis,
     marts,
+    models,
     problems,
     quality,
     review_feed,
@@ -91,6 +92,15 @@ JOBS = {
     "review_profile": review_feed.review_profile,
     "sample_reviews": review_feed.sample_reviews,
     "review_tfidf": text_features.review_tfidf,
+    "train_purchase_model": models.train_purchase_model,
+    "train_abandonment_model": models.train_abandonment_model,
+    "score_purchase_model": models.score_purchase_model,
+    "score_abandonment_model": models.score_abandonment_model,
+    "model_store": models.model_store,
+    "train_sentiment_model": models.train_sentiment_model,
+    "sentiment_naive_bayes": models.sentiment_naive_bayes,
+    "sentiment_top_terms": models.sentiment_top_terms,
+    "score_reviews": models.score_reviews,
 }
 
 REFERENCE_SQL = {
