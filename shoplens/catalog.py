@@ -21,6 +21,7 @@ from shoplens.plans import (
     quality,
     review_feed,
     reviews,
+    settlement,
     text_features,
 )
 
@@ -101,6 +102,8 @@ JOBS = {
     "sentiment_naive_bayes": models.sentiment_naive_bayes,
     "sentiment_top_terms": models.sentiment_top_terms,
     "score_reviews": models.score_reviews,
+    "settle_checkout": settlement.settle_checkout,
+    "settle_returns": settlement.settle_returns,
 }
 
 REFERENCE_SQL = {
@@ -160,6 +163,8 @@ REFERENCE_SQL = {
     "load_review_feed": review_feed.LOAD_REVIEW_FEED_SQL,
     "review_stats": review_feed.REVIEW_STATS_SQL,
     "review_tfidf": text_features.REVIEW_TFIDF_SQL,
+    "settle_checkout": settlement.SETTLE_CHECKOUT_SQL,
+    "settle_returns": settlement.SETTLE_RETURNS_SQL,
 }
 
 # Jobs whose rows come in a defined order (compared in order, not as a set).
