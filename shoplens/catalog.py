@@ -8,6 +8,7 @@ parameters. The command line and the test-suite use these maps.
 
 from __future__ import annotations
 
+from shoplens.streaming import jobs as streams
 from shoplens.plans import (
     activity,
     customers,
@@ -104,6 +105,14 @@ JOBS = {
     "score_reviews": models.score_reviews,
     "settle_checkout": settlement.settle_checkout,
     "settle_returns": settlement.settle_returns,
+    "stream_session_event_counts": streams.stream_session_event_counts,
+    "stream_cart_totals": streams.stream_cart_totals,
+    "stream_product_ratings": streams.stream_product_ratings,
+    "stream_customer_ltv": streams.stream_customer_ltv,
+    "stream_funnel_windows": streams.stream_funnel_windows,
+    "stream_activity_feed": streams.stream_activity_feed,
+    "stream_ingest_counters": streams.stream_ingest_counters,
+    "ingest_clickstream": streams.ingest_clickstream,
 }
 
 REFERENCE_SQL = {
@@ -165,6 +174,14 @@ REFERENCE_SQL = {
     "review_tfidf": text_features.REVIEW_TFIDF_SQL,
     "settle_checkout": settlement.SETTLE_CHECKOUT_SQL,
     "settle_returns": settlement.SETTLE_RETURNS_SQL,
+    "stream_session_event_counts": streams.STREAM_SESSION_EVENT_COUNTS_SQL,
+    "stream_cart_totals": streams.STREAM_CART_TOTALS_SQL,
+    "stream_product_ratings": streams.STREAM_PRODUCT_RATINGS_SQL,
+    "stream_customer_ltv": streams.STREAM_CUSTOMER_LTV_SQL,
+    "stream_funnel_windows": streams.STREAM_FUNNEL_WINDOWS_SQL,
+    "stream_activity_feed": activity.ACTIVITY_RECORDS_SQL,
+    "stream_ingest_counters": streams.STREAM_INGEST_COUNTERS_SQL,
+    "ingest_clickstream": streams.INGEST_CLICKSTREAM_SQL,
 }
 
 # Jobs whose rows come in a defined order (compared in order, not as a set).

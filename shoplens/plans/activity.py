@@ -119,8 +119,8 @@ def activity_feed(
     )
 
 
-def _activity_sql() -> str:
-    return """
+# Activity records of all three sources (the matching rules of the feed).
+_ACTIVITY_CTES = """
 WITH ev AS (
   SELECT 'EVENT' AS activity_type, e.event_id AS source_id, e.event_timestamp AS activity_time,
     e.event_type AS action, coalesce(p.product_name, 'Session Action') AS details, c.customer_code AS actor,
@@ -140,13 +140,17 @@ WITH ev AS (
     CAST(r.rating AS VARCHAR) || '★ Review' AS action, substr(r.review_text, 1, 60) AS details,
     c.customer_code AS actor, p.product_name AS context
   FROM reviews r JOIN shoppers c ON c.customer_id = r.customer_id JOIN products p ON p.product_id = r.product_id
-), cand AS (
+)
+"""
+
+ACTIVITY_RECORDS_SQL = _ACTIVITY_CTES + """
+SELECT * FROM ev UNION ALL SELECT * FROM od UNION ALL SELECT * FROM rv
+"""
+
+ACTIVITY_FEED_SQL = _ACTIVITY_CTES + """, cand AS (
   (SELECT * FROM ev ORDER BY activity_time DESC, source_id DESC LIMIT 12)
   UNION ALL (SELECT * FROM od ORDER BY activity_time DESC, source_id DESC LIMIT 6)
   UNION ALL (SELECT * FROM rv ORDER BY activity_time DESC, source_id DESC LIMIT 6)
 )
 SELECT * FROM cand ORDER BY activity_time DESC, activity_type, source_id DESC LIMIT 20
 """
-
-
-ACTIVITY_FEED_SQL = _activity_sql()
