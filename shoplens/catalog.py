@@ -20,6 +20,7 @@ from shoplens.plans import (
     models,
     problems,
     quality,
+    refresh,
     review_feed,
     reviews,
     settlement,
@@ -59,7 +60,7 @@ JOBS = {
     "customer_rfm": marts.customer_rfm,
     "rfm_details": marts.rfm_details,
     "rfm_segments": marts.rfm_segments,
-    "update_customer_segments": marts.update_customer_segments,
+    "update_customer_segments": refresh.apply_customer_segments,
     "segment_kpis": marts.segment_kpis,
     "table_sizes": marts.table_sizes,
     "activity_feed": activity.activity_feed,
@@ -113,6 +114,8 @@ JOBS = {
     "stream_activity_feed": streams.stream_activity_feed,
     "stream_ingest_counters": streams.stream_ingest_counters,
     "ingest_clickstream": streams.ingest_clickstream,
+    "refresh_marts": refresh.refresh_marts,
+    "dashboard_snapshot": refresh.dashboard_snapshot,
 }
 
 REFERENCE_SQL = {

@@ -10,6 +10,7 @@ way leaves only an unlisted folder behind. Nothing is overwritten or deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,26 @@ from pyspark.sql import functions as F
 COMMIT_LOG = "_commits"
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], run_id: str | None = None) -> str:
-    """Write ``tables`` as one run under ``root`` and commit them together; returns the run id."""
+def publish(
+    spark: SparkSession,
+    root: str,
+    tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
+    run_id: str | None = None,
+) -> str:
+    """Write ``tables`` in order as one run under ``root`` and commit them together.
+
+    A table may be given as a function of the tables written before it (read back from
+    the run folder), so later tables build on materialised earlier ones. Returns the run id.
+    """
     run_id = run_id or uuid.uuid4().hex[:12]
     base = f"{root}/run={run_id}"
     counts = []
-    for name, df in tables.items():
+    written: dict[str, DataFrame] = {}
+    for name, table in tables.items():
+        df = table(written) if callable(table) else table
         df.write.mode("errorifexists").parquet(f"{base}/{name}")
-        counts.append((run_id, name, spark.read.parquet(f"{base}/{name}").count()))
+        written[name] = spark.read.parquet(f"{base}/{name}")
+        counts.append((run_id, name, written[name].count()))
     stamp = datetime.now(timezone.utc).replace(tzinfo=None)
     log = spark.createDataFrame(
         [(r, n, c, stamp) for r, n, c in counts], "run_id string, table_name string, row_count long, committed_at timestamp_ntz"
