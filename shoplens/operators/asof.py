@@ -55,10 +55,14 @@ def asof_totals(
         "_b", F.floor(micros / (bucket_seconds * 1_000_000))
     )
     in_slice = Window.partitionBy("_k", "_b").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    whole_slice = Window.partitionBy("_k", "_b")
     running = timeline.select(
-        "_pid", "_k", "_b", "_kind", *[F.sum(m).over(in_slice).alias(m) for m in measures]
+        "_pid", "_k", "_b", "_kind",
+        *[F.sum(m).over(in_slice).alias(m) for m in measures],
+        *[F.sum(m).over(whole_slice).alias("_s_" + m) for m in measures],
     )
-    slice_totals = timeline.groupBy("_k", "_b").agg(*[F.sum(m).alias(m) for m in measures])
+    # Slice totals reuse the window stage's partitioning (no second pass over the timeline).
+    slice_totals = running.groupBy("_k", "_b").agg(*[F.first("_s_" + m).alias(m) for m in measures])
     earlier = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = slice_totals.select("_k", "_b", *[F.coalesce(F.sum(m).over(earlier), F.lit(0)).alias("_c_" + m) for m in measures])
     hits = (

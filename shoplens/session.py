@@ -16,7 +16,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "shoplens",
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
@@ -24,11 +24,14 @@ def build_session(
 ) -> SparkSession:
     """A session with the settings the jobs assume: UTC clock, AQE on, no UI.
 
+    ``master`` is left to ``spark-submit`` (or Spark's local default) when not given;
     ``checkpoint_dir`` is only applied when the cluster has not named one already.
     """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -15,17 +15,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.columns import EVENT_TYPES
 
-def first_delivery(clickstream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per event_id with ``columns`` taken from its earliest-ingested copy."""
-    cols = [c for c in columns if c != "event_id"]
-    picked = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("ingested_at"))
-    return clickstream.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(picked.alias("_e")).select(
-        "event_id", *[F.col("_e." + c).alias(c) for c in cols]
-    )
+
+def event_code(event_type: Column) -> Column:
+    """Position (1-based) of an event type in the shop's list, 0 for off-domain values.
+
+    A fixed-width code keeps the per-event reduction in hash aggregation; jobs that only
+    test for known types compare codes instead of strings.
+    """
+    return F.coalesce(F.array_position(F.array(*[F.lit(t) for t in EVENT_TYPES]), event_type), F.lit(0)).cast("int")
+
+
+def code_of(event_type: str) -> int:
+    return EVENT_TYPES.index(event_type) + 1
+
+
+def first_delivery(clickstream: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
+    """One row per event_id with ``columns`` taken from its earliest-ingested copy.
+
+    Each column is picked with its own ``min_by`` on ``ingested_at``; copies that share
+    an ``ingested_at`` are identical, so all columns come from the same copy. With
+    fixed-width columns (ids, codes, times) the reduction is a hash aggregate with
+    map-side combining.
+    """
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    named = clickstream.where(F.col("event_id").isNotNull()).select("event_id", "ingested_at", *cols)
+    names = [c for c in named.columns if c not in ("event_id", "ingested_at")]
+    return named.groupBy("event_id").agg(*[F.min_by(F.col(c), F.col("ingested_at")).alias(c) for c in names])
 
 
 # The same rule in SQL, for reference queries.
