@@ -108,7 +108,7 @@ def train_tabular(
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=200,
                             regParam=1.0 / max(n_train, 1))
     rf = RandomForestClassifier(featuresCol="raw_features", labelCol="label", weightCol="weight", numTrees=TREES,
-                                maxDepth=DEPTH, seed=SEED)
+                                maxDepth=DEPTH, seed=SEED, maxMemoryInMB=1024, cacheNodeIds=True)
     baseline = Pipeline(stages=[assemble, scale, lr]).fit(train)
     forest = Pipeline(stages=[assemble, rf]).fit(train)
     rows = None
