@@ -241,15 +241,6 @@ def tfidf_vectors(docs: DataFrame, id_col: str, weights: DataFrame, size: int =
     return docs.join(packed, id_col, "left").withColumn("features", _sparse_vector(size)(F.col("_e"))).drop("_e")
 
 
-def _row_key(df: DataFrame, cols: list[str]) -> DataFrame:
-    """A stable per-row key from the row's content and its copy number among identical rows."""
-    content = [F.col(c) for c in cols]
-    copy_no = F.row_number().over(Window.partitionBy(*content).orderBy(F.lit(1)))
-    return df.withColumn("_copy", copy_no).withColumn(
-        "doc_id", F.xxhash64(*[F.coalesce(c.cast("string"), F.lit("\u0000")) for c in content], F.col("_copy"))
-    ).drop("_copy")
-
-
 @dataclass
 class SentimentRun:
     path: str
@@ -260,10 +251,12 @@ class SentimentRun:
 
 
 def _sentiment_data(spark: SparkSession, t: ShopTables):
-    c = cleaned_reviews(spark, t).select("reviewer_name", "country", "stars", "review_title", "review_text",
-                                         "review_ts", "full_text", F.col("sentiment_target").alias("label"))
-    keyed = _row_key(c, ["reviewer_name", "country", "stars", "review_title", "review_text", "review_ts"])
-    keyed = keyed.withColumn("is_test", is_test(F.col("doc_id")))
+    c = cleaned_reviews(spark, t, with_position=True)
+    # Document id from the stored row position: stable, and distinct for exact copies.
+    keyed = c.select(
+        F.xxhash64(F.col("_src_file"), F.col("_src_row")).alias("doc_id"), "full_text",
+        F.col("sentiment_target").alias("label"),
+    ).withColumn("is_test", is_test(F.col("doc_id")))
     docs = keyed.select("doc_id", "full_text", F.col("label").cast("double").alias("label"), "is_test")
     terms = doc_terms(docs, "doc_id", "full_text")
     train_docs = docs.where(~F.col("is_test"))

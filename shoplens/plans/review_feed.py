@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import round_half_even, word_count
@@ -36,7 +37,7 @@ def parse_review_ts(col: Column) -> Column:
     return F.regexp_replace(F.trim(col), "Z$", "").try_cast("timestamp_ntz")
 
 
-def clean_review_feed(raw: DataFrame) -> DataFrame:
+def clean_review_feed(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows with a parseable star rating and a combined text longer than 3 characters."""
     stars = extract_stars(F.col("rating"))
     full = _strip(F.concat(F.coalesce(F.col("review_title"), F.lit("")), F.lit(". "),
@@ -45,7 +46,7 @@ def clean_review_feed(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("reviewer_name"), F.lit(DEFAULT_REVIEWER)).alias("reviewer_name"),
         F.coalesce(F.col("country"), F.lit(DEFAULT_COUNTRY)).alias("country"),
         stars.alias("stars"), "review_title", "review_text", full.alias("full_text"),
-        parse_review_ts(F.col("review_date")).alias("review_ts"),
+        parse_review_ts(F.col("review_date")).alias("review_ts"), *keep,
     ).where(F.col("stars").isNotNull() & (F.length("full_text") > MIN_TEXT_CHARS))
     s = F.col("stars")
     return r.select(
@@ -53,13 +54,31 @@ def clean_review_feed(raw: DataFrame) -> DataFrame:
         sentiment_label(s).alias("sentiment_label"), sentiment_target(s).alias("sentiment_target"),
         ((s - 3) / 2.0).cast("double").alias("sentiment_score"),
         topics(F.col("full_text")).alias("topics"),
-        "review_ts",
-    ).select(*CLEAN_COLUMNS[:10], F.element_at("topics", 1).alias("primary_topic"), "review_ts")
+        "review_ts", *keep,
+    ).select(*CLEAN_COLUMNS[:10], F.element_at("topics", 1).alias("primary_topic"), "review_ts", *keep)
 
 
-def cleaned_reviews(spark: SparkSession, source: str | ShopTables) -> DataFrame:
-    """The cleaned export as a lazy frame (no write)."""
-    return clean_review_feed(shop_tables(spark, source).review_feed)
+def with_source_position(df: DataFrame) -> DataFrame:
+    """Add a stable identity of each stored row: its file name and row index in that file.
+
+    Exact copies of a row get different identities, and the identity does not depend on
+    how files are split into tasks, so nothing has to be grouped or numbered to tell
+    copies apart.
+    """
+    try:
+        return df.select("*", F.col("_metadata.file_name").alias("_src_file"),
+                         F.col("_metadata.row_index").alias("_src_row"))
+    except AnalysisException:
+        # Not read from files (built in memory): positions within this frame.
+        return df.select("*", F.lit("").alias("_src_file"), F.monotonically_increasing_id().alias("_src_row"))
+
+
+def cleaned_reviews(spark: SparkSession, source: str | ShopTables, with_position: bool = False) -> DataFrame:
+    """The cleaned export as a lazy frame (no write), optionally with each row's source position."""
+    raw = shop_tables(spark, source).review_feed
+    if not with_position:
+        return clean_review_feed(raw)
+    return clean_review_feed(with_source_position(raw), keep=("_src_file", "_src_row"))
 
 
 def load_review_feed(spark: SparkSession, source: str | ShopTables, output_dir: str | None = None) -> DataFrame:
@@ -98,11 +117,11 @@ def _histograms(df: DataFrame, pairs: list[tuple[str, Column]], array_pairs: lis
 
 
 def _top(h: DataFrame, metric: str, k: int, out_metric: str) -> DataFrame:
-    w = Window.partitionBy("metric").orderBy(F.col("value").desc(), F.col("bucket").asc())
+    """The k largest buckets of one histogram (ties by bucket), as a per-task top-k."""
     return (
         h.where(F.col("metric") == metric)
-        .withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= k)
+        .orderBy(F.col("value").desc(), F.col("bucket").asc())
+        .limit(k)
         .select(F.lit(out_metric).alias("metric"), "bucket", "value")
     )
 
@@ -171,17 +190,13 @@ SAMPLE_SEED = 42
 def sample_reviews(spark: SparkSession, source: str | ShopTables, n: int = 1500, seed: int = SAMPLE_SEED) -> DataFrame:
     """Reproducible uniform sample of min(n, rows) cleaned rows with text fall-backs.
 
-    Each row gets a pseudo-random key from a seeded hash of its content and its copy
-    number among identical rows, so the choice depends only on the data and the seed
-    (not on file splits or task order); the n smallest keys are kept with a per-task top-n.
+    Each row gets a pseudo-random key from a seeded hash of its stored position (file and
+    row index), so copies are distinct candidates and the choice depends only on the
+    input and the seed; the n smallest keys are kept with a per-task top-n.
     """
-    c = cleaned_reviews(spark, source)
-    content = [c[x] for x in ("reviewer_name", "country", "stars", "review_title", "review_text", "review_ts")]
-    copy_no = F.row_number().over(Window.partitionBy(*content).orderBy(F.lit(1)))
-    keyed = c.withColumn("_copy", copy_no).withColumn(
-        "_key", F.xxhash64(F.lit(seed), *[F.coalesce(x.cast("string"), F.lit("\u0000")) for x in content], F.col("_copy"))
-    )
-    picked = keyed.orderBy("_key").limit(n)
+    c = cleaned_reviews(spark, source, with_position=True)
+    keyed = c.withColumn("_key", F.xxhash64(F.lit(seed), F.col("_src_file"), F.col("_src_row")))
+    picked = keyed.orderBy("_key", "_src_file", "_src_row").limit(n)
     return picked.select(
         "reviewer_name", F.col("stars").alias("rating"),
         F.coalesce(F.col("review_title"), F.lit("")).alias("review_title"),

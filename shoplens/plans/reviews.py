@@ -30,6 +30,7 @@ from shoplens.functions.text import (
     sentiment_target,
     topics,
 )
+from shoplens.operators.topk import newest_matching
 from shoplens.sources.tables import ShopTables, shop_tables
 
 
@@ -99,16 +100,17 @@ def recent_reviews_frame(
             F.coalesce(F.contains(F.lower(F.col("review_text")), needle), F.lit(False))
             | F.coalesce(F.contains(F.lower(F.col("product_name")), needle), F.lit(False))
         )
-    j = j.join(t.shoppers.select("customer_id", "customer_code", "city"), "customer_id")
-    return (
-        j.select(
+    shoppers = t.shoppers.select("customer_id", "customer_code", "city")
+
+    def match(cand: DataFrame) -> DataFrame:
+        return cand.join(shoppers, "customer_id").select(
             "review_id", "rating", "review_text", F.col("sentiment_score").cast("double").alias("sentiment_score"),
             "review_date", "is_verified", "product_id", "product_name", "category_name", "customer_id",
             "customer_code", "city",
         )
-        .orderBy(F.col("review_date").desc(), F.col("review_id").desc())
-        .limit(limit)
-    )
+
+    # Newest candidates first (per-task top-k); only they are joined with the shoppers.
+    return newest_matching(j, [F.col("review_date").desc(), F.col("review_id").desc()], limit, match)
 
 
 def recent_reviews(
