@@ -359,13 +359,19 @@ def score_reviews(spark: SparkSession, source: str | ShopTables, trigger_min: fl
     out = scored.join(hits, "review_id", "left")
     probs = [F.col("p_negative"), F.col("p_neutral"), F.col("p_positive")]
     conf = F.element_at(F.array(*probs), F.col("_cls") + 1)
-    stars = F.least(F.lit(5), F.greatest(F.lit(1), F.bround(1.5 * probs[0] + 3.0 * probs[1] + 4.8 * probs[2], 0)))
+    # Score and stars from the published (rounded) probabilities in exact decimal
+    # arithmetic, so the relations hold on the output columns themselves.
+    d = [p.cast("decimal(6,3)") for p in probs]
+    implied = F.lit(1.5).cast("decimal(3,1)") * d[0] + F.lit(3).cast("decimal(3,1)") * d[1] + F.lit(4.8).cast(
+        "decimal(3,1)") * d[2]
+    stars = F.least(F.lit(5), F.greatest(F.lit(1), F.bround(implied, 0).cast("int")))
+    score = F.bround(d[2] - d[0], 2).cast("double")
     return out.select(
         "review_id",
         _label_name(F.col("_cls")).alias("sentiment"),
         conf.alias("confidence"),
         "p_negative", "p_neutral", "p_positive",
-        round_half_even(F.col("p_positive") - F.col("p_negative"), 2).alias("score"),
+        score.alias("score"),
         stars.cast("int").alias("stars"),
         F.coalesce(F.transform(F.slice(F.col("_h"), 1, triggers), lambda x: x["t"]),
                    F.array().cast("array<string>")).alias("trigger_terms"),
