@@ -242,3 +242,21 @@ def test_text_rules_on_made_up_reviews(spark, scratch_dir):
     assert ks[2].sentiment == "Negative" and ks[2].matched_negative == ["terrible", "bad"]
     assert ks[3].sentiment == "Neutral" and ks[3].prob_negative == 0.8
     assert ks[4].matched_positive == ["fast", "good"] and ks[4].matched_negative == ["never"]
+
+
+def test_what_if_grid_against_python_formulas(spark, sf001):
+    rows = features.what_if_grid(spark, sf001).toPandas()
+    assert len(rows) == features.cart_features(spark, sf001).count()
+    for r in rows.head(200).itertuples():
+        adds = 2 if r.products_viewed > 2 else 1
+        s = 0.08 * r.products_viewed + 0.35 * adds + 0.05 + 0.015 * r.session_duration_min + 0.2 * r.is_returning_customer
+        if (r.device or "").lower() == "mobile":
+            s *= 0.85
+        p = min(0.98, max(0.02, 1 / (1 + math.exp(-1.8 * (s - 0.7)))))
+        assert r.purchase_probability == pytest.approx(round(p, 3), abs=1e-9)
+        checkout = 1 if r.session_duration_min > 8 else 0
+        f = 0.3 * r.cart_value / 5000 + 0.4 * r.items_removed + (0.2 if (r.device or "").lower() == "mobile" else 0) \
+            - 0.25 * checkout
+        a = min(0.95, max(0.05, 1 / (1 + math.exp(-2 * (f + 0.3)))))
+        assert r.abandonment_probability == pytest.approx(round(a, 3), abs=1e-9)
+        assert r.num_items == max(1, r.products_viewed // 2)
