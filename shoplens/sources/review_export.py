@@ -1,8 +1,9 @@
 """Reader for the raw review export as delivered by the review site (CSV or Parquet).
 
-Every column is read as a string with a declared schema: nothing is inferred, header
-names are trimmed, malformed CSV lines are dropped rather than failing the load, and
-quoted fields may span lines (review texts contain line breaks).
+Every column is read as a string with a declared schema: nothing is inferred, the CSV
+header row is skipped and columns are taken by position (so stray spaces in header names
+do not matter), malformed CSV lines are dropped rather than failing the load, and quoted
+fields may span lines (review texts contain line breaks).
 """
 
 from __future__ import annotations
@@ -29,15 +30,15 @@ CSV_HEADER_COLUMNS = {
 
 def read_review_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV export (header row, quoted multi-line fields) into the all-string schema."""
-    raw = (
+    return (
         spark.read.option("header", True)
+        .option("enforceSchema", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "DROPMALFORMED")
         .schema(REVIEW_EXPORT_SCHEMA)
         .csv(path)
     )
-    return raw.toDF(*[f.name.strip() for f in REVIEW_EXPORT_SCHEMA.fields])
 
 
 def read_review_export(spark: SparkSession, path: str) -> DataFrame:

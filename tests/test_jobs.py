@@ -260,3 +260,23 @@ def test_what_if_grid_against_python_formulas(spark, sf001):
         a = min(0.95, max(0.05, 1 / (1 + math.exp(-2 * (f + 0.3)))))
         assert r.abandonment_probability == pytest.approx(round(a, 3), abs=1e-9)
         assert r.num_items == max(1, r.products_viewed // 2)
+
+
+def test_review_export_csv_reader(spark, scratch_dir):
+    from shoplens.sources.review_export import read_review_export
+
+    # Made-up export: a quoted text with a line break and an embedded quote, and a short line.
+    path = os.path.join(scratch_dir, "export.csv")
+    with open(path, "w") as fh:
+        fh.write(" Reviewer Name ,Profile Link,Country,Review Count,Review Date,Rating,Review Title,Review Text,"
+                 "Date of Experience\n")
+        fh.write('Ana,/u/1,US,3 reviews,2024-05-03T10:11:12.000Z,Rated 5 out of 5 stars,Great,'
+                 '"Fast ""and"" neat\nwould buy again",2024-05-01\n')
+        fh.write("Bo,/u/2,DE,1 review,2024-05-04,Rated 2 out of 5 stars,Meh,Late,2024-05-02\n")
+    df = read_review_export(spark, path)
+    assert df.columns[0] == "reviewer_name"
+    rows = df.collect()
+    assert [r.reviewer_name for r in rows] == ["Ana", "Bo"]
+    assert rows[0].review_text == 'Fast "and" neat\nwould buy again'
+    cleaned = review_feed.clean_review_feed(df).collect()
+    assert [r.stars for r in cleaned] == [5, 2]
