@@ -1,8 +1,9 @@
 """Data-quality checks of the shop tables: domain, range, key, foreign-key and length rules.
 
 The shop's schema constraints become set-based counts. All per-column rules of a table
-(allowed values, numeric ranges, text widths, required values, unique keys) are counted
-in one aggregate pass over that table, and the counts are turned into one row per rule.
+(allowed values, numeric ranges, text widths, required values) are counted in one
+aggregate pass over that table, and the counts are turned into one row per rule; unique
+keys are counted per key column from partially aggregated per-value counts.
 Foreign keys are checked with one anti join per *target* table: every referencing
 column's values are first reduced to (table, column, value, rows) — a hot value becomes
 one row per task before any shuffle — and then anti-joined with the target's keys.
@@ -129,8 +130,6 @@ def _rules(checks: set[str]) -> dict[str, list[tuple[str, str, str, Column]]]:
         for table, column, rule, lo, lo_inc, hi, hi_inc in RANGE_RULES:
             add(table, "range", column, rule, F.count_if(_range_violation(F.col(column), lo, lo_inc, hi, hi_inc)))
     if "key" in checks:
-        for table, column in UNIQUE_KEYS:
-            add(table, "key", column, "unique", F.count(column) - F.count_distinct(column))
         for table, column in UNIQUE_KEYS + REQUIRED:
             add(table, "key", column, "not_null", F.count_if(F.col(column).isNull()))
     if "length" in checks:
@@ -139,9 +138,28 @@ def _rules(checks: set[str]) -> dict[str, list[tuple[str, str, str, Column]]]:
     return out
 
 
+def unique_key_counts(t: ShopTables) -> DataFrame:
+    """Duplicated keys per unique column: Σ (rows per value − 1) over non-null values.
+
+    One partially aggregated count per key value, so a value repeated by a third of all
+    rows still arrives as one row per task; no multi-distinct expansion of the table.
+    """
+    frames = []
+    for table, column in UNIQUE_KEYS:
+        per_value = t[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+        frames.append(per_value.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("violations")).select(
+            F.lit("key").alias("check"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+            F.lit("unique").alias("rule"), "violations",
+        ))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def column_rule_counts(t: ShopTables, checks: set[str]) -> DataFrame:
     """One aggregate pass per table, one output row per rule."""
-    frames = []
+    frames = [unique_key_counts(t)] if "key" in checks else []
     for table, rules in _rules(checks).items():
         agg = t[table].agg(*[a.cast("long").alias(f"r{i}") for i, (_, _, _, a) in enumerate(rules)])
         rows = F.array(*[
