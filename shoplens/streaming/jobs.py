@@ -51,12 +51,18 @@ def stream_session_event_counts(
         .withWatermark("_t", dedup_window)
         .dropDuplicatesWithinWatermark(["event_id"])
     )
-    counts = ev.groupBy("session_id").agg(F.count(F.lit(1)).alias("total_events"))
+    # Counting per (session, event day) lets the watermark retire a day's state once no
+    # more re-deliveries can arrive for it; a session's total is the sum of its days.
+    day = F.window("_t", "1 day")
+    counts = ev.groupBy("session_id", day.alias("w")).agg(F.count(F.lit(1)).alias("total_events")).select(
+        "session_id", F.col("w.start").alias("day"), "total_events"
+    )
     run_until_caught_up(
         counts.writeStream.outputMode("update").foreachBatch(upsert_sink(dirs.table("session_counts"))), dirs.checkpoint
     )
-    state = latest_state(spark, dirs.table("session_counts"), ["session_id"], "session_id bigint, total_events bigint")
-    return state.select("session_id", F.col("total_events").cast("long"))
+    state = latest_state(spark, dirs.table("session_counts"), ["session_id", "day"],
+                         "session_id bigint, day timestamp, total_events bigint")
+    return state.groupBy("session_id").agg(F.sum("total_events").cast("long").alias("total_events"))
 
 
 # ---------------------------------------------------------------- product ratings
@@ -244,19 +250,37 @@ def stream_activity_feed(
 
 # ---------------------------------------------------------------- ingest counters
 
-COUNTED = {"visits": ("visits", "session_id"), "events": ("clickstream", "event_id"), "carts": ("carts", "cart_id"),
-           "orders": ("shop_orders", "order_id")}
+# Counter -> (table, id column, time column that bounds how late a repeat can arrive).
+COUNTED = {
+    "visits": ("visits", "session_id", "session_start"),
+    "events": ("clickstream", "event_id", "event_timestamp"),
+    "carts": ("carts", "cart_id", "updated_at"),
+    "orders": ("shop_orders", "order_id", "order_date"),
+}
+
 
+def stream_ingest_counters(
+    spark: SparkSession, source: str | ShopTables, base: str | None = None, dedup_window: str = DEDUP_WINDOW
+) -> DataFrame:
+    """Running counts of distinct visits, events, carts and orders ingested so far.
 
-def stream_ingest_counters(spark: SparkSession, source: str | ShopTables, base: str | None = None) -> DataFrame:
-    """Running counts of distinct visits, events, carts and orders ingested so far."""
+    Repeats are recognised within ``dedup_window`` of each table's own time column, so the
+    deduplication state stays bounded; the counters themselves are four rows of state.
+    """
     src = _source_dir(source)
     dirs = StreamDirs(spark, "ingest_counters", base)
     ids = None
-    for counter, (table, key) in COUNTED.items():
-        s = read_stream(spark, src, table).select(F.lit(counter).alias("counter"), F.col(key).alias("id"))
+    for counter, (table, key, when) in COUNTED.items():
+        # Each table keeps its own watermark: their time ranges differ (orders go back years).
+        s = (
+            read_stream(spark, src, table)
+            .select(F.col(key).alias("id"), event_time(when).alias("_t"))
+            .withWatermark("_t", dedup_window)
+            .dropDuplicatesWithinWatermark(["id"])
+            .select(F.lit(counter).alias("counter"), "id")
+        )
         ids = s if ids is None else ids.unionByName(s)
-    counts = ids.dropDuplicates(["counter", "id"]).groupBy("counter").agg(F.count(F.lit(1)).alias("n"))
+    counts = ids.groupBy("counter").agg(F.count(F.lit(1)).alias("n"))
     run_until_caught_up(
         counts.writeStream.outputMode("update").foreachBatch(upsert_sink(dirs.table("counters"))), dirs.checkpoint
     )
