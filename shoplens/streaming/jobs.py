@@ -92,9 +92,11 @@ def stream_product_ratings(
 # ---------------------------------------------------------------- cart totals
 
 
-def _latest_in_batch(batch: DataFrame, key: str, order) -> DataFrame:
+def _latest_in_batch(batch: DataFrame, key: str, order, earliest: bool = False) -> DataFrame:
+    """One row per key within a micro-batch: the row with the largest (or smallest) order."""
     cols = [c for c in batch.columns if c != key]
-    return batch.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_v")).select(
+    pick = F.min_by if earliest else F.max_by
+    return batch.groupBy(key).agg(pick(F.struct(*cols), order).alias("_v")).select(
         key, *[F.col("_v." + c).alias(c) for c in cols]
     )
 
@@ -332,7 +334,7 @@ def ingest_clickstream(spark: SparkSession, source: str | ShopTables, base: str
         if not has_batch(quarantine, batch_id):
             bad.write.mode("append").partitionBy(BATCH_COL).parquet(quarantine)
         good = tagged.where(F.col("reason").isNull()).drop("reason")
-        first = _latest_in_batch(good, "event_id", -F.unix_micros(F.col("ingested_at").cast("timestamp")))
+        first = _latest_in_batch(good, "event_id", F.col("ingested_at"), earliest=True)
         first = first.withColumn("event_date", F.to_date("event_timestamp"))
         dates = first.select("event_date").distinct()
         held = _read_or_none(spark, clean)
