@@ -87,15 +87,37 @@ def upsert_sink(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFr
     return sink
 
 
-def latest_state(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+BUCKET_COL = "_bucket"
+BUCKETS = 64
+
+
+def key_bucket(col: str) -> F.Column:
+    """Log partition of a key, so a batch re-reads only the partitions of keys it touched."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+
+
+def touched_log(spark: SparkSession, path: str, touched: DataFrame, key: str) -> DataFrame:
+    """Rows of a bucket-partitioned log for the keys in ``touched`` (pruned to their buckets)."""
+    buckets = [r[0] for r in touched.select(key_bucket(key)).distinct().collect()]
+    log = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(buckets))
+    # The touched keys grow with the batch: no broadcast hint, the adaptive planner picks
+    # a broadcast only when their measured size allows it.
+    return log.join(touched.select(key).distinct(), key, "left_semi")
+
+
+def latest_state(
+    spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, log: DataFrame | None = None
+) -> DataFrame:
     """Current value per key: the row of the largest batch id (one aggregate by key)."""
-    try:
-        log = spark.read.parquet(path)
-    except AnalysisException:
-        # Nothing was appended yet (no batch had rows).
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    if log is None:
+        try:
+            log = spark.read.parquet(path)
+        except AnalysisException:
+            # Nothing was appended yet (no batch had rows).
+            if schema is None:
+                raise
+            return spark.createDataFrame([], schema)
+    log = log.drop(BUCKET_COL)
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     picked = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
     return log.groupBy(*keys).agg(picked).select(*keys, *[F.col("_v." + c).alias(c) for c in values])

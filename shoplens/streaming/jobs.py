@@ -20,6 +20,9 @@ from shoplens.plans.funnel import FUNNEL_STEPS
 from shoplens.sources.tables import SCHEMAS, ShopTables, shop_tables
 from shoplens.streaming.common import (
     BATCH_COL,
+    BUCKET_COL,
+    key_bucket,
+    touched_log,
     StreamDirs,
     event_time,
     latest_state,
@@ -122,9 +125,9 @@ def stream_cart_totals(spark: SparkSession, source: str | ShopTables, base: str
             F.when(F.col("removed_at").isNull(), F.col("quantity") * F.col("unit_price")).otherwise(F.lit(0))
             .cast("decimal(22,2)").alias("line_value"),
         )
-        upsert_batch(values, batch_id, lines_log)
+        upsert_batch(values.withColumn(BUCKET_COL, key_bucket("cart_id")), batch_id, lines_log, (BUCKET_COL,))
         touched = values.select("cart_id").distinct()
-        current = latest_state(spark, lines_log, ["cart_item_id"]).join(touched, "cart_id", "left_semi")
+        current = latest_state(spark, lines_log, ["cart_item_id"], log=touched_log(spark, lines_log, touched, "cart_id"))
         totals = current.groupBy("cart_id").agg(F.sum("line_value").cast("decimal(12,2)").alias("total_value"))
         upsert_batch(totals, batch_id, totals_log)
 
@@ -157,9 +160,10 @@ def stream_customer_ltv(spark: SparkSession, source: str | ShopTables, base: str
             F.when(kept_for_sales(F.col("order_status")), F.col("total_amount")).otherwise(F.lit(0))
             .cast("decimal(22,2)").alias("kept_amount"),
         )
-        upsert_batch(values, batch_id, orders_log)
+        upsert_batch(values.withColumn(BUCKET_COL, key_bucket("customer_id")), batch_id, orders_log, (BUCKET_COL,))
         touched = values.select("customer_id").distinct()
-        current = latest_state(spark, orders_log, ["order_id"]).join(touched, "customer_id", "left_semi")
+        current = latest_state(spark, orders_log, ["order_id"],
+                               log=touched_log(spark, orders_log, touched, "customer_id"))
         ltv = current.groupBy("customer_id").agg(F.sum("kept_amount").cast("decimal(12,2)").alias("lifetime_value"))
         upsert_batch(ltv, batch_id, ltv_log)
 
