@@ -1,7 +1,7 @@
 """Jobs over the shop's own product reviews.
 
-The catalogue is bounded (at most 20,000 products), so joins of reviews with products
-broadcast the product side; everything else is per-row Column logic or a single global
+The catalogue is small (at most 20,000 products), so Spark's size-checked planning
+broadcasts it in joins with reviews; everything else is per-row Column logic or a single global
 aggregate with map-side partial aggregation.
 """
 
@@ -35,8 +35,12 @@ from shoplens.sources.tables import ShopTables, shop_tables
 
 
 def catalogue(products: DataFrame, *cols: str) -> DataFrame:
-    """Product columns for a join; the catalogue is capped at 20,000 rows, so it is broadcast."""
-    return F.broadcast(products.select(*cols))
+    """Product columns for a join.
+
+    The catalogue is small (capped at 20,000 products), so Spark's size check broadcasts
+    it; no hint is forced, so an unexpectedly large catalogue falls back to a shuffle join.
+    """
+    return products.select(*cols)
 
 
 # ---------------------------------------------------------------- summary KPIs
