@@ -114,6 +114,8 @@ def stream_cart_totals(spark: SparkSession, source: str | ShopTables, base: str
     lines_log, totals_log = dirs.table("line_values"), dirs.table("cart_totals")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         # Within a batch a removed version wins over an open one of the same line.
         latest = _latest_in_batch(
             batch.select("cart_item_id", "cart_id", "quantity", "unit_price", "removed_at"),
@@ -150,6 +152,8 @@ def stream_customer_ltv(spark: SparkSession, source: str | ShopTables, base: str
     orders_log, ltv_log = dirs.table("order_values"), dirs.table("customer_ltv")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         arrival = batch.withColumn("_arrival", F.monotonically_increasing_id())
         latest = _latest_in_batch(
             arrival.select("order_id", "customer_id", "order_status", "total_amount", "_arrival"), "order_id",
@@ -190,6 +194,8 @@ def stream_funnel_windows(spark: SparkSession, source: str | ShopTables, base: s
     names = list(FUNNEL_STEPS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         ev = batch.where(F.col("session_id").isNotNull()).select("session_id", "event_type", "event_timestamp")
         per_window = None
         for days, unit in WINDOW_UNITS.items():

@@ -46,6 +46,17 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
+@pytest.fixture(scope="session")
+def empty(spark):
+    """Every shop table with its schema and no rows."""
+    from shoplens.sources.tables import SCHEMAS
+
+    folder = tempfile.mkdtemp(prefix="shoplens-empty-")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="shoplens-case-")

@@ -7,7 +7,7 @@ from shoplens.catalog import JOBS, ORDERED, REFERENCE_SQL
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("folder", ["sf001", "odd", "empty"])
 def test_matches_reference(spark, request, folder, name):
     tables_dir = request.getfixturevalue(folder)
     df = JOBS[name](spark, tables_dir)
