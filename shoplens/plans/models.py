@@ -264,6 +264,9 @@ def _sentiment_data(spark: SparkSession, t: ShopTables):
     vocab = fit_vocabulary(train_terms, train_docs.agg(F.count(F.lit(1)).alias("n")))
     weights = apply_vocabulary(terms, vocab, "doc_id")
     vectors = frozen(tfidf_vectors(docs, "doc_id", weights))
+    n = vectors.count()
+    if n < MIN_TRAINING_ROWS:
+        raise ValueError(f"not enough reviews to train the sentiment model: {n} < {MIN_TRAINING_ROWS}")
     return vocab, vectors
 
 

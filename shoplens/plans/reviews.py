@@ -244,7 +244,9 @@ def review_word_count_quantiles(
     """
     r = shop_tables(spark, source).reviews.select(word_count(F.col("review_text")).alias("wc"))
     q = r.agg(F.percentile_approx("wc", list(probabilities), accuracy).alias("q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probabilities]).alias("p"), F.col("q").alias("w"))
+    # An empty corpus has no quantiles: each p is still reported, with a null value.
+    values = F.coalesce(F.col("q"), F.array_repeat(F.lit(None).cast("long"), len(probabilities)))
+    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probabilities]).alias("p"), values.alias("w"))
     return q.select(F.inline(pairs)).select(F.col("p").cast("double").alias("p"), F.col("w").cast("long").alias("word_count"))
 
 
