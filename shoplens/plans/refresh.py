@@ -140,3 +140,32 @@ def dashboard_snapshot(spark: SparkSession, source: str | ShopTables, as_of=None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def refresh_dashboard(
+    spark: SparkSession,
+    source: str | ShopTables,
+    period_seconds: float = 5.0,
+    refreshes: int = 1,
+    as_of=None,
+    output_dir: str | None = None,
+) -> str:
+    """Recompute the dashboard snapshot every ``period_seconds`` and append each one, stamped
+    with its refresh time, to a snapshot table; returns the table's folder.
+
+    The loop only schedules; every snapshot is an ordinary set of Spark jobs.
+    """
+    import time
+    from datetime import datetime, timezone
+
+    path = output_dir or f"{shared_dir(spark)}/shoplens/dashboard_snapshots"
+    for i in range(refreshes):
+        started = time.monotonic()
+        stamp = datetime.now(timezone.utc).replace(tzinfo=None)
+        snap = dashboard_snapshot(spark, source, as_of).withColumn(
+            "refreshed_at", F.lit(stamp.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+        )
+        snap.write.mode("append").parquet(path)
+        if i + 1 < refreshes:
+            time.sleep(max(0.0, period_seconds - (time.monotonic() - started)))
+    return path

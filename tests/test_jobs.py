@@ -280,3 +280,11 @@ def test_review_export_csv_reader(spark, scratch_dir):
     assert rows[0].review_text == 'Fast "and" neat\nwould buy again'
     cleaned = review_feed.clean_review_feed(df).collect()
     assert [r.stars for r in cleaned] == [5, 2]
+
+
+def test_dashboard_refresh_appends_snapshots(spark, sf0001, scratch_dir):
+    path = refresh.refresh_dashboard(spark, sf0001, period_seconds=0, refreshes=2, output_dir=scratch_dir)
+    snaps = spark.read.parquet(path)
+    assert snaps.select("refreshed_at").distinct().count() == 2
+    widgets = {r.widget for r in snaps.select("widget").distinct().collect()}
+    assert {"kpis", "kpi_deltas", "revenue_trend", "funnel", "funnel_rates", "activity_feed", "problems"} <= widgets
