@@ -28,3 +28,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     scan = [line for line in p.splitlines() if "clickstream" in line and "FileScan" in line][0]
     assert "ReadSchema: struct<session_id:bigint,event_type:string,event_timestamp:timestamp_ntz>" in scan
     assert "GreaterThanOrEqual(event_timestamp" in scan and "In(event_type" in scan
+
+
+@pytest.mark.parametrize("job", [customers.customer_summary, customers.customer_behavior, marts.product_performance,
+                                 marts.segment_kpis, features.purchase_features, customers.campaign_performance])
+def test_folds_use_hash_aggregation(spark, sf001, job):
+    assert "SortAggregate" not in plan(job(spark, sf001))
+
+
+def test_key_checks_without_expand(spark, sf001):
+    from shoplens.plans import quality
+
+    assert "Expand" not in plan(quality.dq_key(spark, sf001))
