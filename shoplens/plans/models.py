@@ -336,10 +336,22 @@ def sentiment_top_terms(spark: SparkSession, source: str | ShopTables, k: int =
     )
 
 
-def score_reviews(spark: SparkSession, source: str | ShopTables, trigger_min: float = 0.4, triggers: int = 6) -> DataFrame:
-    """Sentiment model scores for every shop review with text, with trigger terms."""
+def load_sentiment(spark: SparkSession, path: str) -> SentimentRun:
+    """A stored sentiment run (vocabulary with idf weights and the fitted model)."""
+    return SentimentRun(path, spark.read.parquet(f"{path}/vocabulary"), LogisticRegressionModel.load(f"{path}/model"),
+                        None, None)
+
+
+def score_reviews(
+    spark: SparkSession, source: str | ShopTables, trigger_min: float = 0.4, triggers: int = 6,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Sentiment model scores for every shop review with text, with trigger terms.
+
+    ``model_path`` names a stored sentiment run; without it the model is trained first.
+    """
     t = shop_tables(spark, source)
-    run = train_sentiment(spark, t)
+    run = load_sentiment(spark, model_path) if model_path else train_sentiment(spark, t)
     docs = t.reviews.where(F.col("review_text").isNotNull()).select(F.col("review_id"), F.col("review_text"))
     terms = doc_terms(docs, "review_id", "review_text")
     weights = apply_vocabulary(terms, run.vocabulary, "review_id")

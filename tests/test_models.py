@@ -74,3 +74,12 @@ def test_model_store_round_trip(spark, sf001, tmp_path):
     rows = models.model_store(spark, sf001, output_dir=str(tmp_path)).collect()
     assert {r.model for r in rows} == {"logistic_regression", "random_forest"}
     assert all(r.max_abs_diff == 0.0 and r.feature_count == len(models.PURCHASE_FEATURES) for r in rows)
+
+
+def test_stored_sentiment_run_scores_the_same(spark, sf001, tmp_path):
+    run = models.train_sentiment(spark, shop_tables(spark, sf001), output_dir=str(tmp_path))
+    fresh = models.score_reviews(spark, sf001, model_path=run.path).toPandas().sort_values("review_id")
+    again = models.score_reviews(spark, sf001, model_path=run.path).toPandas().sort_values("review_id")
+    assert len(fresh) > 0
+    assert fresh[["review_id", "p_negative", "p_neutral", "p_positive", "sentiment"]].reset_index(drop=True).equals(
+        again[["review_id", "p_negative", "p_neutral", "p_positive", "sentiment"]].reset_index(drop=True))
