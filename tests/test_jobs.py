@@ -288,3 +288,27 @@ def test_dashboard_refresh_appends_snapshots(spark, sf0001, scratch_dir):
     assert snaps.select("refreshed_at").distinct().count() == 2
     widgets = {r.widget for r in snaps.select("widget").distinct().collect()}
     assert {"kpis", "kpi_deltas", "revenue_trend", "funnel", "funnel_rates", "activity_feed", "problems"} <= widgets
+
+
+@pytest.mark.parametrize("star,sentiment,term", [(None, "Positive", "GREAT"), (1, None, None), (None, "Neutral", "%"),
+                                                  (None, "Negative", "delivery")])
+def test_recent_reviews_filters(spark, sf001, star, sentiment, term):
+    from compare import assert_same_rows
+
+    where = ["TRUE"]
+    if star is not None:
+        where.append(f"r.rating = {star}")
+    where.append({"Positive": "r.rating >= 4", "Neutral": "r.rating = 3", "Negative": "r.rating <= 2", None: "TRUE"}[sentiment])
+    if term:
+        t = term.lower().replace("'", "''")
+        where.append(f"(contains(lower(r.review_text), '{t}') OR contains(lower(p.product_name), '{t}'))")
+    sql = f"""
+    SELECT r.review_id, r.rating, r.review_text, r.sentiment_score::DOUBLE AS sentiment_score, r.review_date,
+           r.is_verified, r.product_id, p.product_name, p.category AS category_name, r.customer_id, c.customer_code,
+           c.city
+    FROM reviews r JOIN products p ON r.product_id = p.product_id JOIN shoppers c ON r.customer_id = c.customer_id
+    WHERE {' AND '.join(where)}
+    ORDER BY r.review_date DESC, r.review_id DESC LIMIT 50
+    """
+    df = reviews.recent_reviews(spark, sf001, star=star, sentiment=sentiment, term=term)
+    assert_same_rows(df, sf001, sql, ordered=True)
