@@ -312,3 +312,14 @@ def test_recent_reviews_filters(spark, sf001, star, sentiment, term):
     """
     df = reviews.recent_reviews(spark, sf001, star=star, sentiment=sentiment, term=term)
     assert_same_rows(df, sf001, sql, ordered=True)
+
+
+def test_device_funnel_range_edges(spark, sf001):
+    from shoplens.plans import funnel
+
+    assert funnel.funnel_by_device_range(spark, sf001, start="2024-06-30 00:00:00", end="2024-06-01 00:00:00").count() == 0
+    one_day = funnel.funnel_by_device_range(spark, sf001, start="2024-06-10 00:00:00", end="2024-06-10 23:59:59")
+    whole = funnel.funnel_by_device_range(spark, sf001)
+    assert one_day.agg(F.sum("views")).first()[0] <= whole.agg(F.sum("views")).first()[0]
+    rows = one_day.collect()
+    assert [r.conversion_pct for r in rows] == sorted((r.conversion_pct for r in rows), reverse=True)
