@@ -3,7 +3,7 @@ settlement, segment round trips, splits, metrics, quantiles, samples and text ru
 
 import math
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 import duckdb
 import pytest
@@ -323,3 +323,14 @@ def test_device_funnel_range_edges(spark, sf001):
     assert one_day.agg(F.sum("views")).first()[0] <= whole.agg(F.sum("views")).first()[0]
     rows = one_day.collect()
     assert [r.conversion_pct for r in rows] == sorted((r.conversion_pct for r in rows), reverse=True)
+
+
+def test_quality_report_is_a_dated_table(spark, sf0001, scratch_dir):
+    from shoplens.plans import quality
+
+    a = quality.data_quality_report(spark, sf0001, report_date="2024-07-01", output_dir=scratch_dir)
+    b = quality.data_quality_report(spark, sf0001, report_date="2024-07-01", output_dir=scratch_dir)
+    assert a.count() == b.count() > 0
+    table = spark.read.parquet(scratch_dir)
+    assert [r.report_date for r in table.select("report_date").distinct().collect()] == [date(2024, 7, 1)]
+    assert table.select("run_id").distinct().count() == 2
