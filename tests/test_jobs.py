@@ -334,3 +334,48 @@ def test_quality_report_is_a_dated_table(spark, sf0001, scratch_dir):
     table = spark.read.parquet(scratch_dir)
     assert [r.report_date for r in table.select("report_date").distinct().collect()] == [date(2024, 7, 1)]
     assert table.select("run_id").distinct().count() == 2
+
+
+def test_customer_summary_with_a_hot_shopper(spark):
+    import random
+    from decimal import Decimal
+
+    from shoplens.plans import customers
+    from shoplens.sources.tables import SCHEMAS, ShopTables
+
+    rnd = random.Random(5)
+    t0 = datetime(2024, 5, 1)
+
+    def frame(name, rows):
+        cols = [f.name for f in SCHEMAS[name].fields]
+        return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], SCHEMAS[name])
+
+    # Made-up shop: shopper 1 owns a third of all visits, events and orders; events are
+    # re-delivered now and then.
+    shoppers = [dict(customer_id=c, customer_code=f"C{c}", segment="New", lifetime_value=None,
+                     registration_date=t0.date()) for c in range(1, 7)]
+    visits, events, orders = [], [], []
+    for s in range(300):
+        cust = 1 if s % 3 == 0 else rnd.randint(2, 6)
+        visits.append(dict(session_id=s, customer_id=cust, session_start=t0, landing_page="/", total_events=0))
+        for e in range(3):
+            ev = dict(event_id=s * 10 + e, session_id=s, customer_id=cust, event_type="product_view",
+                      event_timestamp=t0, ingested_at=t0, page_url="/")
+            events.append(ev)
+            if rnd.random() < 0.1:
+                events.append(dict(ev))
+        if rnd.random() < 0.5:
+            orders.append(dict(order_id=s, customer_id=cust, order_date=t0,
+                               order_status=rnd.choice(["delivered", "cancelled"]), total_amount=Decimal("10.00")))
+    empty = {n: [] for n in ("reviews", "return_requests", "carts")}
+    t = ShopTables(spark, None, {
+        "shoppers": frame("shoppers", shoppers), "visits": frame("visits", visits),
+        "clickstream": frame("clickstream", events), "shop_orders": frame("shop_orders", orders),
+        **{n: frame(n, rows) for n, rows in empty.items()},
+    })
+    got = {r.customer_id: r for r in customers.customer_summary(spark, t).collect()}
+    for c in range(1, 7):
+        assert got[c].total_sessions == sum(1 for v in visits if v["customer_id"] == c)
+        assert got[c].total_events == len({e["event_id"] for e in events if e["customer_id"] == c})
+        kept = [o for o in orders if o["customer_id"] == c and o["order_status"] != "cancelled"]
+        assert got[c].total_orders == len(kept) and got[c].total_spent == 10.0 * len(kept)
