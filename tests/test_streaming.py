@@ -62,3 +62,26 @@ def test_resume_matches_batch_twin(spark, sf001, landing, tmp_path, name):
     assert_same_rows(job(spark, src, base=base), sf001, REFERENCE_SQL[name])
     # Caught up: running again reads nothing new and changes nothing.
     assert_same_rows(job(spark, src, base=base), sf001, REFERENCE_SQL[name])
+
+
+def test_late_event_updates_its_old_window(spark, sf001, landing, tmp_path):
+    src = str(tmp_path / "src")
+    shutil.copytree(landing, src)
+    stage(sf001, src, PARTS)
+    base = str(tmp_path / "state")
+    before = {(r.window_days, r.window_start): r for r in jobs.stream_funnel_windows(spark, src, base=base).collect()}
+    day = min(k[1] for k in before if k[0] == 1)
+    # A made-up purchase arriving days late for a session that never purchased on that day.
+    table = pq.read_table(os.path.join(sf001, "clickstream.parquet"))
+    late = table.slice(0, 1).to_pandas()
+    late["event_id"] = 10**12
+    late["session_id"] = 10**12
+    late["event_type"] = "purchase"
+    late["event_timestamp"] = day
+    late["ingested_at"] = late["ingested_at"].max() + np.timedelta64(5, "D")
+    pq.write_table(pa.Table.from_pandas(late, schema=table.schema, preserve_index=False),
+                   os.path.join(src, "clickstream", "part-999.parquet"))
+    after = {(r.window_days, r.window_start): r for r in jobs.stream_funnel_windows(spark, src, base=base).collect()}
+    assert after[(1, day)].purchase_sessions == before[(1, day)].purchase_sessions + 1
+    changed = [k for k in after if after[k] != before.get(k)]
+    assert len(changed) == 2  # the day and its week
