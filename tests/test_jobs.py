@@ -379,3 +379,19 @@ def test_customer_summary_with_a_hot_shopper(spark):
         assert got[c].total_events == len({e["event_id"] for e in events if e["customer_id"] == c})
         kept = [o for o in orders if o["customer_id"] == c and o["order_status"] != "cancelled"]
         assert got[c].total_orders == len(kept) and got[c].total_spent == 10.0 * len(kept)
+
+
+def test_return_tables_are_consistent(spark, odd):
+    t = shop_tables(spark, odd)
+    tabs = settlement.return_tables(t)
+    returns = tabs["returns"].toPandas()
+    assert returns.return_id.is_unique
+    assert set(tabs["order_status"].toPandas().order_id) == set(returns.order_id)
+    restock = tabs["stock"].toPandas()
+    assert restock.returned_quantity.sum() == len(returns)
+    assert (restock.stock_quantity == restock.stock_before + restock.returned_quantity).all()
+    pays = tabs["payments"].toPandas()
+    assert len(pays) == len(returns) and (pays.payment_status == "refunded").all()
+    events = tabs["events"].toPandas()
+    assert events.event_id.is_unique and len(events) == len(returns)
+    assert (events.event_type == "return_request").all()
