@@ -29,17 +29,13 @@ WORDS = 4
 PERCENT = 85
 COMMON_TOKENS = 1 << 16
 BLOCK_SETS = 1000
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 2_000_000
 _SKETCH_WORDS = 16
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of each text, and where each text's set starts (one more at the end).
-
-    A text with fewer words than a shingle has one shingle of all its words; one without
-    words has none. Hashes ascend within a set, those in `common` (sorted) after all others.
-    """
+def _shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every shingle, repeated ones included, and the text it belongs to."""
     h, firsts = word_hashes(data, offsets)
     counts = np.diff(firsts)
     rows = np.repeat(np.arange(len(counts)), counts)
@@ -48,16 +44,26 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int, common: np.n
     for k in range(words):
         hashes += h[k : k + n] * _FACTORS[k]
     full = np.arange(n) + words <= firsts[rows[:n] + 1]
-    hashes, owners = hashes[full], rows[:n][full]
     short = np.flatnonzero((counts > 0) & (counts < words))
-    whole = [int((h[firsts[row] : firsts[row + 1]] * _FACTORS[: counts[row]]).sum()) + int(counts[row]) for row in short]
-    hashes = mix(np.concatenate([hashes, np.array(whole, np.uint64)]))
-    owners = np.concatenate([owners, short])
+    whole = [(h[firsts[row] : firsts[row + 1]] * _FACTORS[: counts[row]]).sum() + np.uint64(counts[row]) for row in short]
+    return mix(np.concatenate([hashes[full], np.array(whole, np.uint64)])), np.concatenate([rows[:n][full], short])
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of each text, and where each text's set starts (one more at the end).
+
+    A text with fewer words than a shingle has one shingle of all its words; one without
+    words has none. Hashes ascend within a set, those in `common` (sorted) after all others.
+    """
+    hashes, owners = _shingles(data, offsets, words)
+    order = np.argsort(hashes)
+    hashes, owners = hashes[order], owners[order]
     late = np.zeros(len(hashes), bool) if common is None or not len(common) else common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes
-    order = np.lexsort((hashes, late, owners))
+    place = owners * 2 + late
+    order = np.argsort(place.astype(np.uint16) if 2 * len(offsets) < 1 << 16 else place, kind="stable")
     hashes, owners = hashes[order], owners[order]
     new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])])[: len(hashes)]
-    return hashes[new], np.searchsorted(owners[new], np.arange(len(counts) + 1))
+    return hashes[new], np.searchsorted(owners[new], np.arange(len(offsets)))
 
 
 def _common_tokens(docs: DataFrame, words: int) -> np.ndarray:
@@ -65,7 +71,7 @@ def _common_tokens(docs: DataFrame, words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
-            hashes, counts = np.unique(shingle_sets(*text_bytes(batch.column("text")), words)[0], return_counts=True)
+            hashes, counts = np.unique(_shingles(*text_bytes(batch.column("text")), words)[0], return_counts=True)
             often = counts > 3
             yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(counts[often])], names=["token", "n"])
 
@@ -103,6 +109,7 @@ def _describe(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
 
 
 def _if_small(df: DataFrame) -> DataFrame:
+    """Broadcast a narrow table only if it is known to be small."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
@@ -203,15 +210,15 @@ def jaccard_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     docs = docs.select("doc_id", "text")
     sets = _describe(docs, words, percent, _common_tokens(docs, words)).checkpoint()
     classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows")).checkpoint()
-    one_each = sets.join(classes.select("set_id", "doc_id"), ["set_id", "doc_id"], "semi")
-    entries = one_each.select("set_id", F.col("n_shingles").alias("n"), F.explode("tokens").alias("token"))
-    lists = entries.groupBy("token").agg(F.count("*").alias("length"), F.min(F.struct("set_id", "n")).alias("head")).where("length > 1")
-    members = entries.join(lists, "token").select("token", "length", "set_id", "n", "head").checkpoint()
+    copies = sets.select("doc_id", "set_id").join(_if_small(classes.where("n_rows > 1").selectExpr("set_id", "doc_id as first_id")), "set_id").where("doc_id <> first_id").select("doc_id", "set_id").checkpoint()
+    one_each = sets.join(_if_small(copies), ["doc_id", "set_id"], "anti")
+    entries = one_each.select("set_id", F.explode("tokens").alias("token"))
+    lists = entries.groupBy("token").agg(F.count("*").alias("length"), F.min("set_id").alias("head")).where("length > 1").checkpoint()
+    members = entries.join(_if_small(lists), "token").select("token", "length", "set_id", "head").checkpoint()
 
     facts = one_each.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
     side = lambda name: facts.selectExpr(f"set_id as {name}", f"n_shingles as {name}_n", f"sketch as {name}_sketch")
-    stars = members.where(F.col("set_id") != F.col("head.set_id")).where(F.least("n", "head.n") * 100 >= F.greatest("n", "head.n") * percent)
-    stars = stars.select(F.col("head.set_id").alias("a"), F.col("set_id").alias("b")).distinct()
+    stars = members.where("set_id <> head").selectExpr("head as a", "set_id as b").distinct()
     stars = stars.join(side("a"), "a").join(side("b"), "b").where(_may_link(percent)).select("a", "b").checkpoint()
     links = _verified(stars, sets, docs, words, percent).checkpoint()
     groups = components(links)

@@ -116,7 +116,7 @@ def _by_document(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray, repeat
     docs, starts, stops, repeated, unsure = (x[order] for x in (docs, starts, stops, repeated, unsure))
     ids, firsts = np.unique(docs, return_index=True)
     rows = []
-    for a, b in zip(firsts, np.append(firsts[1:], len(docs)), strict=True):
+    for a, b in zip(firsts, [*firsts[1:], len(docs)], strict=False):
         rows.append([merged(starts[a:b][kind[a:b]], stops[a:b][kind[a:b]]).astype("<u4").tobytes() for kind in (repeated, unsure)])
     return pa.table({"row_key": pa.array(ids, pa.int64()), "repeated": pa.array([r[0] for r in rows], pa.binary()), "unsure": pa.array([r[1] for r in rows], pa.binary())})
 

@@ -108,8 +108,11 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word with A-Z lower-cased, and the first word of each text (one more at the end)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, ending_bits: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word with A-Z lower-cased, and the first word of each text (one more at the end).
+
+    The lowest `ending_bits` bits of a hash depend on the word's last two bytes alone.
+    """
     starts, stops, firsts = word_bounds(data, offsets)
     hashes = np.empty(len(starts), np.uint64)
     at = 0
@@ -119,6 +122,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         ranges = RangeHash(LOWER[data[base : stops[to - 1]]])
         hashes[at:to] = ranges(starts[at:to] - base, stops[at:to] - base)
         at = to
+    if ending_bits and len(hashes):
+        last = LOWER[data[stops - 1]].astype(np.uint64)
+        endings = mix(last * np.uint64(256) + np.where(stops - starts > 1, LOWER[data[np.maximum(stops - 2, 0)]], 0).astype(np.uint64))
+        low = np.uint64((1 << ending_bits) - 1)
+        hashes = (hashes & ~low) | (endings & low)
     return hashes, firsts
 
 
