@@ -27,7 +27,7 @@ from shoplens.session import shared_dir
 
 WORDS = 4
 PERCENT = 85
-COMMON_TOKENS = 1 << 16
+COMMON_TOKENS = 1 << 18
 BLOCK_SETS = 1000
 BROADCAST_ROWS = 2_000_000
 _SKETCH_WORDS = 16
@@ -67,16 +67,16 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int, common: np.n
 
 
 def _common_tokens(docs: DataFrame, words: int) -> np.ndarray:
-    """The shingles that most texts share, at most 65,536. They only decide the order of tokens, never a result."""
+    """The shingles that most texts share, at most 262,144. They only decide the order of tokens, never a result."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches):
+        for batch in row_slices(batches, limit=16 << 20):
             hashes, counts = np.unique(_shingles(*text_bytes(batch.column("text")), words)[0], return_counts=True)
-            often = counts > 3
+            often = counts > 2
             yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(counts[often])], names=["token", "n"])
 
     found = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    rows = found.where("n > 20").orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).select("token").toPandas()
+    rows = found.where("n > 10").orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).select("token").toPandas()
     return np.sort(rows["token"].to_numpy(np.int64).view(np.uint64))
 
 
