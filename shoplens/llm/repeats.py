@@ -41,6 +41,7 @@ COVERS = {
 }
 
 _PACKED = "bucket int, names binary, contexts binary, rows binary, places binary, known binary, docs binary"
+_SHARDED = "shard int, row_keys array<long>, repeated array<binary>, unsure array<binary>"
 _FOUND = "row_key long, repeated binary, unsure binary"
 
 
@@ -121,6 +122,28 @@ def _by_document(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray, repeat
     return pa.table({"row_key": pa.array(ids, pa.int64()), "repeated": pa.array([r[0] for r in rows], pa.binary()), "unsure": pa.array([r[1] for r in rows], pa.binary())})
 
 
+def _sharded(found: pa.Table, shards: int) -> pa.Table:
+    """Rows of documents packed into one row for each shard of documents, so that answers don't grow with documents times buckets."""
+    shard = found["row_key"].to_numpy() % shards
+    order = np.argsort(shard, kind="stable")
+    ids, firsts = np.unique(shard[order], return_index=True)
+    offsets = pa.array([*firsts, len(order)], pa.int32())
+    lists = {new: pa.ListArray.from_arrays(offsets, found[old].take(pa.array(order)).combine_chunks()) for new, old in (("row_keys", "row_key"), ("repeated", "repeated"), ("unsure", "unsure"))}
+    return pa.table({"shard": pa.array(ids, pa.int32())} | lists)
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    """One row a document from all answers of a shard."""
+    held: dict[int, tuple[list[bytes], list[bytes]]] = {}
+    for row in table.to_pylist():
+        for key, repeated, unsure in zip(row["row_keys"], row["repeated"], row["unsure"], strict=True):
+            both = held.setdefault(key, ([], []))
+            both[0].append(repeated)
+            both[1].append(unsure)
+    packed = [[_intervals(both[k]).astype("<u4").tobytes() for both in held.values()] for k in (0, 1)]
+    return pa.table({"row_key": pa.array(held, pa.int64()), "repeated": pa.array(packed[0], pa.binary()), "unsure": pa.array(packed[1], pa.binary())})
+
+
 def _known_here(found: pa.Table, buckets: int) -> list[dict]:
     """Records that carry what a slice found out alone past the comparison, in buckets below zero."""
     rows = zip(found["row_key"].to_pylist(), found["repeated"].to_pylist(), strict=True)
@@ -176,7 +199,7 @@ def _intervals(packed: list[bytes]) -> np.ndarray:
 
 def _beside(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Join small facts to documents; they are broadcast only if their measured size is small."""
-    n, size = found.agg(F.count("*"), F.sum(F.length(F.concat_ws("", F.col(found.columns[1]).cast("array<string>"))))).first()
+    n, size = found.agg(F.count("*"), F.sum(F.aggregate(found.columns[1], F.lit(0), lambda total, part: total + F.length(part)))).first()
     return docs.join(F.broadcast(found) if 64 * n + (size or 0) <= BROADCAST_BYTES else found, "row_key", how)
 
 
@@ -203,8 +226,8 @@ def repeated_starts(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
                     yield _records([*_pack(names, contexts, 4, rows, places, keys, buckets), *known], _PACKED)
 
     def compare_names(table: pa.Table) -> pa.Table:
-        if (known := _passed_on(table)) is not None:
-            return known
+        if (passed := _passed_on(table)) is not None:
+            return _sharded(passed, buckets)
         entries = _unpack(table, 4)
         order = np.lexsort((entries[1], entries[0]))
         names, contexts, known, keys, places = (x[order] for x in entries)
@@ -216,7 +239,7 @@ def repeated_starts(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
         unsure = asks | (whole & new_context & (np.bincount(of_name, asks) > 0)[of_name])
         keep = whole | unsure
         places = places[keep]
-        return _by_document(keys[keep], np.maximum(0, places - v + 1), places + 1, whole[keep], unsure[keep])
+        return _sharded(_by_document(keys[keep], np.maximum(0, places - v + 1), places + 1, whole[keep], unsure[keep]), buckets)
 
     def name_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, limit=SLICE_BYTES):
@@ -242,18 +265,18 @@ def repeated_starts(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
                 at = to
 
     def compare_windows(table: pa.Table) -> pa.Table:
-        if (known := _passed_on(table)) is not None:
-            return known
+        if (passed := _passed_on(table)) is not None:
+            return _sharded(passed, buckets)
         names, _, known, keys, places = _unpack(table, 8)
         _, of_name, counts = np.unique(names, return_inverse=True, return_counts=True)
         keep = (counts > 1)[of_name] | known
         places = places[keep]
-        return _by_document(keys[keep], places, places + 1, np.ones(len(places), bool), np.zeros(len(places), bool))
+        return _sharded(_by_document(keys[keep], places, places + 1, np.ones(len(places), bool), np.zeros(len(places), bool)), buckets)
 
-    found = docs.select("row_key", "text").mapInArrow(name_samples, _PACKED).groupBy("bucket").applyInArrow(compare_names, _FOUND).checkpoint()
-    unsure = found.where("length(unsure) > 0").groupBy("row_key").agg(F.collect_list("unsure").alias("unsure")).checkpoint()
+    found = docs.select("row_key", "text").mapInArrow(name_samples, _PACKED).groupBy("bucket").applyInArrow(compare_names, _SHARDED).groupBy("shard").applyInArrow(_gathered, _FOUND).checkpoint()
+    unsure = found.where("length(unsure) > 0").select("row_key", F.array("unsure").alias("unsure"))
     windows = _beside(docs.select("row_key", "text"), unsure, "inner")
-    settled = windows.mapInArrow(name_windows, _PACKED).groupBy("bucket").applyInArrow(compare_windows, _FOUND)
+    settled = windows.mapInArrow(name_windows, _PACKED).groupBy("bucket").applyInArrow(compare_windows, _SHARDED).groupBy("shard").applyInArrow(_gathered, _FOUND)
     return found.unionByName(settled).where("length(repeated) > 0").groupBy("row_key").agg(F.collect_list("repeated").alias("repeated"))
 
 
