@@ -34,8 +34,11 @@ FUNNEL_STEPS = {
 DEVICE_STEPS = {"views": "product_view", "carts": "add_to_cart", "checkouts": "checkout_start", "purchases": "purchase"}
 
 
-def _step_events(clickstream: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-    cond = F.col("session_id").isNotNull() & F.col("event_type").isin(*FUNNEL_STEPS.values())
+def _step_events(clickstream: DataFrame, start: datetime | None = None, end: datetime | None = None, only_steps: bool = True) -> DataFrame:
+    """Events of a time range; with `only_steps` false also those outside the funnel, so that their sessions are counted as such."""
+    cond = F.col("session_id").isNotNull()
+    if only_steps:
+        cond = cond & F.col("event_type").isin(*FUNNEL_STEPS.values())
     if start is not None:
         cond = cond & (F.col("event_timestamp") >= ts_lit(start))
     if end is not None:
@@ -86,7 +89,7 @@ def funnel_rates(spark: SparkSession, source: str | ShopTables, as_of=None, days
 
 
 def _device_funnel(clickstream: DataFrame, visits: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-    flags = session_step_flags(_step_events(clickstream, start, end), DEVICE_STEPS)
+    flags = session_step_flags(_step_events(clickstream, start, end, only_steps=False), DEVICE_STEPS)
     # The per-session frame is already hash-partitioned on session_id; the join only
     # shuffles the two visit columns it needs.
     joined = flags.join(visits.select("session_id", "device"), "session_id", "inner")
@@ -118,14 +121,8 @@ def device_conversion(spark: SparkSession, source: str | ShopTables, as_of=None,
     """Purchase / view session conversion per device over the last week; null without views."""
     t = shop_tables(spark, source)
     steps = {"views": "product_view", "purchases": "purchase"}
-    ev = (
-        t.clickstream.where(
-            F.col("session_id").isNotNull()
-            & F.col("event_type").isin(*steps.values())
-            & (F.col("event_timestamp") >= ts_lit(days_before(as_datetime(as_of), days)))
-        ).select("session_id", "event_type")
-    )
-    flags = session_step_flags(ev, steps)
+    events = _step_events(t.clickstream, start=days_before(as_datetime(as_of), days), only_steps=False)
+    flags = session_step_flags(events, steps)
     joined = flags.join(t.visits.select("session_id", "device"), "session_id", "inner")
     agg = sum_flags(joined, ["device"], list(steps))
     return agg.select(

@@ -18,13 +18,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def build_session(
     master: str | None = None,
     app_name: str = "shoplens",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """A session with the settings the jobs assume: UTC clock, AQE on, no UI.
 
     ``master`` is left to ``spark-submit`` (or Spark's local default) when not given;
+    the number of shuffle partitions stays the cluster's unless given;
     ``checkpoint_dir`` is only applied when the cluster has not named one already.
     """
     builder = SparkSession.builder
@@ -33,13 +34,14 @@ def build_session(
     builder = (
         builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

@@ -29,13 +29,13 @@ CSV_HEADER_COLUMNS = {
 
 
 def read_review_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV export (header row, quoted multi-line fields) into the all-string schema."""
+    """Read a CSV export (header row, quoted multi-line fields) into the all-string schema; fields missing at a line's end are null."""
     return (
         spark.read.option("header", True)
         .option("enforceSchema", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("mode", "DROPMALFORMED")
+        .option("mode", "PERMISSIVE")
         .schema(REVIEW_EXPORT_SCHEMA)
         .csv(path)
     )
