@@ -121,30 +121,26 @@ def _may_link(percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids that reach the threshold, by their whole sets."""
+    """The pairs (a, b) of set ids that reach the threshold, by their whole sets.
+
+    Texts travel instead of their sets: they compress, hashes don't.
+    """
     wanted = pairs.selectExpr("a as set_id").union(pairs.selectExpr("b as set_id")).distinct()
     wanted = sets.select("doc_id", "set_id").join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).checkpoint()
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches):
-            hashes, starts = shingle_sets(*text_bytes(batch.column("text")), words)
-            content = [hashes[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(content, pa.binary())], names=["set_id", "shingles"])
-
-    texts = docs.select("doc_id", "text").join(_if_small(wanted), "doc_id").select("set_id", "text")
-    found = texts.mapInArrow(whole, "set_id long, shingles binary").checkpoint()
+    texts = docs.select("doc_id", "text").join(_if_small(wanted), "doc_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches, "one"):
+            (one, ones), (other, others) = (shingle_sets(*text_bytes(batch.column(name)), words) for name in ("one", "other"))
             keep = []
-            for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
+            for k in range(batch.num_rows):
+                a, b = one[ones[k] : ones[k + 1]], other[others[k] : others[k + 1]]
                 shared = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    one, other = found.selectExpr("set_id as a", "shingles as one"), found.selectExpr("set_id as b", "shingles as other")
-    return pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
+    one, other = texts.selectExpr("set_id as a", "text as one"), texts.selectExpr("set_id as b", "text as other")
+    return pairs.select("a", "b").join(other, "b").join(one, "a").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
 def _across_groups(lists: DataFrame, percent: int) -> DataFrame:
