@@ -29,6 +29,7 @@ WORDS = 4
 PERCENT = 85
 COMMON_TOKENS = 1 << 18
 BLOCK_SETS = 1000
+PAIRS_AT_ONCE = 1 << 17
 BROADCAST_ROWS = 2_000_000
 _SKETCH_WORDS = 16
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -143,6 +144,28 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, pe
     return pairs.select("a", "b").join(other, "b").join(one, "a").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
+def _comparable(lists: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of pairs in the same list whose sizes allow the threshold, a bounded number at a time.
+
+    Rows are sorted by list and size. Rows of a list's largest group aren't compared with each other.
+    """
+    order = np.lexsort((groups, lists))
+    starts = np.flatnonzero(np.concatenate([[True], (np.diff(lists[order]) != 0) | (groups[order][1:] != groups[order][:-1])]))
+    lengths = np.diff(np.append(starts, len(order)))
+    by_length = np.lexsort((lengths, lists[order[starts]]))
+    last = np.searchsorted(lists[order[starts]][by_length], np.arange(lists[-1] + 1), side="right") - 1
+    largest = groups[order[starts[by_length[last]]]]
+    minor = np.flatnonzero(groups != largest[lists])
+    place = (lists << 40) + sizes
+    low = np.searchsorted(place, (lists[minor] << 40) - (-percent * sizes[minor] // 100))
+    n = np.searchsorted(place, (lists[minor] << 40) + 100 * sizes[minor] // percent, side="right") - low
+    ends = np.cumsum(n)
+    cuts = np.searchsorted(ends, np.arange(PAIRS_AT_ONCE, ends[-1], PAIRS_AT_ONCE)) if len(ends) else []
+    for part in np.split(np.arange(len(minor)), cuts):
+        inner = np.arange(n[part].sum()) - np.repeat(np.cumsum(n[part]) - n[part], n[part])
+        yield np.repeat(minor[part], n[part]), np.repeat(low[part], n[part]) + inner
+
+
 def _across_groups(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets in different groups that may reach the threshold, from index lists cut into pairs of blocks.
 
@@ -154,30 +177,22 @@ def _across_groups(lists: DataFrame, percent: int) -> DataFrame:
     dealt = blocks.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "n_blocks")
     dealt = dealt.repartition(*keys).sortWithinPartitions(*keys, "n_shingles")
 
-    def compare(group: pa.Table) -> list[np.ndarray]:
-        ids, sizes, groups, own = (group[name].to_numpy() for name in ("set_id", "n_shingles", "component", "block"))
-        sketches = group["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, _SKETCH_WORDS)
-        names, of_group, counts = np.unique(groups, return_inverse=True, return_counts=True)
-        apart = group["low"][0].as_py() != group["high"][0].as_py()
-        found = []
-        for k in np.flatnonzero(of_group != counts.argmax()) if len(names) > 1 else ():
-            a, b = np.searchsorted(sizes, [-(-percent * sizes[k] // 100), 100 * sizes[k] // percent + 1])
-            differ = np.bitwise_count(sketches[a:b] ^ sketches[k]).sum(axis=1, dtype=np.int64)
-            both = sizes[a:b] + sizes[k]
-            hit = ((both - differ) * 100 >= (both + differ) * percent) & (groups[a:b] != groups[k])
-            if apart:
-                hit &= own[a:b] != own[k]
-            at = np.flatnonzero(hit) + a
-            found.append(np.stack([np.minimum(ids[at], ids[k]), np.maximum(ids[at], ids[k])], axis=1))
-        return found
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(groups: pa.Table) -> Iterator[pa.RecordBatch]:
-            columns = [groups[name].to_numpy() for name in keys]
-            cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-            found = [pair for a, b in zip([0, *cuts], [*cuts, groups.num_rows], strict=True) for pair in compare(groups.slice(a, b - a))]
-            pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        def out(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+            columns = [rows[name].to_numpy() for name in keys]
+            lists = np.concatenate([[0], np.cumsum(np.any([c[1:] != c[:-1] for c in columns], axis=0))])
+            ids, sizes, groups, own = (rows[name].to_numpy() for name in ("set_id", "n_shingles", "component", "block"))
+            sketches = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, _SKETCH_WORDS)
+            apart = columns[1] != columns[2]
+            for one, other in _comparable(lists, sizes, groups, percent):
+                keep = (groups[one] != groups[other]) & ~(apart[one] & (own[one] == own[other]))
+                one, other = one[keep], other[keep]
+                differ = np.bitwise_count(sketches[one] ^ sketches[other]).sum(axis=1, dtype=np.int64)
+                both = sizes[one] + sizes[other]
+                keep = (both - differ) * 100 >= (both + differ) * percent
+                a, b = ids[one[keep]], ids[other[keep]]
+                pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
         held: pa.Table | None = None
         for batch in batches:
