@@ -27,6 +27,8 @@ from shoplens.session import shared_dir
 from shoplens.sources.tables import SCHEMAS, table_path
 
 BATCH_COL = "_batch_id"
+ARRIVAL_COL = "_arrival"
+FILES_PER_BATCH = 1000
 
 
 def landing_path(source_dir: str, name: str) -> str:
@@ -37,17 +39,11 @@ def landing_path(source_dir: str, name: str) -> str:
     return table_path(source_dir, name) + "*"
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_path(source_dir, name))
-    )
-
-
-def event_time(col: str) -> F.Column:
-    """Watermarks need a zoned timestamp: the wall-clock UTC column read in the UTC session zone."""
-    return F.col(col).cast("timestamp")
+def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A table's new files as a stream; ``_arrival`` orders its rows by file time and place in the file."""
+    files = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    place = [F.col(f"_metadata.{c}") for c in ("file_modification_time", "file_path", "row_index")]
+    return files.parquet(landing_path(source_dir, name)).withColumn(ARRIVAL_COL, F.struct(*place))
 
 
 class StreamDirs:

@@ -4,8 +4,9 @@ Each job reads its table(s) as a file stream, runs until it has caught up with t
 (``availableNow``) and returns the current state as a DataFrame. With the same ``base``
 folder a later call resumes from the checkpoint and only processes new files.
 
-Watermarks bound the state of deduplication: events are re-delivered at most 72 hours
-late, so duplicates are tracked for ``dedup_window`` (default 4 days) of event time.
+Files may land in any order and rows may be any time late: no job drops rows by a
+watermark. Jobs that count distinct ids append each batch's ids to a narrow log, and repeats
+(re-deliveries, replayed batches) are merged when the state is read.
 """
 
 from __future__ import annotations
@@ -24,16 +25,15 @@ from shoplens.streaming.common import (
     key_bucket,
     touched_log,
     StreamDirs,
-    event_time,
     latest_state,
     read_stream,
     run_until_caught_up,
     upsert_batch,
     upsert_sink,
+    ARRIVAL_COL,
+    FILES_PER_BATCH,
 )
 
-DEDUP_WINDOW = "4 days"
-
 
 def _source_dir(source: str | ShopTables) -> str:
     return source.tables_dir if isinstance(source, ShopTables) else source
@@ -43,53 +43,38 @@ def _source_dir(source: str | ShopTables) -> str:
 
 
 def stream_session_event_counts(
-    spark: SparkSession, source: str | ShopTables, base: str | None = None, dedup_window: str = DEDUP_WINDOW
+    spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Distinct events per session, kept current from the clickstream; a re-delivered event counts once."""
     dirs = StreamDirs(spark, "session_event_counts", base)
-    ev = (
-        read_stream(spark, _source_dir(source), "clickstream")
-        .where(F.col("session_id").isNotNull())
-        .withColumn("_t", event_time("event_timestamp"))
-        .withWatermark("_t", dedup_window)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    # Counting per (session, event day) lets the watermark retire a day's state once no
-    # more re-deliveries can arrive for it; a session's total is the sum of its days.
-    day = F.window("_t", "1 day")
-    counts = ev.groupBy("session_id", day.alias("w")).agg(F.count(F.lit(1)).alias("total_events")).select(
-        "session_id", F.col("w.start").alias("day"), "total_events"
-    )
-    run_until_caught_up(
-        counts.writeStream.outputMode("update").foreachBatch(upsert_sink(dirs.table("session_counts"))), dirs.checkpoint
-    )
-    state = latest_state(spark, dirs.table("session_counts"), ["session_id", "day"],
-                         "session_id bigint, day timestamp, total_events bigint")
-    return state.groupBy("session_id").agg(F.sum("total_events").cast("long").alias("total_events"))
+    events = read_stream(spark, _source_dir(source), "clickstream", files_per_batch)
+    ids = events.where(F.col("session_id").isNotNull()).select("session_id", "event_id")
+    run_until_caught_up(ids.writeStream.foreachBatch(upsert_sink(dirs.table("session_events"))), dirs.checkpoint)
+    seen = _read_or_none(spark, dirs.table("session_events"))
+    if seen is None:
+        return spark.createDataFrame([], "session_id bigint, total_events bigint")
+    return seen.groupBy("session_id").agg(F.count_distinct("event_id").alias("total_events"))
 
 
 # ---------------------------------------------------------------- product ratings
 
 
 def stream_product_ratings(
-    spark: SparkSession, source: str | ShopTables, base: str | None = None, dedup_window: str = "30 days"
+    spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Review count and average rating (1–5 only) per product, kept current from reviews."""
     dirs = StreamDirs(spark, "product_ratings", base)
-    r = (
-        read_stream(spark, _source_dir(source), "reviews")
-        .where(F.col("rating").between(1, 5))
-        .withColumn("_t", event_time("review_date"))
-        .withWatermark("_t", dedup_window)
-        .dropDuplicatesWithinWatermark(["review_id"])
-    )
-    agg = r.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    run_until_caught_up(
-        agg.writeStream.outputMode("update").foreachBatch(upsert_sink(dirs.table("ratings"))), dirs.checkpoint
-    )
-    state = latest_state(spark, dirs.table("ratings"), ["product_id"], "product_id bigint, n bigint, s bigint")
+    reviews = read_stream(spark, _source_dir(source), "reviews", files_per_batch).where(F.col("rating").between(1, 5))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        latest = _latest_in_batch(batch.select("review_id", "product_id", "rating", ARRIVAL_COL), "review_id", F.col(ARRIVAL_COL))
+        upsert_batch(latest.drop(ARRIVAL_COL), batch_id, dirs.table("ratings"))
+
+    run_until_caught_up(reviews.writeStream.foreachBatch(apply), dirs.checkpoint)
+    state = latest_state(spark, dirs.table("ratings"), ["review_id"], "review_id bigint, product_id bigint, rating int")
+    rated = state.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
     avg = F.round(F.col("s").cast("decimal(20,0)") / F.col("n"), 2).cast("decimal(3,2)")
-    return state.select("product_id", avg.alias("avg_rating"), F.col("n").cast("long").alias("total_reviews"))
+    return rated.select("product_id", avg.alias("avg_rating"), F.col("n").cast("long").alias("total_reviews"))
 
 
 # ---------------------------------------------------------------- cart totals
@@ -104,7 +89,9 @@ def _latest_in_batch(batch: DataFrame, key: str, order, earliest: bool = False)
     )
 
 
-def stream_cart_totals(spark: SparkSession, source: str | ShopTables, base: str | None = None) -> DataFrame:
+def stream_cart_totals(
+    spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Cart totals (Σ quantity · unit_price of lines not removed) kept current from cart lines.
 
     A line's later version replaces the earlier one (a removal subtracts its value); each
@@ -116,11 +103,10 @@ def stream_cart_totals(spark: SparkSession, source: str | ShopTables, base: str
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        # Within a batch a removed version wins over an open one of the same line.
         latest = _latest_in_batch(
-            batch.select("cart_item_id", "cart_id", "quantity", "unit_price", "removed_at"),
+            batch.select("cart_item_id", "cart_id", "quantity", "unit_price", "removed_at", ARRIVAL_COL),
             "cart_item_id",
-            F.struct(F.col("removed_at").isNotNull(), F.col("removed_at")),
+            F.col(ARRIVAL_COL),
         )
         values = latest.select(
             "cart_item_id", "cart_id",
@@ -133,7 +119,7 @@ def stream_cart_totals(spark: SparkSession, source: str | ShopTables, base: str
         totals = current.groupBy("cart_id").agg(F.sum("line_value").cast("decimal(12,2)").alias("total_value"))
         upsert_batch(totals, batch_id, totals_log)
 
-    run_until_caught_up(read_stream(spark, _source_dir(source), "cart_lines").writeStream.foreachBatch(apply),
+    run_until_caught_up(read_stream(spark, _source_dir(source), "cart_lines", files_per_batch).writeStream.foreachBatch(apply),
                         dirs.checkpoint)
     state = latest_state(spark, totals_log, ["cart_id"], "cart_id bigint, total_value decimal(12,2)")
     return state.select("cart_id", F.col("total_value").cast("decimal(12,2)"))
@@ -142,7 +128,9 @@ def stream_cart_totals(spark: SparkSession, source: str | ShopTables, base: str
 # ---------------------------------------------------------------- customer lifetime value
 
 
-def stream_customer_ltv(spark: SparkSession, source: str | ShopTables, base: str | None = None) -> DataFrame:
+def stream_customer_ltv(
+    spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Lifetime value per shopper kept current as orders are placed, cancelled or returned.
 
     Every status change re-totals the shopper from the latest version of each order, so
@@ -154,10 +142,9 @@ def stream_customer_ltv(spark: SparkSession, source: str | ShopTables, base: str
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        arrival = batch.withColumn("_arrival", F.monotonically_increasing_id())
         latest = _latest_in_batch(
-            arrival.select("order_id", "customer_id", "order_status", "total_amount", "_arrival"), "order_id",
-            F.col("_arrival"),
+            batch.select("order_id", "customer_id", "order_status", "total_amount", ARRIVAL_COL), "order_id",
+            F.col(ARRIVAL_COL),
         )
         values = latest.select(
             "order_id", "customer_id",
@@ -171,7 +158,7 @@ def stream_customer_ltv(spark: SparkSession, source: str | ShopTables, base: str
         ltv = current.groupBy("customer_id").agg(F.sum("kept_amount").cast("decimal(12,2)").alias("lifetime_value"))
         upsert_batch(ltv, batch_id, ltv_log)
 
-    run_until_caught_up(read_stream(spark, _source_dir(source), "shop_orders").writeStream.foreachBatch(apply),
+    run_until_caught_up(read_stream(spark, _source_dir(source), "shop_orders", files_per_batch).writeStream.foreachBatch(apply),
                         dirs.checkpoint)
     state = latest_state(spark, ltv_log, ["customer_id"], "customer_id bigint, lifetime_value decimal(12,2)")
     return state.select("customer_id", F.col("lifetime_value").cast("decimal(12,2)"))
@@ -182,7 +169,9 @@ def stream_customer_ltv(spark: SparkSession, source: str | ShopTables, base: str
 WINDOW_UNITS = {1: "day", 7: "week"}
 
 
-def stream_funnel_windows(spark: SparkSession, source: str | ShopTables, base: str | None = None) -> DataFrame:
+def stream_funnel_windows(
+    spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Daily and Monday-start weekly funnels (distinct sessions per step), kept current.
 
     Each batch appends per-(window, session) step flags to a log partitioned by window and
@@ -215,7 +204,7 @@ def stream_funnel_windows(spark: SparkSession, source: str | ShopTables, base: s
         counts = per_session.groupBy("window_days", "window_start").agg(*[F.sum(n).cast("long").alias(n) for n in names])
         upsert_batch(counts, batch_id, counts_log)
 
-    run_until_caught_up(read_stream(spark, _source_dir(source), "clickstream").writeStream.foreachBatch(apply),
+    run_until_caught_up(read_stream(spark, _source_dir(source), "clickstream", files_per_batch).writeStream.foreachBatch(apply),
                         dirs.checkpoint)
     schema = "window_days int, window_start timestamp_ntz, " + ", ".join(f"{n} bigint" for n in names)
     state = latest_state(spark, counts_log, ["window_days", "window_start"], schema)
@@ -232,24 +221,16 @@ def stream_funnel_windows(spark: SparkSession, source: str | ShopTables, base: s
 
 
 def stream_activity_feed(
-    spark: SparkSession, source: str | ShopTables, base: str | None = None, dedup_window: str = DEDUP_WINDOW
+    spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Continuous activity feed: events, orders and reviews as one record each, appended to a feed table."""
+    """Continuous activity feed: events, orders and reviews as one record each, appended to a feed table.
+
+    Repeats stay in the feed table and are merged here, however far apart they arrive.
+    """
     src = _source_dir(source)
     t = shop_tables(spark, src)
     dirs = StreamDirs(spark, "activity_feed", base)
-    ev = (
-        read_stream(spark, src, "clickstream").withColumn("_t", event_time("event_timestamp"))
-        .withWatermark("_t", dedup_window).dropDuplicatesWithinWatermark(["event_id"])
-    )
-    od = (
-        read_stream(spark, src, "shop_orders").withColumn("_t", event_time("order_date"))
-        .withWatermark("_t", dedup_window).dropDuplicatesWithinWatermark(["order_id"])
-    )
-    rv = (
-        read_stream(spark, src, "reviews").withColumn("_t", event_time("review_date"))
-        .withWatermark("_t", dedup_window).dropDuplicatesWithinWatermark(["review_id"])
-    )
+    ev, od, rv = (read_stream(spark, src, name, files_per_batch) for name in ("clickstream", "shop_orders", "reviews"))
     feed = (
         event_activity(ev, t.shoppers, t.visits, t.products).select(*ACTIVITY_COLUMNS)
         .unionByName(order_activity(od, t.shoppers).select(*ACTIVITY_COLUMNS))
@@ -257,48 +238,38 @@ def stream_activity_feed(
     )
     run_until_caught_up(feed.writeStream.outputMode("append").format("parquet").option("path", dirs.table("feed")),
                         dirs.checkpoint)
-    return spark.read.parquet(dirs.table("feed")).select(*ACTIVITY_COLUMNS)
+    keys = ["activity_type", "source_id"]
+    record = F.min(F.struct(*[c for c in ACTIVITY_COLUMNS if c not in keys])).alias("record")
+    return spark.read.parquet(dirs.table("feed")).groupBy(*keys).agg(record).select(*keys, "record.*").select(*ACTIVITY_COLUMNS)
 
 
 # ---------------------------------------------------------------- ingest counters
 
-# Counter -> (table, id column, time column that bounds how late a repeat can arrive).
+# Counter -> (table, id column).
 COUNTED = {
-    "visits": ("visits", "session_id", "session_start"),
-    "events": ("clickstream", "event_id", "event_timestamp"),
-    "carts": ("carts", "cart_id", "updated_at"),
-    "orders": ("shop_orders", "order_id", "order_date"),
+    "visits": ("visits", "session_id"),
+    "events": ("clickstream", "event_id"),
+    "carts": ("carts", "cart_id"),
+    "orders": ("shop_orders", "order_id"),
 }
 
 
 def stream_ingest_counters(
-    spark: SparkSession, source: str | ShopTables, base: str | None = None, dedup_window: str = DEDUP_WINDOW
+    spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Running counts of distinct visits, events, carts and orders ingested so far.
-
-    Repeats are recognised within ``dedup_window`` of each table's own time column, so the
-    deduplication state stays bounded; the counters themselves are four rows of state.
-    """
-    src = _source_dir(source)
+    """Running counts of distinct visits, events, carts and orders ingested so far."""
     dirs = StreamDirs(spark, "ingest_counters", base)
     ids = None
-    for counter, (table, key, when) in COUNTED.items():
-        # Each table keeps its own watermark: their time ranges differ (orders go back years).
-        s = (
-            read_stream(spark, src, table)
-            .select(F.col(key).alias("id"), event_time(when).alias("_t"))
-            .withWatermark("_t", dedup_window)
-            .dropDuplicatesWithinWatermark(["id"])
-            .select(F.lit(counter).alias("counter"), "id")
-        )
-        ids = s if ids is None else ids.unionByName(s)
-    counts = ids.groupBy("counter").agg(F.count(F.lit(1)).alias("n"))
-    run_until_caught_up(
-        counts.writeStream.outputMode("update").foreachBatch(upsert_sink(dirs.table("counters"))), dirs.checkpoint
-    )
-    state = latest_state(spark, dirs.table("counters"), ["counter"], "counter string, n bigint")
-    pivot = state.groupBy().pivot("counter", list(COUNTED)).agg(F.first("n"))
-    return pivot.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNTED])
+    for counter, (table, key) in COUNTED.items():
+        rows = read_stream(spark, _source_dir(source), table, files_per_batch)
+        rows = rows.select(F.lit(counter).alias("counter"), F.col(key).alias("id"))
+        ids = rows if ids is None else ids.unionByName(rows)
+    run_until_caught_up(ids.writeStream.foreachBatch(upsert_sink(dirs.table("ids"))), dirs.checkpoint)
+    seen = _read_or_none(spark, dirs.table("ids"))
+    if seen is None:
+        seen = spark.createDataFrame([], "counter string, id bigint")
+    seen = seen.select("counter", "id").where("id is not null").distinct()
+    return seen.agg(*[F.count_if(F.col("counter") == c).alias(c) for c in COUNTED])
 
 
 # ---------------------------------------------------------------- clickstream ingest
@@ -318,14 +289,16 @@ def invalid_reason():
     )
 
 
-def ingest_clickstream(spark: SparkSession, source: str | ShopTables, base: str | None = None) -> DataFrame:
+def ingest_clickstream(
+    spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Validate, quarantine and deduplicate the raw clickstream into a clean event table.
 
-    Per micro-batch: invalid rows go unchanged (with their reason) to the quarantine; the
-    valid rows keep, per event_id, the earliest-ingested copy that the clean table does
-    not hold yet (only the clean partitions of the batch's event dates are read, since a
-    re-delivery carries the same event time); new rows are appended to the clean table,
-    partitioned by event_date. A batch is recorded in ``_batches`` after both writes; a
+    Per micro-batch: invalid rows go unchanged (with their reason) to the quarantine; of the
+    valid rows, the earliest-ingested copy of each event_id is appended to the clean table,
+    partitioned by event_date, unless that holds a copy ingested no later (only the
+    partitions of the batch's event dates are read, since a re-delivery carries the same
+    event time). ``clean_events`` leaves out copies that an earlier one has replaced. A batch is recorded in ``_batches`` after both writes; a
     replayed batch that was already recorded is skipped, and one that was not finds its
     earlier rows and adds only what is missing, so nothing is lost or written twice.
     """
@@ -340,27 +313,35 @@ def ingest_clickstream(spark: SparkSession, source: str | ShopTables, base: str
         if has_batch(done, batch_id):
             return
         tagged = batch.withColumn("reason", invalid_reason())
-        bad = tagged.where(F.col("reason").isNotNull()).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        bad = tagged.drop(ARRIVAL_COL).where(F.col("reason").isNotNull()).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         if not has_batch(quarantine, batch_id):
             bad.write.mode("append").partitionBy(BATCH_COL).parquet(quarantine)
-        good = tagged.where(F.col("reason").isNull()).drop("reason")
+        good = tagged.where(F.col("reason").isNull()).drop("reason", ARRIVAL_COL)
         first = _latest_in_batch(good, "event_id", F.col("ingested_at"), earliest=True)
         first = first.withColumn("event_date", F.to_date("event_timestamp"))
         dates = first.select("event_date").distinct()
         held = _read_or_none(spark, clean)
         new = first
         if held is not None:
-            existing = held.join(F.broadcast(dates), "event_date", "left_semi").select("event_id")
-            new = first.join(existing, "event_id", "left_anti")
+            held = held.join(dates, "event_date", "left_semi").select(F.col("event_id").alias("held_id"), F.col("ingested_at").alias("held_at"))
+            new = first.join(held, (F.col("event_id") == F.col("held_id")) & (F.col("held_at") <= F.col("ingested_at")), "left_anti")
         new.select(*INGEST_COLUMNS, "event_date").write.mode("append").partitionBy("event_date").parquet(clean)
         spark.createDataFrame([(batch_id,)], f"{BATCH_COL} long").write.mode("append").parquet(done)
 
-    run_until_caught_up(read_stream(spark, _source_dir(source), "clickstream").writeStream.foreachBatch(apply),
+    run_until_caught_up(read_stream(spark, _source_dir(source), "clickstream", files_per_batch).writeStream.foreachBatch(apply),
                         dirs.checkpoint)
-    held = _read_or_none(spark, clean)
+    return clean_events(spark, dirs.base)
+
+
+def clean_events(spark: SparkSession, base: str) -> DataFrame:
+    """The clean event table in an ingest job's folder: one row per event, its earliest-ingested copy."""
+    held = _read_or_none(spark, StreamDirs(spark, "ingest_clickstream", base).table("clean_events"))
     if held is None:
         return spark.createDataFrame([], SCHEMAS["clickstream"]).withColumn("event_date", F.lit(None).cast("date"))
-    return held.select(*INGEST_COLUMNS, "event_date")
+    # Few events are held more than once; only their ids and times are gathered.
+    repeated = held.groupBy(F.col("event_id").alias("id")).agg(F.min("ingested_at").alias("first_at"), F.count("*").alias("n")).where("n > 1")
+    replaced = (F.col("event_id") == F.col("id")) & (F.col("ingested_at") > F.col("first_at"))
+    return held.join(repeated, replaced, "left_anti").select(*INGEST_COLUMNS, "event_date")
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:

@@ -56,10 +56,10 @@ def test_resume_matches_batch_twin(spark, sf001, landing, tmp_path, name):
     shutil.copytree(landing, src)
     base = str(tmp_path / "state")
     stage(sf001, src, PARTS // 2)
-    first = job(spark, src, base=base).count()
+    first = job(spark, src, base=base, files_per_batch=1).count()
     assert first > 0
     stage(sf001, src, PARTS)
-    assert_same_rows(job(spark, src, base=base), sf001, REFERENCE_SQL[name])
+    assert_same_rows(job(spark, src, base=base, files_per_batch=1), sf001, REFERENCE_SQL[name])
     # Caught up: running again reads nothing new and changes nothing.
     assert_same_rows(job(spark, src, base=base), sf001, REFERENCE_SQL[name])
 
@@ -85,3 +85,31 @@ def test_late_event_updates_its_old_window(spark, sf001, landing, tmp_path):
     assert after[(1, day)].purchase_sessions == before[(1, day)].purchase_sessions + 1
     changed = [k for k in after if after[k] != before.get(k)]
     assert len(changed) == 2  # the day and its week
+
+
+@pytest.mark.parametrize("name", [
+    "stream_session_event_counts", "stream_product_ratings", "stream_customer_ltv", "stream_funnel_windows",
+    "stream_activity_feed", "stream_ingest_counters", "ingest_clickstream",
+])
+def test_files_landing_newest_first_lose_no_rows(spark, sf001, landing, tmp_path, name):
+    staged, src, base = str(tmp_path / "staged"), str(tmp_path / "src"), str(tmp_path / "state")
+    stage(sf001, staged, PARTS)
+    shutil.copytree(landing, src)
+    for part in reversed(range(PARTS)):
+        for table in ARRIVAL:
+            os.makedirs(os.path.join(src, table), exist_ok=True)
+            shutil.copy(os.path.join(staged, table, f"part-{part:03d}.parquet"), os.path.join(src, table))
+        if part in (PARTS // 2, 0):
+            result = getattr(jobs, name)(spark, src, base=base, files_per_batch=1)
+    assert_same_rows(result, sf001, REFERENCE_SQL[name])
+
+
+def test_reopened_cart_line_counts_again(spark, sf0001, tmp_path):
+    table = pq.read_table(os.path.join(sf0001, "cart_lines.parquet"))
+    # Made-up versions of one line: removed, then put back.
+    versions = table.slice(0, 1).to_pandas().iloc[[0, 0]].reset_index(drop=True)
+    versions["cart_id"], versions["quantity"], versions["unit_price"] = 1, 2, versions["unit_price"] * 0 + 50
+    versions["removed_at"] = [versions["added_at"][0], None]
+    os.makedirs(tmp_path / "src" / "cart_lines")
+    pq.write_table(pa.Table.from_pandas(versions, schema=table.schema, preserve_index=False, safe=False), tmp_path / "src" / "cart_lines" / "0.parquet")
+    assert [float(r.total_value) for r in jobs.stream_cart_totals(spark, str(tmp_path / "src"), base=str(tmp_path / "state")).collect()] == [100.0]
