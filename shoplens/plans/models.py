@@ -256,7 +256,7 @@ def _sentiment_data(spark: SparkSession, t: ShopTables):
     keyed = c.select(
         F.xxhash64(F.col("_src_file"), F.col("_src_row")).alias("doc_id"), "full_text",
         F.col("sentiment_target").alias("label"),
-    ).withColumn("is_test", is_test(F.col("doc_id")))
+    ).withColumn("is_test", is_test(F.xxhash64("full_text")))  # copies of a review share a side
     docs = keyed.select("doc_id", "full_text", F.col("label").cast("double").alias("label"), "is_test")
     terms = doc_terms(docs, "doc_id", "full_text")
     train_docs = docs.where(~F.col("is_test"))

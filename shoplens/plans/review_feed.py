@@ -26,6 +26,7 @@ CLEAN_COLUMNS = (
 DEFAULT_REVIEWER = "Anonymous Customer"
 DEFAULT_COUNTRY = "US"
 MIN_TEXT_CHARS = 3
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?Z?)?$"
 
 
 def _strip(col: Column) -> Column:
@@ -34,7 +35,8 @@ def _strip(col: Column) -> Column:
 
 def parse_review_ts(col: Column) -> Column:
     """ISO date or date-time ('T' or space, optional fraction and 'Z'); null if unparseable."""
-    return F.regexp_replace(F.trim(col), "Z$", "").try_cast("timestamp_ntz")
+    text = F.trim(col)
+    return F.when(text.rlike(ISO_TIME), F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz"))
 
 
 def clean_review_feed(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -59,14 +61,14 @@ def clean_review_feed(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def with_source_position(df: DataFrame) -> DataFrame:
-    """Add a stable identity of each stored row: its file name and row index in that file.
+    """Add a stable identity of each stored row: its file's path and row index in that file.
 
     Exact copies of a row get different identities, and the identity does not depend on
     how files are split into tasks, so nothing has to be grouped or numbered to tell
     copies apart.
     """
     try:
-        return df.select("*", F.col("_metadata.file_name").alias("_src_file"),
+        return df.select("*", F.col("_metadata.file_path").alias("_src_file"),
                          F.col("_metadata.row_index").alias("_src_row"))
     except AnalysisException:
         # Not read from files (built in memory): positions within this frame.

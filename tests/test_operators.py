@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,22 @@ def test_newest_matching_keeps_first_delivery(spark):
     got = newest_matching(ev, [F.col("ts").desc(), F.col("id").desc()], 5, lambda c: c, dedup_key="id",
                           dedup_first="arrived").collect()
     assert [(r.id, r.txt) for r in got] == [(1, "first copy"), (2, "only")]
+
+
+def test_review_dates_need_an_iso_form(spark):
+    from shoplens.plans.review_feed import parse_review_ts
+
+    # Made-up dates: three valid forms, then a bare year, an offset and a word.
+    rows = [("2024-05-03",), ("2024-05-03T10:11:12.000Z",), ("2024-05-03 10:11:12",), ("2024",), ("2024-05-03T10:11:12+05:30",), ("soon",)]
+    found = [r[0] for r in spark.createDataFrame(rows, "t string").select(parse_review_ts(F.col("t"))).collect()]
+    assert [t is not None for t in found] == [True] * 3 + [False] * 3
+
+
+def test_reviews_in_partition_folders_keep_their_identity(spark, tmp_path):
+    from shoplens.plans.review_feed import with_source_position
+
+    for folder in ("a", "b"):
+        (tmp_path / folder).mkdir()
+        pq.write_table(pa.table({"text": ["x", "y"]}), tmp_path / folder / "part-0.parquet")
+    read = spark.read.parquet(str(tmp_path / "a"), str(tmp_path / "b"))
+    assert with_source_position(read).select("_src_file", "_src_row").distinct().count() == 4
