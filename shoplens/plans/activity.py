@@ -19,8 +19,8 @@ from shoplens.sources.tables import ShopTables, shop_tables
 ACTIVITY_COLUMNS = ("activity_type", "source_id", "activity_time", "action", "details", "actor", "context")
 
 
-def event_activity(events: DataFrame, shoppers: DataFrame, visits: DataFrame, products: DataFrame) -> DataFrame:
-    """EVENT records: events of known shoppers in known visits (product name or 'Session Action')."""
+def event_activity(events: DataFrame, shoppers: DataFrame, visits: DataFrame, products: DataFrame, *more: str) -> DataFrame:
+    """EVENT records: events of known shoppers in known visits (product name or 'Session Action'), with `more` event columns."""
     e = events.join(shoppers.select("customer_id", "customer_code"), "customer_id").join(
         visits.select("session_id", "device"), "session_id"
     )
@@ -33,6 +33,7 @@ def event_activity(events: DataFrame, shoppers: DataFrame, visits: DataFrame, pr
         F.coalesce(F.col("product_name"), F.lit("Session Action")).alias("details"),
         F.col("customer_code").alias("actor"),
         F.col("device").alias("context"),
+        *more,
     )
 
 

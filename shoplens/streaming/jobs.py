@@ -225,22 +225,29 @@ def stream_activity_feed(
 ) -> DataFrame:
     """Continuous activity feed: events, orders and reviews as one record each, appended to a feed table.
 
-    Repeats stay in the feed table and are merged here, however far apart they arrive.
+    Repeats stay in the feed table and are merged here, however far apart they arrive. An
+    event's first delivery decides, so one without a shopper or visit is kept as not shown.
     """
     src = _source_dir(source)
     t = shop_tables(spark, src)
     dirs = StreamDirs(spark, "activity_feed", base)
     ev, od, rv = (read_stream(spark, src, name, files_per_batch) for name in ("clickstream", "shop_orders", "reviews"))
+    hidden = ev.where("session_id is null or customer_id is null").select(
+        F.lit("EVENT").alias("activity_type"), F.col("event_id").alias("source_id"), "ingested_at", F.lit(False).alias("shown")
+    )
     feed = (
-        event_activity(ev, t.shoppers, t.visits, t.products).select(*ACTIVITY_COLUMNS)
-        .unionByName(order_activity(od, t.shoppers).select(*ACTIVITY_COLUMNS))
-        .unionByName(review_activity(rv, t.shoppers, t.products).select(*ACTIVITY_COLUMNS))
+        event_activity(ev, t.shoppers, t.visits, t.products, "ingested_at")
+        .unionByName(order_activity(od, t.shoppers), allowMissingColumns=True)
+        .unionByName(review_activity(rv, t.shoppers, t.products), allowMissingColumns=True)
+        .withColumn("shown", F.lit(True))
+        .unionByName(hidden, allowMissingColumns=True)
     )
     run_until_caught_up(feed.writeStream.outputMode("append").format("parquet").option("path", dirs.table("feed")),
                         dirs.checkpoint)
     keys = ["activity_type", "source_id"]
-    record = F.min(F.struct(*[c for c in ACTIVITY_COLUMNS if c not in keys])).alias("record")
-    return spark.read.parquet(dirs.table("feed")).groupBy(*keys).agg(record).select(*keys, "record.*").select(*ACTIVITY_COLUMNS)
+    record = F.min(F.struct("ingested_at", "shown", *[c for c in ACTIVITY_COLUMNS if c not in keys])).alias("record")
+    merged = spark.read.parquet(dirs.table("feed")).groupBy(*keys).agg(record).select(*keys, "record.*")
+    return merged.where("shown").select(*ACTIVITY_COLUMNS)
 
 
 # ---------------------------------------------------------------- ingest counters
