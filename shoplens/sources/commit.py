@@ -13,10 +13,13 @@ import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMIT_LOG = "_commits"
+LOG_SCHEMA = "run_id string, table_name string, row_count long, committed_at timestamp_ntz"
 
 
 def publish(
@@ -40,9 +43,7 @@ def publish(
         written[name] = spark.read.parquet(f"{base}/{name}")
         counts.append((run_id, name, written[name].count()))
     stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-    log = spark.createDataFrame(
-        [(r, n, c, stamp) for r, n, c in counts], "run_id string, table_name string, row_count long, committed_at timestamp_ntz"
-    )
+    log = spark.createDataFrame([(r, n, c, stamp) for r, n, c in counts], LOG_SCHEMA)
     log.coalesce(1).write.mode("append").parquet(f"{root}/{COMMIT_LOG}")
     return run_id
 
@@ -59,3 +60,23 @@ def read_committed(spark: SparkSession, root: str, name: str, run_id: str | None
     elif log.where(F.col("run_id") == run_id).first() is None:
         raise FileNotFoundError(f"run {run_id!r} of {name!r} is not committed under {root}")
     return spark.read.parquet(f"{root}/run={run_id}/{name}")
+
+
+def committed_runs(spark: SparkSession, root: str) -> DataFrame | None:
+    """The commit log of ``root``, or None before the first commit."""
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/{COMMIT_LOG}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_all_committed(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
+    """Rows of table ``name`` from every committed run; columns a run did not write are null."""
+    log = committed_runs(spark, root)
+    # One row per run: the driver only learns which folders to read.
+    runs = log.where(F.col("table_name") == name).select("run_id").collect() if log is not None else []
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{root}/run={r.run_id}/{name}" for r in runs])

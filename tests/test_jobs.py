@@ -98,6 +98,36 @@ def test_checkout_tables_are_consistent(spark, sf001):
         assert s.stock_quantity == expect
 
 
+def test_settlements_build_on_each_other(spark, sf001, scratch_dir):
+    t = shop_tables(spark, sf001)
+    ledger = os.path.join(scratch_dir, "ledger")
+    settled = settlement.settle_checkout(spark, t, ledger=ledger)
+    returned = settlement.settle_returns(spark, t, ledger=ledger)
+    assert settled.count() > 0 and returned.count() > 0
+    # A run that was interrupted before its commit changes nothing.
+    t.shop_orders.limit(5).write.parquet(os.path.join(ledger, "run=interrupted", "orders"))
+    assert settlement.settle_checkout(spark, t, ledger=ledger).count() == 0
+    assert settlement.settle_checkout(spark, t, t.carts.where("cart_status = 'active'"), ledger=ledger).count() == 0
+    assert settlement.settle_returns(spark, t, ledger=ledger).count() == 0
+
+    now = settlement.settled_tables(t, ledger)
+    carts = settled.select("cart_id").distinct()
+    assert now.shop_orders.count() == t.shop_orders.count() + carts.count()
+    assert now.shop_orders.select("order_id").distinct().count() == t.shop_orders.select("order_id").distinct().count() + carts.count()
+    assert {r.cart_status for r in now.carts.join(carts, "cart_id").collect()} == {"converted"}
+    assert {r.order_status for r in now.shop_orders.join(returned.select("order_id"), "order_id").collect()} == {"returned"}
+    payments = now["payments"]
+    assert payments.count() == payments.select("payment_id").distinct().count() == carts.count() + returned.count()
+
+    before = {r.product_id: r.stock_quantity for r in t.products.collect()}
+    for r in settled.groupBy("product_id").sum("quantity").collect():
+        if before[r.product_id] >= r[1]:
+            before[r.product_id] -= r[1]
+    for r in returned.collect():
+        before[r.product_id] += 1
+    assert {r.product_id: r.stock_quantity for r in now.products.collect()} == before
+
+
 def test_uncommitted_runs_are_invisible(spark, scratch_dir):
     root = os.path.join(scratch_dir, "pub")
     run = publish(spark, root, {"a": spark.range(3), "b": lambda w: w["a"].where("id > 0")})
