@@ -2,10 +2,13 @@
 
 A dashboard list ("the 12 newest events of known shoppers") only needs a handful of
 rows, but an inner join before the top-k shuffles the entire fact table. Instead the
-newest ``m`` candidates are taken with a per-task top-k (``TakeOrderedAndProject``),
-only they are joined, and ``m`` grows until k matched rows exist or the candidates run
-out. Because candidates come in the final order and every candidate either matches
-or not independently, the result equals the join-then-top-k result exactly.
+newest few candidates are taken with a per-task top-k (``TakeOrderedAndProject``) and only
+they are joined. Because candidates come in the final order and every candidate either
+matches or not independently, the result equals the join-then-top-k result exactly.
+
+When too few of them match (say the visits were loaded days before the newest events), the
+whole table is joined once, distributed, and the top-k taken from the matches: no task ever
+gathers more than the few candidates or k rows.
 """
 
 from __future__ import annotations
@@ -34,21 +37,19 @@ def newest_matching(
     given; copies must then be identical). ``out_order`` is the same order
     expressed on the matched rows' columns, when ``match`` renames them.
     """
-    m = max(start or 2 * k, 1)
-    while True:
-        ordering = [*order, F.col(dedup_first).asc()] if dedup_first else list(order)
-        raw = candidates.orderBy(*ordering).limit(m)
+    def one_copy(rows: DataFrame) -> DataFrame:
         if dedup_key and dedup_first:
-            others = [c for c in raw.columns if c != dedup_key]
-            cand = raw.groupBy(dedup_key).agg(F.min_by(F.struct(*others), F.col(dedup_first)).alias("_c")).select(
+            others = [c for c in rows.columns if c != dedup_key]
+            return rows.groupBy(dedup_key).agg(F.min_by(F.struct(*others), F.col(dedup_first)).alias("_c")).select(
                 dedup_key, *[F.col("_c." + c).alias(c) for c in others]
             )
-        elif dedup_key:
-            cand = raw.dropDuplicates([dedup_key])
-        else:
-            cand = raw
-        matched = match(cand)
-        # Both counts run over at most m rows.
-        if matched.count() >= k or raw.count() < m:
-            return matched.orderBy(*(out_order or order)).limit(k)
-        m *= 4
+        return rows.dropDuplicates([dedup_key]) if dedup_key else rows
+
+    m = max(start or 4 * k, 1)
+    ordering = [*order, F.col(dedup_first).asc()] if dedup_first else list(order)
+    newest = candidates.orderBy(*ordering).limit(m)
+    matched = match(one_copy(newest))
+    # Both counts run over at most m rows.
+    if matched.count() < k and newest.count() == m:
+        matched = match(one_copy(candidates))
+    return matched.orderBy(*(out_order or order)).limit(k)
