@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import round_half_even
@@ -27,37 +27,34 @@ def _safe_div(n, d):
     return F.when(d > 0, n.cast("double") / d.cast("double")).otherwise(F.lit(0.0))
 
 
-def roc_auc(scored: DataFrame, label_col: str = "label", score_col: str = "score") -> DataFrame:
-    """One row, column ``roc_auc`` (0 when a class is missing)."""
-    per_score = scored.groupBy(F.col(score_col).alias("_s")).agg(
-        F.count_if(F.col(label_col) == 1).cast("long").alias("pos"),
-        F.count_if(F.col(label_col) == 0).cast("long").alias("neg"),
-    )
-    ranked = global_sum_before(per_score, [F.col("_s").asc()], ["neg"])
-    agg = ranked.agg(
-        F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg"))).alias("_u"),
-        F.sum("pos").alias("_p"),
-        F.sum("neg").alias("_n"),
-    )
-    return agg.select(
-        F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n"))).otherwise(0.0).alias(
-            "roc_auc"
-        )
-    )
-
-
 def binary_metrics_frame(
     scored: DataFrame, label_col: str = "label", score_col: str = "score", threshold: float = 0.5, digits: int = 4
 ) -> DataFrame:
-    """n, tp, fp, tn, fn, accuracy, precision, recall, f1 and roc_auc of a scored frame."""
-    pred = F.col(score_col) >= threshold
-    y = F.col(label_col) == 1
-    c = scored.agg(
-        F.count(F.lit(1)).cast("long").alias("n"),
-        F.count_if(pred & y).cast("long").alias("tp"),
-        F.count_if(pred & ~y).cast("long").alias("fp"),
-        F.count_if(~pred & ~y).cast("long").alias("tn"),
-        F.count_if(~pred & y).cast("long").alias("fn"),
+    """n, tp, fp, tn, fn, accuracy, precision, recall, f1 and roc_auc (0 when a class is missing) of a scored frame.
+
+    The scored rows are read once, into one row per distinct score; all figures follow from those.
+    """
+    y = F.col(label_col)
+    per_score = scored.groupBy(F.col(score_col).alias("_s")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count_if(y == 1).cast("long").alias("pos"),
+        F.count_if(y == 0).cast("long").alias("neg"),
+    )
+    ranked = global_sum_before(per_score, [F.col("_s").asc()], ["neg"])
+    hit = F.col("_s") >= threshold
+
+    def total(rows: str, where: Column | None = None) -> Column:
+        value = F.col(rows) if where is None else F.when(where, F.col(rows))
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    c = ranked.agg(
+        total("rows").alias("n"),
+        total("pos", hit).alias("tp"),
+        total("neg", hit).alias("fp"),
+        total("neg", ~hit).alias("tn"),
+        total("pos", ~hit).alias("fn"),
+        F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg"))).alias("_wins"),
+        (total("pos").cast("double") * total("neg")).alias("_pairs"),
     )
     col = F.col
     m = c.select(
@@ -65,10 +62,10 @@ def binary_metrics_frame(
         _safe_div(col("tp") + col("tn"), col("n")).alias("accuracy"),
         _safe_div(col("tp"), col("tp") + col("fp")).alias("precision"),
         _safe_div(col("tp"), col("tp") + col("fn")).alias("recall"),
+        _safe_div(col("_wins"), col("_pairs")).alias("roc_auc"),
     )
     m = m.withColumn("f1", _safe_div(2 * col("precision") * col("recall"), col("precision") + col("recall")))
-    out = m.crossJoin(roc_auc(scored, label_col, score_col))
-    return out.select(
+    return m.select(
         "n", "tp", "fp", "tn", "fn",
         *[round_half_even(col(k), digits).alias(k) for k in ("accuracy", "precision", "recall", "f1", "roc_auc")],
     )
@@ -120,8 +117,9 @@ def multiclass_metrics_frame(
 def multiclass_metrics(spark: SparkSession, source: str | ShopTables) -> DataFrame:
     """Evaluation of the keyword sentiment rule against star-derived labels of shop reviews."""
     r = shop_tables(spark, source).reviews.where(F.col("review_text").isNotNull())
-    pred = keyword_sentiment_frame(r).select("review_id", F.col("sentiment").alias("prediction"))
-    rows = r.select("review_id", sentiment_label(F.col("rating")).alias("label")).join(pred, "review_id")
+    rows = keyword_sentiment_frame(r, "rating").select(
+        sentiment_label(F.col("rating")).alias("label"), F.col("sentiment").alias("prediction")
+    )
     return multiclass_metrics_frame(rows, SENTIMENT_LABELS)
 
 

@@ -187,9 +187,10 @@ def review_topics(spark: SparkSession, source: str | ShopTables) -> DataFrame:
     )
 
 
-def keyword_sentiment_frame(reviews: DataFrame) -> DataFrame:
+def keyword_sentiment_frame(reviews: DataFrame, *more: str) -> DataFrame:
+    """Keyword sentiment of each review, with ``more`` of its columns."""
     pos_words, neg_words = keyword_matches(F.col("review_text"))
-    r = reviews.select("review_id", pos_words.alias("matched_positive"), neg_words.alias("matched_negative"))
+    r = reviews.select("review_id", *more, pos_words.alias("matched_positive"), neg_words.alias("matched_negative"))
     pos, neg = F.size("matched_positive"), F.size("matched_negative")
     label = F.when(pos > neg, F.lit("Positive")).when(neg > pos, F.lit("Negative")).otherwise(F.lit("Neutral"))
     is_pos = pos > neg
@@ -204,6 +205,7 @@ def keyword_sentiment_frame(reviews: DataFrame) -> DataFrame:
         F.when(is_pos, 0.8).otherwise(0.1).alias("prob_positive"),
         "matched_positive",
         "matched_negative",
+        *more,
     )
 
 
