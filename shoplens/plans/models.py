@@ -25,9 +25,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shoplens.functions.columns import round_half_even
 from shoplens.functions.text import SENTIMENT_LABELS
@@ -47,7 +48,7 @@ from shoplens.plans.features import (
 )
 from shoplens.plans.review_feed import cleaned_reviews
 from shoplens.plans.text_features import VOCABULARY_SIZE, apply_vocabulary, doc_terms, fit_vocabulary
-from shoplens.session import shared_dir
+from shoplens.session import run_dir, shared_dir
 from shoplens.sources.tables import ShopTables, shop_tables
 
 MIN_TRAINING_ROWS = 50
@@ -222,23 +223,23 @@ def model_store(spark: SparkSession, source: str | ShopTables, output_dir: str |
 # ---------------------------------------------------------------- sentiment
 
 
-def _sparse_vector(size: int):
-    @F.udf(returnType=VectorUDT())
-    def build(entries):
-        entries = entries or []
-        return SparseVector(size, [e["idx"] for e in entries], [e["weight"] for e in entries])
-
-    return build
-
-
 def tfidf_vectors(docs: DataFrame, id_col: str, weights: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """One sparse feature vector per document from long-form (id, idx, weight) rows.
 
-    The weights are computed JVM-side; the per-document Python helper only packs the
-    sorted (index, weight) pairs into a ``SparseVector`` for MLlib.
+    MLlib stores a vector as a struct of type (0: sparse), size, indices and values. The
+    struct is built with SQL functions, written to the shared folder and read back as a vector.
     """
     packed = weights.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("idx", "weight"))).alias("_e"))
-    return docs.join(packed, id_col, "left").withColumn("features", _sparse_vector(size)(F.col("_e"))).drop("_e")
+    vector = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        F.coalesce("_e.idx", F.array().cast("array<int>")).cast("array<int>").alias("indices"),
+        F.coalesce("_e.weight", F.array().cast("array<double>")).cast("array<double>").alias("values"),
+    )
+    path = run_dir(docs.sparkSession, "tfidf-vectors")
+    docs.join(packed, id_col, "left").select(*docs.columns, vector.alias("features")).write.parquet(path)
+    schema = StructType([*docs.schema.fields, StructField("features", VectorUDT())])
+    return docs.sparkSession.read.schema(schema).parquet(path)
 
 
 @dataclass
@@ -263,7 +264,7 @@ def _sentiment_data(spark: SparkSession, t: ShopTables):
     train_terms = terms.join(train_docs.select("doc_id"), "doc_id", "left_semi")
     vocab = fit_vocabulary(train_terms, train_docs.agg(F.count(F.lit(1)).alias("n")))
     weights = apply_vocabulary(terms, vocab, "doc_id")
-    vectors = frozen(tfidf_vectors(docs, "doc_id", weights))
+    vectors = tfidf_vectors(docs, "doc_id", weights)
     n = vectors.count()
     if n < MIN_TRAINING_ROWS:
         raise ValueError(f"not enough reviews to train the sentiment model: {n} < {MIN_TRAINING_ROWS}")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import features, models
+from shoplens.plans.review_feed import cleaned_reviews
 from shoplens.sources.tables import shop_tables
 
 
@@ -50,7 +51,11 @@ def test_abandonment_model_beats_majority(spark, sf001, tmp_path):
 
 def test_sentiment_model_and_scores(spark, sf001, tmp_path):
     summary = models.train_sentiment_model(spark, sf001, output_dir=str(tmp_path)).first()
-    assert 0 <= summary.weighted_f1 <= 1 and summary.accuracy > 0.5
+    targets = cleaned_reviews(spark, shop_tables(spark, sf001)).groupBy("sentiment_target").count().toPandas()["count"]
+    largest_class = targets.max() / targets.sum()
+    bayes = models.sentiment_naive_bayes(spark, sf001).first()
+    for found in (summary, bayes):
+        assert 0 <= found.weighted_f1 <= 1 and found.accuracy > largest_class + 0.1
     terms = models.sentiment_top_terms(spark, sf001).toPandas()
     assert sorted(terms["class"].unique()) == ["Negative", "Neutral", "Positive"]
     for _, g in terms.groupby("class"):
