@@ -165,8 +165,8 @@ def _sessions_sql(where: str, *keys: str) -> str:
 _LAST_30_DAYS = "event_timestamp >= TIMESTAMP '2024-06-01 00:00:00'"
 
 FUNNEL_SQL = f"""
-SELECT count_if(viewed)::BIGINT AS view_sessions, count_if(carted)::BIGINT AS cart_sessions,
-  count_if(checked_out)::BIGINT AS checkout_sessions, count_if(bought)::BIGINT AS purchase_sessions
+SELECT count(*) FILTER (WHERE viewed) AS view_sessions, count(*) FILTER (WHERE carted) AS cart_sessions,
+  count(*) FILTER (WHERE checked_out) AS checkout_sessions, count(*) FILTER (WHERE bought) AS purchase_sessions
 FROM ({_sessions_sql(_LAST_30_DAYS)})
 """
 
