@@ -1,6 +1,6 @@
 """Merkle fingerprints of texts.
 
-The tree's leaves are runs of up to eight words (single words in short texts), grouped into
+The tree's leaves are words (or 40 characters of longer ones) at every text length, grouped into
 paragraphs (lines) and sections of eight paragraphs. A fingerprint is the tree written as a
 string: the root's digest, a colon, and the leaves' hashes, with a dot behind each leaf, a comma
 behind each paragraph and a slash behind each section. Equal roots mean equal texts; otherwise
@@ -13,21 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SHORT_TEXT = 400
-LEAF_WORDS = 8
 SECTION_PARAGRAPHS = 8
 _LAST_ID = (1 << 63) - 1
 
 
 def merkle_leaves(text: Column) -> Column:
     """Hashes of the leaves of each paragraph, in order (array of arrays); a null text is an empty one."""
-    text = F.coalesce(text, F.lit(""))
-
-    def leaves(words: int) -> Column:
-        pieces = lambda line: F.regexp_extract_all(line, F.lit(f"(?:\\S{{1,40}}\\s*|\\s+){{1,{words}}}"), F.lit(0))
-        return F.transform(F.split(text, "\n"), lambda line: F.transform(pieces(line), lambda piece: F.xxhash64(piece)))
-
-    return F.when(F.length(text) < SHORT_TEXT, leaves(1)).otherwise(leaves(LEAF_WORDS))
+    pieces = lambda line: F.regexp_extract_all(line, F.lit(r"\S{1,40}\s*|\s+"), F.lit(0))
+    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.transform(pieces(line), lambda piece: F.xxhash64(piece)))
 
 
 def fingerprint(leaves: Column) -> Column:
@@ -46,11 +39,17 @@ def differing_sections(one: Column, other: Column) -> Column:
     return F.filter(marked, lambda k: k.isNotNull())
 
 
+def leaf_marks(leaves: Column) -> Column:
+    """Distinct leaves and pairs of neighbouring leaves: words show edits in short texts, pairs tell long texts in one language apart."""
+    flat = F.flatten(leaves)
+    pairs = F.zip_with(flat, F.slice(flat, F.lit(2), F.size(flat)), lambda one, following: F.xxhash64(one, following))
+    return F.array_distinct(F.concat(flat, F.slice(pairs, F.lit(1), F.greatest(F.size(flat) - 1, F.lit(0)))))
+
+
 def likeness(one: Column, other: Column) -> Column:
-    """Share of equal leaves in the tree that has more distinct ones, between 0 and 1; 1 for equal trees."""
-    a, b = F.flatten(one), F.flatten(other)
-    most = F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
-    return F.when(one == other, 1.0).when(most == 0, 0.0).otherwise(F.size(F.array_intersect(a, b)) / most)
+    """Share of equal marks in the tree that has more, between 0 and 1; 1 for equal marks or none."""
+    most = F.greatest(F.size(one), F.size(other))
+    return F.when(most == 0, 1.0).otherwise(F.size(F.array_intersect(one, other)) / most)
 
 
 def with_next_text(docs: DataFrame, columns: list[str], ranges: int | None = None) -> DataFrame:
@@ -87,15 +86,16 @@ def edited_text(text: Column, following: Column) -> Column:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, and how alike they and its neighbour's are."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next_text(docs.withColumn("leaves", merkle_leaves(F.col("text"))), ["text", "leaves"])
-    edited = docs.withColumn("edited", edited_text(F.col("text"), F.col("next_text")))
-    edited = edited.withColumn("edited_leaves", merkle_leaves(F.col("edited")))
-    return edited.select(
+    docs = with_next_text(docs, ["text"])
+    trees = docs.withColumn("edited", edited_text(F.col("text"), F.col("next_text")))
+    trees = trees.withColumns({"leaves": merkle_leaves(F.col("text")), "edited_leaves": merkle_leaves(F.col("edited")), "next_leaves": merkle_leaves(F.col("next_text"))})
+    trees = trees.withColumns({"marks": leaf_marks(F.col("leaves")), "edited_marks": leaf_marks(F.col("edited_leaves")), "next_marks": leaf_marks(F.col("next_leaves"))})
+    return trees.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         fingerprint(F.col("leaves")).alias("fingerprint"),
         fingerprint(F.col("edited_leaves")).alias("edited_fingerprint"),
-        likeness(F.col("leaves"), F.col("edited_leaves")).alias("near_edited"),
-        likeness(F.col("leaves"), F.col("next_leaves")).alias("near_next"),
+        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
+        likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
     )

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from llm.conftest import prose
 from shoplens.llm import fingerprints, jaccard, language, mixing, repeats, scoring, token_files
 from shoplens.llm.pieces import MODEL, encode_pieces
 from shoplens.llm.textbytes import tokenizer_file
@@ -87,6 +88,16 @@ def test_fingerprints_follow_edits(spark, odd_texts):
     assert len(set(prints.values())) == len(set(texts))
 
 
+def test_near_copies_are_alike_at_every_length(spark):
+    # Near copies of 398 and 402 characters, a text cut from 500 to 385, a long one with its last quarter replaced, a short one, and unrelated texts.
+    text, other = (" ".join(f"{word}{k % 400}" for k, word in enumerate(prose(seed, 900).split())) for seed in (7, 8))
+    pairs = [(text[:398], text[:398] + " too"), (text[:500], text[:375] + "ten letter"), (text, text[: len(text) * 3 // 4] + other[: len(text) // 4]), ("one two three four", "one two three five"), (text, other)]
+    marks = lambda name: fingerprints.leaf_marks(fingerprints.merkle_leaves(F.col(name)))
+    docs = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "k int, one string, other string")
+    got = dict(docs.select("k", fingerprints.likeness(marks("one"), marks("other"))).collect())
+    assert got[0] > 0.9 and got[1] > 0.7 and got[2] > 0.5 and got[3] > 0.6 and got[4] < 0.1
+
+
 def test_pieces_equal_the_library(spark, odd_texts):
     import sentencepiece
 
