@@ -1,12 +1,13 @@
 """Score texts with a probabilistic suffix tree over words.
 
-The tree's alphabet has the frequent words, the end of a text, and the rare words in 64
-classes by their ending. Contexts are the last symbols before a word, up to two; a context is
-kept if it is frequent and its next symbols diverge enough from those of the context one
-shorter. A symbol's probability comes from the longest kept suffix, smoothed with all shorter
-ones down to the plain word counts; inside a class, words keep the share that their counts
-give them. So the model spends its memory on what many texts show, and exact counts of all
-words, however many, stay distributed.
+Contexts are the last words before a word, as many as the training texts bear out: a context
+is kept if its next words diverge enough from what the context one shorter predicts, and
+contexts grow until no length has one to keep. A word's probability comes from the longest
+kept context, smoothed with all shorter ones down to the plain word counts.
+
+Contexts and words behind them are named by hashes and stay distributed. The log-probability
+of a text is a sum with one term for each run of words in it that the tree knows, so texts
+only fetch and add up terms.
 """
 
 from __future__ import annotations
@@ -20,39 +21,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.textbytes import by_bucket, row_slices, text_bytes, word_hashes
+from shoplens.llm.textbytes import by_bucket, mix, row_slices, text_bytes, word_hashes
 from shoplens.session import shared_dir
 
-MAX_CONTEXT = 2
-SYMBOL_SHARE = 1e-4
 COUNTED_SHARE = 1e-5
-PAIR_SHARE = 4e-6
+LEAST_CONTEXT, LEAST_RUN = 8, 2
 MIN_GAIN = 2.0
 BUCKET_BYTES = 24 << 20
-_ENDING_BITS, _CODE_BITS = 6, 14
-_CLASSES = 1 << _ENDING_BITS
+FILTER_BITS = 1 << 26
 _DISCOUNT = 0.5
-
-
-class Context(NamedTuple):
-    """Kept contexts of one length: sorted codes with the share left to shorter contexts, and sorted (context, symbol) codes with their own share."""
-
-    contexts: np.ndarray
-    rest: np.ndarray
-    pairs: np.ndarray
-    share: np.ndarray
+_START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
 class Vocabulary(NamedTuple):
-    """Frequent words (sorted hashes) with exact counts, the symbol of each (0: none of its own), and every symbol's mass.
-
-    Symbol 0 is the end of a text; those above the frequent words are the classes.
-    """
+    """Frequent words (sorted hashes) with exact counts, and the number of tokens and of distinct ones."""
 
     words: np.ndarray
     counts: np.ndarray
-    symbols: np.ndarray
-    masses: np.ndarray
     total: int
     distinct: int
 
@@ -69,26 +54,22 @@ def _word_counts(training: DataFrame, buckets: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, limit=16 << 20):
-            words, counts = np.unique(word_hashes(*text_bytes(batch.column("text")), _ENDING_BITS)[0], return_counts=True)
+            words, counts = np.unique(word_hashes(*text_bytes(batch.column("text")))[0], return_counts=True)
             rows = [(bucket, words[part].tobytes(), counts[part].astype("<i8").tobytes()) for bucket, part in by_bucket(words, buckets)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2))], names=["bucket", "words", "counts"])
 
     def total(table: pa.Table) -> pa.Table:
         words, counts = _merge([(np.frombuffer(a, "<u8"), np.frombuffer(b, "<i8")) for a, b in zip(table["words"].to_pylist(), table["counts"].to_pylist(), strict=True)])
         sizes = {"total": [int(counts.sum())], "distinct": [len(words)]}
-        masses = np.bincount((words & np.uint64(_CLASSES - 1)).astype(np.int64), counts + 1, _CLASSES)
-        return pa.table({"bucket": table["bucket"][:1], "words": [words.tobytes()], "counts": [counts.tobytes()], **sizes, "masses": pa.array([masses.tolist()])})
+        return pa.table({"bucket": table["bucket"][:1], "words": [words.tobytes()], "counts": [counts.tobytes()], **sizes})
 
     counted = training.select("text").mapInArrow(count, "bucket int, words binary, counts binary")
-    return counted.groupBy("bucket").applyInArrow(total, "bucket int, words binary, counts binary, total long, distinct long, masses array<double>")
+    return counted.groupBy("bucket").applyInArrow(total, "bucket int, words binary, counts binary, total long, distinct long")
 
 
 def _vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
     """What all tasks need of the word counts; at most 1 / COUNTED_SHARE words."""
     total, distinct = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    masses = np.zeros(_CLASSES)
-    for ending, mass in counts.select(F.posexplode("masses")).groupBy("pos").agg(F.sum("col")).collect():
-        masses[ending] = mass
     least = max(2.0, COUNTED_SHARE * total)
 
     def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,11 +81,7 @@ def _vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
     found = counts.select("words", "counts").mapInArrow(often, "word long, n long").toPandas()
     words, n = found["word"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
     order = np.argsort(words)
-    words, n = words[order], n[order]
-    own = n >= max(2.0, SYMBOL_SHARE * total)
-    symbols = np.where(own, np.cumsum(own), 0)
-    masses -= np.bincount((words[own] & np.uint64(_CLASSES - 1)).astype(np.int64), n[own] + 1, _CLASSES)
-    return Vocabulary(words, n, symbols, np.concatenate([[n_texts + 1], n[own] + 1, masses + 1]), total + n_texts, distinct + (n_texts > 0))
+    return Vocabulary(words[order], n[order], total + n_texts, distinct + (n_texts > 0))
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,118 +92,116 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
-def _tokens(batch: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
-    """For all texts in a row, each with its end: word hash, place among the counted words, whether it is one, symbol, text, and the number of tokens before it in its text."""
-    hashes, firsts = word_hashes(*text_bytes(batch.column("text")), _ENDING_BITS)
-    sizes = np.diff(firsts) + 1
-    ends = np.cumsum(sizes) - 1
-    inner = np.ones(sizes.sum(), bool)
-    inner[ends] = False
-    at, known = _find(vocabulary.words, hashes)
-    symbols = np.zeros(len(inner), np.int64)
-    own = np.where(known, vocabulary.symbols[at] if len(vocabulary.words) else 0, 0)
-    classes = len(vocabulary.masses) - _CLASSES + (hashes & np.uint64(_CLASSES - 1)).astype(np.int64)
-    symbols[inner] = np.where(own > 0, own, classes)
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all texts in a row, each between a start and an end: token hash, text, and the number of tokens before it in its text."""
+    hashes, firsts = word_hashes(*text_bytes(batch.column("text")))
+    sizes = np.diff(firsts) + 2
+    stops = np.cumsum(sizes)
+    tokens = np.zeros(sizes.sum(), np.uint64)
+    inner = np.ones(len(tokens), bool)
+    inner[stops - sizes] = inner[stops - 1] = False
+    tokens[inner] = hashes
+    tokens[stops - sizes], tokens[stops - 1] = _START, _END
     texts = np.repeat(np.arange(len(sizes)), sizes)
-    return hashes, at, known, symbols, texts, np.arange(len(inner)) - (ends - sizes + 1)[texts], inner
+    return tokens, texts, np.arange(len(tokens)) - (stops - sizes)[texts]
+
 
+def _longer(runs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Names of the runs one token longer than the given ones, by the token that they end at."""
+    before = np.concatenate([runs[:1], runs[:-1]])
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
-def _context_codes(symbols: np.ndarray, before: np.ndarray, length: int) -> np.ndarray:
-    """Code of the last `length` symbols before each token; a text begins behind ends of texts."""
-    codes = np.zeros(len(symbols), np.int64)
-    for k in range(length, 0, -1):
-        earlier = np.concatenate([np.zeros(k, np.int64), symbols])[: len(symbols)]
-        codes = (codes << _CODE_BITS) | np.where(before >= k, earlier, 0)
-    return codes
 
+def _filter(runs: DataFrame) -> np.ndarray:
+    """Bits that are set for all given names and, by chance, for some others: they spare traffic and decide nothing."""
+    slots = runs.groupBy(F.expr(f"shiftright(name & {FILTER_BITS - 1}L, 6)").alias("slot")).agg(F.expr("bit_or(shiftleft(1L, int(name & 63L)))").alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS >> 6, np.uint64)
+    bits[slots["slot"].to_numpy(np.int64)] = slots["bits"].to_numpy(np.int64).view(np.uint64)
+    return bits
 
-def _pair_counts(training: DataFrame, vocabulary: Vocabulary, length: int, wanted: np.ndarray | None) -> DataFrame:
-    """How often each symbol follows each context of a length; `wanted` lists the contexts to look at (null: all)."""
+
+def _passes(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
+    return (bits[(names & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)] >> (names & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _run_counts(training: DataFrame, length: int, contexts: np.ndarray, shorter: np.ndarray) -> DataFrame:
+    """How often each run of `length` tokens occurs, with its context (all but the last token) and its suffix (all but the first)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in row_slices(batches, limit=16 << 20):
+            tokens, _, before = _tokens(batch)
+            suffixes = tokens
+            for _ in range(length - 2):
+                suffixes = _longer(suffixes, tokens)
+            at = np.flatnonzero(before >= length - 1)
+            at = at[_passes(contexts, suffixes[at - 1])]
+            at = at[_passes(shorter, suffixes[at])]
+            names, first, counts = np.unique(_longer(suffixes, tokens)[at], return_index=True, return_counts=True)
+            columns = (names, suffixes[at[first] - 1], suffixes[at[first]], counts)
+            yield pa.RecordBatch.from_arrays([pa.array(column.view(np.int64)) for column in columns], names=["name", "context", "suffix", "n"])
 
-        def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(column) for column in held[0]], names=["pair", "n"])
+    counted = training.select("text").mapInArrow(run, "name long, context long, suffix long, n long")
+    return counted.groupBy("name").agg(F.sum("n").alias("n"), F.min("context").alias("context"), F.min("suffix").alias("suffix")).where(F.col("n") >= LEAST_RUN)
 
-        for batch in row_slices(batches):
-            _, _, _, symbols, _, before, _ = _tokens(batch, vocabulary)
-            codes = _context_codes(symbols, before, length)
-            if wanted is not None:
-                keep = _find(wanted, codes)[1]
-                codes, symbols = codes[keep], symbols[keep]
-            pairs, counts = np.unique((codes << _CODE_BITS) | symbols, return_counts=True)
-            held = [_merge([*held, (pairs, counts)])]
-            if len(held[0][0]) > 2_000_000:
-                yield out()
-                held = []
-        if held:
-            yield out()
-
-    return training.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-def _probabilities(symbols: np.ndarray, before: np.ndarray, base: np.ndarray, tree: list[Context]) -> np.ndarray:
-    """Probability of each symbol behind its longest kept context."""
-    found = base[symbols]
-    for length, level in enumerate(tree, 1):
-        codes = _context_codes(symbols, before, length)
-        at, kept = _find(level.contexts, codes)
-        if kept.any():
-            pair, seen = _find(level.pairs, (codes[kept] << _CODE_BITS) | symbols[kept])
-            found[kept] = np.where(seen, level.share[pair] if len(level.pairs) else 0, 0) + level.rest[at[kept]] * found[kept]
-    return found
-
-
-def _grow_tree(training: DataFrame, vocabulary: Vocabulary, max_context: int) -> list[Context]:
-    """Kept contexts by length. Every length has at most 1 / SYMBOL_SHARE contexts and 1 / PAIR_SHARE pairs."""
-    base = vocabulary.masses / vocabulary.masses.sum()
-    least_context, least_pair = max(8.0, SYMBOL_SHARE * vocabulary.total), max(2.0, PAIR_SHARE * vocabulary.total)
-    tree: list[Context] = []
-    wanted = None
-    for length in range(1, max_context + 1):
-        pairs = _pair_counts(training, vocabulary, length, wanted).checkpoint()
-        totals = pairs.groupBy(F.shiftright("pair", _CODE_BITS).alias("context")).agg(F.sum("n").alias("n")).where(F.col("n") >= least_context).toPandas().sort_values("context")
-        often = pairs.where(F.col("n") >= least_pair).toPandas().sort_values("pair")
-        contexts, sizes = totals["context"].to_numpy(np.int64), totals["n"].to_numpy(np.float64)
-        codes, n = often["pair"].to_numpy(np.int64), often["n"].to_numpy(np.float64)
-        at, inside = _find(contexts, codes >> _CODE_BITS)
-        codes, n, at = codes[inside], n[inside], at[inside]
-        share = (n - _DISCOUNT) / sizes[at]
-        rest = 1 - np.bincount(at, share, len(contexts))
-        symbols = codes & ((1 << _CODE_BITS) - 1)
-        history = [(codes >> (_CODE_BITS * (k + 1))) & ((1 << _CODE_BITS) - 1) for k in range(length - 1, -1, -1)]
-        shorter = _probabilities_at(history[1:], symbols, base, tree)
-        gain = np.bincount(at, n * np.log((share + rest[at] * shorter) / shorter), len(contexts)) + (sizes - np.bincount(at, n, len(contexts))) * np.log(np.maximum(rest, 1e-12))
-        keep = gain > MIN_GAIN * np.bincount(at, minlength=len(contexts))
-        tree.append(Context(contexts[keep], rest[keep], codes[keep[at]], share[keep[at]]))
-        longer = np.sort(codes[n >= least_context])
-        if not len(longer):
-            break
-        wanted = longer
-    return tree
-
-
-def _probabilities_at(history: list[np.ndarray], symbols: np.ndarray, base: np.ndarray, tree: list[Context]) -> np.ndarray:
-    """Probability of symbols behind given last symbols (oldest first)."""
-    found = base[symbols]
-    for length, level in enumerate(tree, 1):
-        codes = np.zeros(len(symbols), np.int64)
-        for part in history[len(history) - length :]:
-            codes = (codes << _CODE_BITS) | part
-        at, kept = _find(level.contexts, codes)
-        pair, seen = _find(level.pairs, (codes << _CODE_BITS) | symbols)
-        if kept.any():
-            found = np.where(kept, np.where(seen, level.share[pair] if len(level.pairs) else 0, 0) + level.rest[at] * found, found)
-    return found
-
-
-_ASKED = "bucket int, origin int, words binary, counts binary, rows binary, facts binary"
+
+def _single_words(counts: DataFrame, n_texts: int, room: int) -> DataFrame:
+    """The runs of one token: name, count and log-probability."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, n in zip(batch.column("words").to_pylist(), batch.column("counts").to_pylist(), strict=True):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(words, "<i8")), pa.array(np.frombuffer(n, "<i8"))], names=["name", "n"])
+
+    marks = counts.sparkSession.createDataFrame([(int(mark.view(np.int64)), n_texts) for mark in (_START, _END)], "name long, n long")
+    runs = counts.select("words", "counts").mapInArrow(unpack, "name long, n long").unionByName(marks)
+    return runs.where(F.col("n") >= LEAST_RUN).withColumn("log_p", F.log((F.col("n") + 1) / room))
+
+
+def _grow_tree(training: DataFrame, words: DataFrame) -> tuple[DataFrame | None, int]:
+    """The terms (name, n, term) of all runs that the tree knows, and the length of the longest.
+
+    A run in a kept context adds what it gains over its suffix; a kept context adds, for
+    the token behind it, the share that is left to shorter contexts. Runs that gain take that
+    share back.
+    """
+    level, terms, length = words, None, 1
+    while True:
+        contexts = level.where(F.col("n") >= LEAST_CONTEXT).select("name", F.col("n").alias("total"))
+        runs = _run_counts(training, length + 1, _filter(contexts), _filter(level))
+        runs = runs.join(level.select(F.col("name").alias("suffix"), F.col("log_p").alias("shorter")), "suffix").drop("suffix").checkpoint()
+        sums = runs.groupBy(F.col("context").alias("name")).agg(
+            F.sum("n").alias("seen"), F.count("*").alias("kinds"), F.sum(F.col("n") * (F.log(F.col("n") - _DISCOUNT) - F.col("shorter"))).alias("own")
+        )
+        rated = contexts.join(sums, "name").withColumn("rest", 1 - (F.col("seen") - _DISCOUNT * F.col("kinds")) / F.col("total"))
+        gain = F.col("own") - F.col("seen") * F.log("total") + (F.col("total") - F.col("seen")) * F.log("rest")
+        kept = rated.where(gain > MIN_GAIN * F.col("kinds")).select(F.col("name").alias("context"), "total", "rest").checkpoint()
+        if kept.isEmpty():
+            return terms, length
+        length += 1
+        own = F.log((F.col("n") - _DISCOUNT) / F.col("total") + F.col("rest") * F.exp("shorter"))
+        level = runs.join(kept, "context", "left").select("name", "n", F.coalesce(own, "shorter").alias("log_p"), (own - F.col("shorter") - F.log("rest")).alias("term")).checkpoint()
+        found = level.where("term is not null").select("name", "n", "term").unionByName(kept.select(F.col("context").alias("name"), F.col("total").alias("n"), F.log("rest").alias("term")))
+        terms = found if terms is None else terms.unionByName(found)
+
+
+def _packed(terms: DataFrame, buckets: int) -> DataFrame:
+    """Terms by bucket, as texts ask for them."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, values = batch.column("name").to_numpy().view(np.uint64), batch.column("term").to_numpy()
+            rows = [(bucket, names[part].tobytes(), values[part].tobytes()) for bucket, part in by_bucket(names, buckets)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2))], names=["bucket", "words", "terms"])
+
+    return terms.select("name", "term").mapInArrow(pack, "bucket int, words binary, terms binary")
+
+
+_ASKED = "bucket int, origin int, words binary, counts binary, terms binary, runs boolean, rows binary, facts binary"
 _ANSWERED = "origin int, rows binary, sums binary, known binary, facts binary"
 _FACTS = np.dtype([("doc_id", "<i8"), ("null_id", "?"), ("n_tokens", "<i8"), ("n_known", "<i8"), ("base", "<f8"), ("gain", "<f8")])
 
 
-def score_texts(docs: DataFrame, training: DataFrame, max_context: int = MAX_CONTEXT) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs`, learnt from `training`.
 
     Tokens are words (A-Z lower-cased, cut at ASCII white space) and one end for each text; a
@@ -241,43 +216,74 @@ def score_texts(docs: DataFrame, training: DataFrame, max_context: int = MAX_CON
     n_texts = training.count()
     counts = _word_counts(training, buckets).checkpoint()
     vocabulary = _vocabulary(counts, n_texts)
-    tree = _grow_tree(training, vocabulary, max_context)
-    base = vocabulary.masses / vocabulary.masses.sum()
     room = vocabulary.total + vocabulary.distinct + 1
+    terms, longest = _grow_tree(training, _single_words(counts, n_texts, room).checkpoint())
+    often, often_terms, rare_bits = np.empty(0, np.uint64), np.empty(0), np.zeros(FILTER_BITS >> 6, np.uint64)
+    if terms is not None:
+        frequent = F.col("n") >= COUNTED_SHARE * vocabulary.total
+        found = terms.where(frequent).select("name", "term").toPandas()
+        often, at = np.unique(found["name"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
+        often_terms = np.bincount(at, found["term"].to_numpy(np.float64), len(often))
+        terms = terms.where(~frequent)
+        rare_bits = _filter(terms)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         origin, row = TaskContext.get().partitionId(), 0
         for batch in row_slices(batches):
-            hashes, at, known, symbols, texts, before, inner = _tokens(batch, vocabulary)
+            tokens, texts, before = _tokens(batch)
             n = batch.num_rows
+            inner = before > 0
+            inner[np.cumsum(np.bincount(texts, minlength=n)) - 1] = False
+            hashes, owners = tokens[inner], texts[inner]
+            at, known = _find(vocabulary.words, hashes)
             logs = np.log10(np.concatenate([vocabulary.counts, [0]])[np.where(known, at, -1)] + 1.0)
             facts = np.zeros(n, _FACTS)
             facts["doc_id"] = batch.column("doc_id").fill_null(0).to_numpy()
             facts["null_id"] = batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)
-            facts["n_tokens"] = np.bincount(texts, minlength=n)
-            facts["n_known"] = np.bincount(texts[inner], known, n) + (n_texts > 0)
-            facts["base"] = np.bincount(texts[inner], logs, n) + np.log10(n_texts + 1.0) - facts["n_tokens"] * np.log10(room)
-            facts["gain"] = np.bincount(texts, np.log10(_probabilities(symbols, before, base, tree)) - np.log10(vocabulary.masses[symbols] / room), n)
-            rows = [(-1 - origin % buckets, b"", b"", np.arange(row, row + n).astype("<u4").tobytes(), facts.tobytes())]
-            rare, owner = hashes[~known], (row + texts[inner][~known]).astype("<u4")
-            rows += [(bucket, rare[part].tobytes(), b"", owner[part].tobytes(), b"") for bucket, part in by_bucket(rare, buckets)]
+            facts["n_tokens"] = np.bincount(texts, minlength=n) - 1
+            facts["n_known"] = np.bincount(owners, known, n) + (n_texts > 0)
+            facts["base"] = np.bincount(owners, logs, n) + np.log10(n_texts + 1.0) - facts["n_tokens"] * np.log10(room)
+            rows = []
+
+            def send(names: np.ndarray, owner: np.ndarray, runs: bool) -> None:
+                owner = (row + owner).astype("<u4")
+                rows.extend((bucket, names[part].tobytes(), runs, owner[part].tobytes(), b"") for bucket, part in by_bucket(names, buckets))
+
+            send(hashes[~known], owners[~known], False)
+            names = tokens
+            for length in range(1, longest + 1):
+                names = _longer(names, tokens) if length > 1 else names
+                whole = before >= length - 1
+                runs, owner = names[whole], texts[whole]
+                at, here = _find(often, runs)
+                facts["gain"] += np.bincount(owner[here], often_terms[at[here]], n)
+                asked = ~here & _passes(rare_bits, runs)
+                send(runs[asked], owner[asked], True)
+            rows.append((-1 - origin % buckets, b"", False, np.arange(row, row + n).astype("<u4").tobytes(), facts.tobytes()))
             row += n
-            columns = list(zip(*rows, strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array([origin] * len(rows), pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["bucket", "origin", "words", "counts", "rows", "facts"])
+            bucket, words, runs, owner, told = zip(*rows, strict=True)
+            none = pa.array([b""] * len(rows), pa.binary())
+            columns = [pa.array(bucket, pa.int32()), pa.array([origin] * len(rows), pa.int32()), pa.array(words, pa.binary()), none, none, pa.array(runs), pa.array(owner, pa.binary()), pa.array(told, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["bucket", "origin", "words", "counts", "terms", "runs", "rows", "facts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        counted = [row for row in table.select(["words", "counts"]).to_pylist() if row["counts"]]
-        words, n = (np.frombuffer(counted[0]["words"], "<u8"), np.frombuffer(counted[0]["counts"], "<i8")) if counted else (np.empty(0, np.uint64), np.empty(0, np.int64))
+        asked = table.to_pylist()
+        joined = lambda name, kind, of: np.frombuffer(b"".join(row[name] for row in asked if row[of]), kind)
+        words, n = joined("words", "<u8", "counts"), joined("counts", "<i8", "counts")
+        runs, at = np.unique(joined("words", "<u8", "terms"), return_inverse=True)
+        values = np.bincount(at, joined("terms", "<f8", "terms"), len(runs))
         out: dict[str, list] = {"origin": [], "rows": [], "sums": [], "known": [], "facts": []}
-        for row in table.select(["origin", "words", "counts", "rows", "facts"]).to_pylist():
-            if row["counts"]:
+        for row in asked:
+            if row["counts"] or row["terms"]:
                 continue
             rows, sums, known = row["rows"], b"", b""
             if not row["facts"]:
-                at, seen = _find(words, np.frombuffer(row["words"], "<u8"))
+                at, seen = _find(runs if row["runs"] else words, np.frombuffer(row["words"], "<u8"))
                 used, own = np.unique(np.frombuffer(rows, "<u4"), return_inverse=True)
-                logs = np.log10(np.where(seen, n[at] if len(n) else 0, 0) + 1.0)
-                rows, sums, known = used.tobytes(), np.bincount(own, logs, len(used)).tobytes(), np.bincount(own, seen, len(used)).astype("<u4").tobytes()
+                found = np.zeros((2, len(at)))
+                found[int(row["runs"]), seen] = values[at[seen]] / np.log(10) if row["runs"] else np.log10(n[at[seen]] + 1.0)
+                rows, sums = used.tobytes(), np.stack([np.bincount(own, part, len(used)) for part in found], axis=1).tobytes()
+                known = np.bincount(own, seen & (not row["runs"]), len(used)).astype("<u4").tobytes()
             for name, value in zip(out, (row["origin"], rows, sums, known, row["facts"]), strict=True):
                 out[name].append(value)
         return pa.table({name: pa.array(values, pa.int32() if name == "origin" else pa.binary()) for name, values in out.items()})
@@ -287,14 +293,19 @@ def score_texts(docs: DataFrame, training: DataFrame, max_context: int = MAX_CON
         joined = lambda name, kind, some: np.frombuffer(b"".join(row[name] for row in rows if bool(row["facts"]) == some), kind)
         facts = np.empty(len(joined("rows", "<u4", True)), _FACTS)
         facts[joined("rows", "<u4", True)] = joined("facts", _FACTS, True)
-        at = joined("rows", "<u4", False)
-        base_score = facts["base"] + np.bincount(at, joined("sums", "<f8", False), len(facts))
+        at, sums = joined("rows", "<u4", False), joined("sums", "<f8", False).reshape(-1, 2)
+        base_score = facts["base"] + np.bincount(at, sums[:, 0], len(facts))
+        score = base_score + facts["gain"] / np.log(10) + np.bincount(at, sums[:, 1], len(facts))
         n_known = facts["n_known"] + np.bincount(at, joined("known", "<u4", False), len(facts)).astype(np.int64)
-        return pa.table({"doc_id": pa.array(facts["doc_id"], mask=facts["null_id"]), "n_tokens": facts["n_tokens"], "n_known": n_known, "base_score": base_score, "score": base_score + facts["gain"]})
+        return pa.table({"doc_id": pa.array(facts["doc_id"], mask=facts["null_id"]), "n_tokens": facts["n_tokens"], "n_known": n_known, "base_score": base_score, "score": score})
 
+    none = F.lit(b"")
+    table = counts.select("bucket", "words", "counts", none.alias("terms"))
+    if terms is not None:
+        table = table.unionByName(_packed(terms, buckets).withColumn("counts", none))
+    table = table.withColumns({"origin": F.lit(0), "runs": F.lit(False), "rows": none, "facts": none})
     asked = docs.select("doc_id", "text").mapInArrow(ask, _ASKED)
-    counted = counts.select("bucket", F.lit(0).alias("origin"), "words", "counts", F.lit(b"").alias("rows"), F.lit(b"").alias("facts"))
-    answered = asked.unionByName(counted).groupBy("bucket").applyInArrow(answer, _ANSWERED)
+    answered = asked.unionByName(table).groupBy("bucket").applyInArrow(answer, _ANSWERED)
     scored = answered.groupBy("origin").applyInArrow(total, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
 

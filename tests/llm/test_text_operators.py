@@ -138,6 +138,56 @@ def test_base_scores_match_brute_force(spark, odd_texts):
         assert row["score"] < 0
 
 
+def tree_scores(texts, training):
+    """Log10 probabilities by a suffix tree over all contexts, however long, from plain dictionaries."""
+    line = lambda text: ("<start>", *words_of(text), "<end>")
+    count = lambda length: Counter(t[k : k + length] for t in map(line, training) for k in range(len(t) - length + 1))
+    grams = count(1)
+    room = sum(grams.values()) - len(training) + len(grams)
+    level, tree = {g: math.log((n + 1) / room) for g, n in grams.items()}, []
+    while True:
+        longer, after = count(len(tree) + 2), {}
+        for g, n in longer.items():
+            if n >= 2 and grams[g[:-1]] >= 8:
+                after.setdefault(g[:-1], {})[g[-1]] = n
+        kept, p = {}, {}
+        for c, nexts in after.items():
+            rest = 1 - sum(n - 0.5 for n in nexts.values()) / grams[c]
+            gain = sum(n * (math.log((n - 0.5) / grams[c]) - level[*c[1:], w]) for w, n in nexts.items()) + (grams[c] - sum(nexts.values())) * math.log(rest)
+            if gain > 2 * len(nexts):
+                kept[c] = rest, {w: (n - 0.5) / grams[c] for w, n in nexts.items()}
+            for w, n in nexts.items():
+                shorter = level[*c[1:], w]
+                p[*c, w] = math.log((n - 0.5) / grams[c] + rest * math.exp(shorter)) if c in kept else shorter
+        if not kept:
+            break
+        tree.append(kept)
+        grams, level = longer, p
+    words = count(1)
+    found = []
+    for t in map(line, texts):
+        score = 0
+        for k in range(1, len(t)):
+            p = (words[t[k : k + 1]] + 1) / room
+            for length, kept in enumerate(tree, 1):
+                rest, share = kept.get(t[k - length : k], (1, {})) if k >= length else (1, {})
+                p = share.get(t[k], 0) + rest * p
+            score += math.log10(p)
+        found.append(score)
+    return found, len(tree)
+
+
+def test_scores_use_all_contexts_that_diverge(spark):
+    # Phrases of every length whose last word depends on the first, up to six words back.
+    phrase = lambda k, gap: " ".join([f"{'red' if k >> gap & 1 else 'blue'}", *(f"gap{gap}-{i}" for i in range(gap)), f"{'apple' if k >> gap & 1 else 'pear'}"])
+    texts = [f"{prose(k, 30)} " + " ".join(f"{phrase(k, gap)} {prose(900 + k + gap, 2)}" for gap in range(6)) for k in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    want, longest = tree_scores(texts, texts[20:])
+    assert longest == 6
+    got = {r["doc_id"]: r["score"] for r in scoring.score_texts(docs, docs.where("doc_id >= 20")).collect()}
+    assert np.allclose([got[k] for k in range(150)], want, atol=1e-6)
+
+
 @pytest.mark.parametrize("job", [repeats.remove_repeats, jaccard.jaccard_groups, lambda docs: scoring.score_texts(docs, docs), lambda docs: language.identify_language(docs, language.training_samples(docs)), mixing.mixed_documents])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
