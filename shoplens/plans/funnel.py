@@ -3,8 +3,8 @@
 A session reaches a step when it has at least one event of that step's exact type.
 Every funnel here first reduces the filtered clickstream to one row per session with
 0/1 step flags (repeated deliveries of an event collapse for free, since a flag is a
-max), then sums flags per group. The step filter is pushed into the Parquet scan, so
-only the four step types and the needed columns are read.
+max), then sums flags per group. Where only steps count, their types are pushed into the
+Parquet scan; funnels by device read all types, since they list devices without any step too.
 """
 
 from __future__ import annotations

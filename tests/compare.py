@@ -8,13 +8,13 @@ import os
 import duckdb
 import pandas as pd
 
-from conftest import SHOP_TABLES
+from shoplens.sources.tables import TABLE_NAMES
 
 
 def duck_result(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in SHOP_TABLES:
+    for t in TABLE_NAMES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t + '.parquet')}')")
     return con.execute(sql).fetchdf()
 

@@ -5,12 +5,6 @@ import pytest
 
 from shoplens.session import build_session
 
-SHOP_TABLES = (
-    "products", "shoppers", "visits", "clickstream", "carts", "cart_lines", "shop_orders",
-    "order_lines", "return_requests", "reviews", "review_feed", "campaign_touches",
-)
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:

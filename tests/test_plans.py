@@ -24,7 +24,7 @@ def test_no_nested_loop_join(spark, sf001, job):
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    p = plan(funnel.funnel_by_device(spark, sf001))
+    p = plan(funnel.funnel(spark, sf001))
     scan = [line for line in p.splitlines() if "clickstream" in line and "FileScan" in line][0]
     assert "ReadSchema: struct<session_id:bigint,event_type:string,event_timestamp:timestamp_ntz>" in scan
     assert "GreaterThanOrEqual(event_timestamp" in scan and "In(event_type" in scan
