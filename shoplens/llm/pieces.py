@@ -9,22 +9,23 @@ joined back by position. A model without that property is refused.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.chunks import ChunkTable
+from shoplens.llm.chunks import ChunkTable, packed_ids, split_at_spaces
 from shoplens.llm.textbytes import row_slices, tokenizer_file, with_fields
 
 MODEL = "piece_bpe_32k.model"
 MARKER = "\u2581"
 _MARKED_WORDS = re.compile(" +[^ ]*")
-_UNEVEN_SPACES = re.compile("^ |  | $")
 
 
 def _check_model(model: sentencepiece.SentencePieceProcessor) -> None:
@@ -36,7 +37,7 @@ def _check_model(model: sentencepiece.SentencePieceProcessor) -> None:
 
 
 class PieceCodec:
-    """Encodes and decodes single texts; equals the library's encode and decode of the whole text."""
+    """Encodes and decodes texts; equals the library's encode and decode of each whole text."""
 
     def __init__(self, model_bytes: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
@@ -44,23 +45,40 @@ class PieceCodec:
         self.marker = [self.model.piece_to_id(MARKER)]
         self.table = ChunkTable(self._encode)
         self.changed: dict[str, str] = {}
-        self.begin, self.end = (array("I", [k]).tobytes() for k in (self.model.bos_id(), self.model.eos_id()))
 
-    def _encode(self, words: list[str]) -> list[bytes]:
+    def _encode(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        if not self.table.at:
+            self.changed = {}
         ids = [found or self.marker for found in self.model.encode(words, num_threads=1)]
         decoded = self.model.decode(ids, num_threads=1)
         if decoded != words:
             self.changed.update((word, text) for word, text in zip(words, decoded, strict=True) if word != text)
-        return [array("I", k).tobytes() for k in ids]
-
-    def __call__(self, text: str) -> tuple[bytes, str]:
-        """Ids with the begin and end id, as little-endian unsigned 32-bit integers, and the text they decode to."""
-        if not text:
-            return self.begin + self.end, ""
-        text = text.replace(MARKER, " ")
-        words = [word[1:] for word in _MARKED_WORDS.findall(f" {text}")] if _UNEVEN_SPACES.search(text) else text.split(" ")
-        ids = self.table.join(words)
-        return self.begin + ids + self.end, " ".join([self.changed.get(word, word) for word in words]) if self.changed else text
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return words, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes
+
+    def __call__(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Ids with the begin and end id, as little-endian unsigned 32-bit integers, and the texts that they decode to. A null text is empty."""
+        texts = pc.replace_substring(pc.fill_null(texts.cast(pa.string()), ""), MARKER, " ")
+        words = split_at_spaces(texts, "^ |  | $|^$", lambda text: [word[1:] for word in _MARKED_WORDS.findall(f" {text}")] if text else [])
+        firsts = words.offsets.to_numpy().astype(np.int64)
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        ids, starts = self.table.join(self.table.find(distinct)[coded.indices.to_numpy()], firsts)
+        marks = np.tile([self.model.bos_id(), self.model.eos_id()], len(texts))
+        ids = np.insert(ids, np.stack([starts[:-1], starts[1:]], axis=1).ravel(), marks)
+        return packed_ids(ids, starts + 2 * np.arange(len(starts))), self._decoded(texts, firsts, coded, distinct)
+
+    def _decoded(self, texts: pa.Array, firsts: np.ndarray, coded: pa.DictionaryArray, distinct: list[str]) -> pa.Array:
+        """The texts, joined anew from decoded words where a word doesn't decode to itself."""
+        changed = np.fromiter(map(self.changed.__contains__, distinct), bool, len(distinct))
+        if not changed.any():
+            return texts
+        at, found = coded.indices.to_numpy(), texts.to_pylist()
+        hits = np.concatenate([[0], np.cumsum(changed[at])])[firsts]
+        for row in np.flatnonzero(np.diff(hits)):
+            words = [distinct[k] for k in at[firsts[row] : firsts[row + 1]]]
+            found[row] = " ".join([self.changed.get(word, word) for word in words])
+        return pa.array(found, pa.string())
 
 
 @lru_cache(maxsize=1)
@@ -80,12 +98,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for batch in row_slices(batches):
-            ids, texts = [], []
-            for text in batch.column("text").to_pylist():
-                packed, decoded = codec(text or "")
-                ids.append(packed)
-                texts.append(decoded)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary()), pa.array(texts, pa.string())], names=[*batch.schema.names, "piece_ids", "decoded_text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *codec(batch.column("text"))], names=[*batch.schema.names, "piece_ids", "decoded_text"])
 
     return docs.mapInArrow(run, with_fields(docs, "piece_ids binary, decoded_text string"))
 

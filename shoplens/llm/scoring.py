@@ -17,10 +17,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.filters import name_filter, passes
 from shoplens.llm.textbytes import by_bucket, mix, row_slices, text_bytes, word_hashes
 from shoplens.session import shared_dir
 
@@ -28,7 +29,6 @@ COUNTED_SHARE = 1e-5
 LEAST_CONTEXT, LEAST_RUN = 8, 2
 MIN_GAIN = 2.0
 BUCKET_BYTES = 24 << 20
-FILTER_BITS = 1 << 26
 _DISCOUNT = 0.5
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
@@ -53,7 +53,7 @@ def _word_counts(training: DataFrame, buckets: int) -> DataFrame:
     """Count of every word of the training texts, packed by bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, limit=16 << 20):
+        for batch in row_slices(batches):
             words, counts = np.unique(word_hashes(*text_bytes(batch.column("text")))[0], return_counts=True)
             rows = [(bucket, words[part].tobytes(), counts[part].astype("<i8").tobytes()) for bucket, part in by_bucket(words, buckets)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2))], names=["bucket", "words", "counts"])
@@ -112,30 +112,18 @@ def _longer(runs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
-def _filter(runs: DataFrame) -> np.ndarray:
-    """Bits that are set for all given names and, by chance, for some others: they spare traffic and decide nothing."""
-    slots = runs.groupBy(F.expr(f"shiftright(name & {FILTER_BITS - 1}L, 6)").alias("slot")).agg(F.expr("bit_or(shiftleft(1L, int(name & 63L)))").alias("bits")).toPandas()
-    bits = np.zeros(FILTER_BITS >> 6, np.uint64)
-    bits[slots["slot"].to_numpy(np.int64)] = slots["bits"].to_numpy(np.int64).view(np.uint64)
-    return bits
-
-
-def _passes(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
-    return (bits[(names & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)] >> (names & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _run_counts(training: DataFrame, length: int, contexts: np.ndarray, shorter: np.ndarray) -> DataFrame:
+def _run_counts(training: DataFrame, length: int, contexts: Broadcast, shorter: Broadcast) -> DataFrame:
     """How often each run of `length` tokens occurs, with its context (all but the last token) and its suffix (all but the first)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, limit=16 << 20):
+        for batch in row_slices(batches):
             tokens, _, before = _tokens(batch)
             suffixes = tokens
             for _ in range(length - 2):
                 suffixes = _longer(suffixes, tokens)
             at = np.flatnonzero(before >= length - 1)
-            at = at[_passes(contexts, suffixes[at - 1])]
-            at = at[_passes(shorter, suffixes[at])]
+            at = at[passes(contexts.value, suffixes[at - 1])]
+            at = at[passes(shorter.value, suffixes[at])]
             names, first, counts = np.unique(_longer(suffixes, tokens)[at], return_index=True, return_counts=True)
             columns = (names, suffixes[at[first] - 1], suffixes[at[first]], counts)
             yield pa.RecordBatch.from_arrays([pa.array(column.view(np.int64)) for column in columns], names=["name", "context", "suffix", "n"])
@@ -164,11 +152,14 @@ def _grow_tree(training: DataFrame, words: DataFrame) -> tuple[DataFrame | None,
     the token behind it, the share that is left to shorter contexts. Runs that gain take that
     share back.
     """
-    level, terms, length = words, None, 1
+    context, level, terms, length = training.sparkSession.sparkContext, words, None, 1
     while True:
         contexts = level.where(F.col("n") >= LEAST_CONTEXT).select("name", F.col("n").alias("total"))
-        runs = _run_counts(training, length + 1, _filter(contexts), _filter(level))
+        filters = [context.broadcast(name_filter(names)) for names in (contexts, level)]
+        runs = _run_counts(training, length + 1, *filters)
         runs = runs.join(level.select(F.col("name").alias("suffix"), F.col("log_p").alias("shorter")), "suffix").drop("suffix").checkpoint()
+        for used in filters:
+            used.destroy()
         sums = runs.groupBy(F.col("context").alias("name")).agg(
             F.sum("n").alias("seen"), F.count("*").alias("kinds"), F.sum(F.col("n") * (F.log(F.col("n") - _DISCOUNT) - F.col("shorter"))).alias("own")
         )
@@ -218,14 +209,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     vocabulary = _vocabulary(counts, n_texts)
     room = vocabulary.total + vocabulary.distinct + 1
     terms, longest = _grow_tree(training, _single_words(counts, n_texts, room).checkpoint())
-    often, often_terms, rare_bits = np.empty(0, np.uint64), np.empty(0), np.zeros(FILTER_BITS >> 6, np.uint64)
+    often, often_terms, rare = np.empty(0, np.uint64), np.empty(0), None
     if terms is not None:
         frequent = F.col("n") >= COUNTED_SHARE * vocabulary.total
         found = terms.where(frequent).select("name", "term").toPandas()
         often, at = np.unique(found["name"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
         often_terms = np.bincount(at, found["term"].to_numpy(np.float64), len(often))
         terms = terms.where(~frequent)
-        rare_bits = _filter(terms)
+        rare = spark.sparkContext.broadcast(name_filter(terms))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         origin, row = TaskContext.get().partitionId(), 0
@@ -257,7 +248,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 runs, owner = names[whole], texts[whole]
                 at, here = _find(often, runs)
                 facts["gain"] += np.bincount(owner[here], often_terms[at[here]], n)
-                asked = ~here & _passes(rare_bits, runs)
+                asked = ~here & passes(rare.value, runs) if rare else np.zeros(len(runs), bool)
                 send(runs[asked], owner[asked], True)
             rows.append((-1 - origin % buckets, b"", False, np.arange(row, row + n).astype("<u4").tobytes(), facts.tobytes()))
             row += n

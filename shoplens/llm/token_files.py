@@ -9,23 +9,24 @@ decompress a whole file; `TokenFile` decompresses only the frames of requested d
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 import uuid
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.chunks import ChunkTable
+from shoplens.llm.chunks import ChunkTable, split_at_spaces
 from shoplens.llm.textbytes import row_slices, tokenizer_file
 from shoplens.session import run_dir
 
@@ -41,49 +42,73 @@ _INDEX = np.dtype([("doc_id", "<i8"), ("end", "<i8")])
 
 
 class ByteTokenizer:
-    """Byte-level BPE ids of single texts; equals the library's encoding of the whole text.
+    """Byte-level BPE ids of texts; equals the library's encoding of each whole text.
 
     The tokenizer's split pattern never joins a space that precedes a visible character to
     what stands before it, so a text can be cut there and each distinct chunk encoded once.
-    Strings of special tokens are ordinary text.
+    Chunks are merged by tiktoken with the tokenizer's own vocabulary, which is several times
+    faster, and long ones by the tokenizer itself. Strings of special tokens are ordinary text.
     """
 
-    _BLANK = "\\s\x1c-\x1f\x85\xa0"
-    _UNEVEN = re.compile(f" (?=[{_BLANK}]|$)")
-    _CUT = re.compile(f" (?=[^{_BLANK}])")
-    _LINES = re.compile(f"(?<=[^{_BLANK}])(\n)(?=[^{_BLANK}])")
+    _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    _UNEVEN = r" ([\s\v\x1c-\x1f\x{85}\pZ]|$)"
+    _CUT = re.compile(" (?=[^\\s\x1c-\x1f\x85\xa0])")
+    _LONG = 500
 
     def __init__(self, file: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(file.decode())
         self.tokenizer.encode_special_tokens = True
-        self.parts = ChunkTable(self._encode)
-        self.words = ChunkTable(self._encode_words)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Words behind a space; a single line break or a last sign behind a letter is a token of its own."""
-        cut = []
-        for word in words:
-            parts = self._LINES.split(f" {word}") if "\n" in word else [f" {word}"]
-            cut.append([part for whole in parts for part in ((whole[:-1], whole[-1]) if whole[-1] in ".,;" and whole[-2:-1].isalpha() else (whole,))])
-        self.parts.learn(part for parts in cut for part in parts)
-        return [b"".join(map(self.parts.young.__getitem__, parts)) for parts in cut]
-
-    def __call__(self, text: str) -> bytes:
-        if not text:
-            return b""
-        first, *rest = self._CUT.split(text) if self._UNEVEN.search(text) else text.split(" ")
-        return (self._encode([first])[0] if first else b"") + self.words.join(rest)
+        # Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in printable]
+        byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(hidden)}
+        ranks = {bytes(map(byte.__getitem__, piece)): k for piece, k in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        merged = [self.tokenizer.token_to_id("".join(pair)) for pair in _merges(file)]
+        if merged != sorted(merged):
+            raise ValueError("the tokenizer's ids must follow the order of its merges")
+        self.fast = tiktoken.Encoding("words", pat_str=self._PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(piece) for piece in ranks]
+        self.table = ChunkTable(self._encode)
+
+    def _encode(self, chunks: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Chunks behind a space are encoded in a row and told apart by their bytes, others one by one."""
+        joined, other, found = [], [], []
+        for chunk in chunks:
+            (joined if 1 < len(chunk) < self._LONG and chunk[0] == " " and not chunk[1].isspace() else other).append(chunk)
+        for chunk in other:
+            found.append(self.fast.encode_ordinary(chunk) if len(chunk) < self._LONG else self.tokenizer.encode(chunk, add_special_tokens=False).ids)
+        ids = self.fast.encode_to_numpy("".join(joined), disallowed_special=()).astype(np.uint32) if joined else np.empty(0, np.uint32)
+        ends = np.cumsum([len(chunk.encode()) for chunk in joined])
+        bounds = np.concatenate([[0], np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1])
+        sizes = np.concatenate([np.diff(bounds), [len(part) for part in found]]).astype(np.int64)
+        return joined + other, np.concatenate([ids, *(np.array(part, np.uint32) for part in found)]), sizes
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, each with the end id behind it, and where each text's start (one more at the end). A null text is empty."""
+        words = split_at_spaces(pc.fill_null(texts.cast(pa.string()), ""), self._UNEVEN, self._CUT.split)
+        firsts = words.offsets.to_numpy().astype(np.int64)
+        coded = words.flatten().dictionary_encode()
+        heads = coded.take(pa.array(firsts[:-1])).cast(pa.string()).to_pylist()
+        rest = [f" {word}" for word in coded.dictionary.to_pylist()]
+        places = self.table.find(rest + heads)
+        at = places[coded.indices.to_numpy()]
+        at[firsts[:-1]] = places[len(rest) :]
+        ids, starts = self.table.join(at, firsts)
+        return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
+
+
+def _merges(file: bytes) -> list[tuple[str, str]]:
+    return [tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in json.loads(file)["model"]["merges"]]
 
 
 @lru_cache(maxsize=1)
-def _byte_tokenizer(file: bytes) -> ByteTokenizer:
-    """One tokenizer a process, so that its tables serve all tasks that run there."""
+def byte_tokenizer(file: bytes) -> ByteTokenizer:
+    """One tokenizer a process, so that its table serves all tasks that run there."""
     return ByteTokenizer(file)
 
 
@@ -172,17 +197,17 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int = E
     task leaves a file of its own that is not in the list. `folder` must be a place that all
     executors reach (a URI that pyarrow understands, or a path).
     """
-    end = np.array([end_id], "<u4").tobytes()
     folder = folder if "://" in folder else f"file://{os.path.abspath(folder.removeprefix('file:'))}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, first = _byte_tokenizer(tokenizer), []
+        encoder, first = byte_tokenizer(tokenizer), []
 
         def encoded() -> Iterator[tuple[int, bytes]]:
             for batch in row_slices(batches):
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                ids, starts = encoder.encode(batch.column("text"), end_id)
+                for k, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                     first or first.append(doc_id)
-                    yield doc_id, encode(text or "") + end
+                    yield doc_id, ids[starts[k] : starts[k + 1]].astype("<u4").tobytes()
 
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
