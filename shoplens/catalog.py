@@ -11,10 +11,15 @@ from __future__ import annotations
 from shoplens.streaming import jobs as streams
 from shoplens.plans import (
     activity,
+    attribution,
+    baskets,
     customers,
+    details,
+    early,
     evaluation,
     features,
     funnel,
+    history,
     kpis,
     marts,
     models,
@@ -23,8 +28,10 @@ from shoplens.plans import (
     refresh,
     review_feed,
     reviews,
+    search,
     settlement,
     text_features,
+    upkeep,
 )
 
 JOBS = {
@@ -117,6 +124,21 @@ JOBS = {
     "ingest_clickstream": streams.ingest_clickstream,
     "refresh_marts": refresh.refresh_marts,
     "dashboard_snapshot": refresh.dashboard_snapshot,
+    "repair_stored_totals": upkeep.repair_stored_totals,
+    "erase_shoppers": upkeep.erase_shoppers,
+    "campaign_attribution": attribution.campaign_attribution,
+    "early_purchase_features": early.early_purchase_features,
+    "early_cart_features": early.early_cart_features,
+    "bought_together": baskets.bought_together,
+    "product_return_reasons": baskets.product_return_reasons,
+    "search_terms": search.search_terms,
+    "problem_history": history.problem_history,
+    "segment_migration": history.segment_migration,
+    "customer_detail": details.customer_detail,
+    "cart_recovery_candidates": details.cart_recovery_candidates,
+    "conversion_drop_breakdown": details.conversion_drop_breakdown,
+    "train_early_models": early.train_early_models,
+    "review_profile_samples": details.review_profile_samples,
 }
 
 REFERENCE_SQL = {
@@ -186,11 +208,24 @@ REFERENCE_SQL = {
     "stream_activity_feed": activity.ACTIVITY_RECORDS_SQL,
     "stream_ingest_counters": streams.STREAM_INGEST_COUNTERS_SQL,
     "ingest_clickstream": streams.INGEST_CLICKSTREAM_SQL,
+    "repair_stored_totals": upkeep.REPAIR_STORED_TOTALS_SQL,
+    "erase_shoppers": upkeep.ERASE_SHOPPERS_SQL,
+    "campaign_attribution": attribution.CAMPAIGN_ATTRIBUTION_SQL,
+    "early_purchase_features": early.EARLY_PURCHASE_FEATURES_SQL,
+    "early_cart_features": early.EARLY_CART_FEATURES_SQL,
+    "bought_together": baskets.BOUGHT_TOGETHER_SQL,
+    "product_return_reasons": baskets.PRODUCT_RETURN_REASONS_SQL,
+    "search_terms": search.SEARCH_TERMS_SQL,
+    "problem_history": history.PROBLEM_HISTORY_SQL,
+    "segment_migration": history.SEGMENT_MIGRATION_SQL,
+    "customer_detail": details.CUSTOMER_DETAIL_SQL,
+    "cart_recovery_candidates": details.CART_RECOVERY_CANDIDATES_SQL,
+    "conversion_drop_breakdown": details.CONVERSION_DROP_BREAKDOWN_SQL,
 }
 
 # Jobs whose rows come in a defined order (compared in order, not as a set).
 ORDERED = {
     "funnel_weekly", "revenue_trend", "reviews_by_category", "recent_reviews", "customer_list", "customer_events",
     "cohort_retention", "campaign_performance", "product_performance_top", "problem_products", "rfm_details",
-    "rfm_segments", "table_sizes", "activity_feed",
+    "rfm_segments", "table_sizes", "activity_feed", "cart_recovery_candidates",
 }

@@ -73,3 +73,8 @@ def keyword_matches(text: Column) -> tuple[Column, Column]:
     """(matched positive words, matched negative words) on lower-cased text, null as empty."""
     low = F.lower(F.coalesce(text, F.lit("")))
     return matching_words(low, POSITIVE_WORDS), matching_words(low, NEGATIVE_WORDS)
+
+
+def folded_text(text: Column) -> Column:
+    """Lower case, without white space around, each inner run of spaces, tabs and line breaks as one space."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\n\r\f\x0B]+", " "))

@@ -72,3 +72,37 @@ def asof_totals(
     )
     out = probes.join(hits.withColumnRenamed("_pid", probe_id), probe_id, "left")
     return out.select(*probes.columns, *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in measures])
+
+
+def asof_latest(
+    probes: DataFrame,
+    probe_id: str,
+    facts: DataFrame,
+    key: str,
+    time_col: str,
+    tie: str,
+    columns: Sequence[str],
+    bucket_seconds: int = 86400,
+) -> DataFrame:
+    """(probe_id, latest) for each probe that has a fact of its key at or before its time.
+
+    ``latest`` is a struct of ``time_col``, ``tie`` and ``columns`` of the latest fact; among
+    facts of equal time the largest ``tie`` counts. Slices of time keep a very active key from
+    becoming one task, as in ``asof_totals``.
+    """
+    usable = facts.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
+    f = usable.select(F.col(key).alias("_k"), F.col(time_col).alias("_t"), F.lit(0).alias("_kind"), F.struct(time_col, tie, *columns).alias("_fact"))
+    p = probes.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
+        F.col(probe_id).alias("_pid"), F.col(key).alias("_k"), F.col(time_col).alias("_t"), F.lit(1).alias("_kind")
+    )
+    timeline = p.unionByName(f, allowMissingColumns=True).withColumn(
+        "_b", F.floor(F.unix_micros(F.col("_t").cast("timestamp")) / (bucket_seconds * 1_000_000))
+    )
+    # At equal times facts come first, so that a probe sees them.
+    so_far = Window.partitionBy("_k", "_b").orderBy("_t", "_kind", F.col("_fact")[tie]).rowsBetween(Window.unboundedPreceding, 0)
+    running = timeline.select("_pid", "_k", "_b", "_kind", F.last("_fact", ignorenulls=True).over(so_far).alias("_own"))
+    slices = running.groupBy("_k", "_b").agg(F.max("_own").alias("_last"))
+    before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = slices.select("_k", "_b", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    found = running.where("_kind = 1").join(carry, ["_k", "_b"]).select(F.col("_pid").alias(probe_id), F.coalesce("_own", "_carry").alias("latest"))
+    return found.where("latest is not null")

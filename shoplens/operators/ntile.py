@@ -48,12 +48,33 @@ def global_ntile(df: DataFrame, buckets: int, order: Sequence[Column], out_col:
     )
     pos = positioned.join(F.broadcast(offsets), pid == F.col("_ntile_pid"))
     rank0 = F.col("_ntile_off") + F.col("_ntile_mid").bitwiseAND(F.lit(_LOW_BITS))
-    n = F.col("_ntile_n")
+    bucket = _bucket(rank0, F.col("_ntile_n"), buckets)
+    return pos.withColumn(out_col, bucket).drop("_ntile_mid", "_ntile_pid", "_ntile_off", "_ntile_n")
+
+
+def _bucket(rank0: Column, n: Column, buckets: int) -> Column:
+    """SQL's NTILE of the row at place ``rank0`` (from 0) among ``n``."""
     q = F.floor(n / buckets)
     r = n - q * buckets
     big = r * (q + 1)
-    bucket = F.when(rank0 < big, F.floor(rank0 / (q + 1)) + 1).otherwise(r + F.floor((rank0 - big) / q) + 1)
-    return pos.withColumn(out_col, bucket.cast("int")).drop("_ntile_mid", "_ntile_pid", "_ntile_off", "_ntile_n")
+    return F.when(rank0 < big, F.floor(rank0 / (q + 1)) + 1).otherwise(r + F.floor((rank0 - big) / q) + 1).cast("int")
+
+
+def grouped_ntile(df: DataFrame, groups: Sequence[str], order: Sequence[Column], buckets: int, out_col: str) -> DataFrame:
+    """Add ``out_col`` = NTILE(buckets) within each group, for groups of any size, by one sort of all rows.
+
+    Rows are sorted by group first, so a group spans neighbouring partitions; its rows in
+    earlier partitions and its first place in this one give a row's place in the group.
+    """
+    placed = frozen(df.orderBy(*groups, *order).withColumn("_gn_mid", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_gn_pid", F.shiftright("_gn_mid", 33))
+    # One row for each partition and each group that begins in it.
+    runs = placed.groupBy(*groups, "_gn_pid").agg(F.count("*").alias("_gn_cnt"), F.min("_gn_mid").alias("_gn_first"))
+    whole = Window.partitionBy(*groups)
+    before = whole.orderBy("_gn_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*groups, "_gn_pid", "_gn_first", F.coalesce(F.sum("_gn_cnt").over(before), F.lit(0)).alias("_gn_off"), F.sum("_gn_cnt").over(whole).alias("_gn_n"))
+    rank0 = F.col("_gn_off") + F.col("_gn_mid") - F.col("_gn_first")
+    return placed.join(runs, [*groups, "_gn_pid"]).select(*df.columns, _bucket(rank0, F.col("_gn_n"), buckets).alias(out_col))
 
 
 def global_sum_before(df: DataFrame, order: Sequence[Column], values: Sequence[str]) -> DataFrame:

@@ -121,7 +121,8 @@ def daily_sales_frame(shop_orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("total_orders"),
         F.count_distinct("customer_id").cast("long").alias("unique_customers"),
         _money(F.sum("total_amount")).alias("total_revenue"),
-        F.avg("total_amount").cast("double").alias("avg_order_value"),
+        # Divided as doubles: the mean of decimals would be cut to a few places.
+        (F.sum("total_amount").cast("double") / F.count("total_amount")).alias("avg_order_value"),
     )
 
 

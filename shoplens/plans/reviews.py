@@ -145,7 +145,7 @@ def review_cards(
     rr = recent_reviews_frame(shop_tables(spark, source), star, sentiment, term, limit)
     rating = F.col("rating")
     e = _empty_if_null
-    text = F.regexp_replace(e("review_text"), "\n", " ")
+    text = F.regexp_replace(e("review_text"), r"\r\n|[\n\x0B\f\r\x{85}\x{2028}\x{2029}]", " ")
     return rr.select(
         "review_id",
         F.concat(F.repeat(F.lit("★"), rating), F.repeat(F.lit("☆"), F.greatest(F.lit(0), 5 - rating))).alias(
@@ -293,10 +293,9 @@ SELECT review_id,
          || printf('%.2f', abs(coalesce(sentiment_score, 0))) || ')' AS sentiment_text,
        coalesce(customer_code, '') || ' (' || coalesce(city, '') || ')' AS customer_text,
        substr(coalesce(product_name, ''), 1, 28) || ' | ' || coalesce(category_name, '') AS product_text,
-       substr(replace(coalesce(review_text, ''), chr(10), ' '), 1, 80)
-         || CASE WHEN length(replace(coalesce(review_text, ''), chr(10), ' ')) > 80 THEN '...' ELSE '' END AS snippet,
+       substr(line, 1, 80) || CASE WHEN length(line) > 80 THEN '...' ELSE '' END AS snippet,
        strftime(review_date, '%Y-%m-%d') AS date_text
-FROM rr
+FROM (SELECT *, regexp_replace(coalesce(review_text, ''), '\\r\\n|[\\n\\x0B\\f\\r\\x{85}\\x{2028}\\x{2029}]', ' ', 'g') AS line FROM rr)
 """
 
 SENTIMENT_LABELS_SQL = """

@@ -52,3 +52,16 @@ def first_delivery(clickstream: DataFrame, columns: Sequence[str | Column]) -> D
 FIRST_DELIVERY_SQL = (
     "(SELECT * FROM clickstream QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1)"
 )
+
+
+def clean_deliveries(clickstream: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
+    """The events of the clean event table: ``first_delivery`` among rows with a visit, a shopper and a known type."""
+    valid = F.col("session_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("event_type").isin(*EVENT_TYPES)
+    return first_delivery(clickstream.where(valid), columns)
+
+
+CLEAN_EVENTS_SQL = (
+    "(SELECT * FROM clickstream WHERE session_id IS NOT NULL AND customer_id IS NOT NULL AND event_type IN ("
+    + ", ".join(f"'{t}'" for t in EVENT_TYPES)
+    + ") QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) = 1)"
+)
