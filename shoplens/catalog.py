@@ -122,6 +122,7 @@ JOBS = {
     "stream_activity_feed": streams.stream_activity_feed,
     "stream_ingest_counters": streams.stream_ingest_counters,
     "ingest_clickstream": streams.ingest_clickstream,
+    "compact_stream_logs": streams.compact_stream_logs,
     "refresh_marts": refresh.refresh_marts,
     "dashboard_snapshot": refresh.dashboard_snapshot,
     "repair_stored_totals": upkeep.repair_stored_totals,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.columns import kept_for_sales
 from shoplens.operators.ntile import frozen
 from shoplens.session import run_dir
-from shoplens.sources.store import TableStore, key_of
+from shoplens.sources.store import TableStore, key_of, part_of
 from shoplens.sources.tables import ShopTables
 
 # ---------------------------------------------------------------- stored totals
@@ -93,20 +93,20 @@ def erase_shoppers(spark: SparkSession, source: str | ShopTables, customer_ids:
     # An erasure request names few shoppers, but what they left may be large: only keys travel.
     of = {name: t[name].join(F.broadcast(shoppers), "customer_id", "left_semi") for name in ("visits", "carts", "shop_orders")}
     linked = {"clickstream": ("session_id", of["visits"]), "cart_lines": ("cart_id", of["carts"]), "order_lines": ("order_id", of["shop_orders"]), "return_requests": ("order_id", of["shop_orders"])}
-    rewritten, counts = {}, []
+    rewritten, report = {}, []
     for name in ERASED_TABLES:
-        left, gone = t[name], []
+        marked, gone = t[name], F.lit(False)
         owned = [("customer_id", F.broadcast(shoppers))] if "customer_id" in t[name].columns else []
         for column, owners in owned + ([linked[name]] if name in linked else []):
-            owners = owners.select(column).distinct()
-            gone.append(t[name].join(owners, column, "left_semi").select(key_of(name)))
-            left = left.join(owners, column, "left_anti")
-        rewritten[name] = left, reduce(DataFrame.union, gone)
-        sizes = t[name].agg(F.count("*").alias("all_rows")).crossJoin(left.agg(F.count("*").alias("kept_rows")))
-        counts.append(sizes.select(F.lit(name).alias("table_name"), (F.col("all_rows") - F.col("kept_rows")).alias("removed_rows"), "kept_rows"))
-    report = frozen(reduce(DataFrame.unionByName, counts))
+            marked = marked.join(owners.select(column).distinct().withColumn(f"_by_{column}", F.lit(True)), column, "left")
+            gone = gone | F.coalesce(f"_by_{column}", F.lit(False))
+        # One row for each part of the table.
+        parts = marked.groupBy(part_of(name).alias("part")).agg(F.count("*").alias("rows"), F.count_if(gone).alias("removed")).collect()
+        removed = sum(row["removed"] for row in parts)
+        report.append((name, removed, sum(row["rows"] for row in parts) - removed))
+        rewritten[name] = marked.where(~gone).select(*t[name].columns), [row["part"] for row in parts if row["removed"]]
     kept.commit(rewritten)
-    return report
+    return spark.createDataFrame(report, "table_name string, removed_rows long, kept_rows long")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -69,16 +69,11 @@ class TableStore:
         folders = [f"{folder}/{PART}={part}" for part, (folder, rows) in parts.items() if rows]
         return kept.unionByName(self.spark.read.schema(SCHEMAS[name]).parquet(*folders)) if folders else kept
 
-    def commit(self, rows: dict[str, tuple[DataFrame, DataFrame]]) -> None:
-        """Replace parts of several tables at once.
-
-        For each table: the rows that its touched parts hold from now on, and the ids (in the
-        key column) whose parts are touched.
-        """
+    def commit(self, rows: dict[str, tuple[DataFrame, list[int]]]) -> None:
+        """Replace parts of several tables at once: for each table, a frame with all rows of these parts from now on, and the parts."""
         version, log = self.version() + 1, []
         folder = f"{self.root}/version={version}-{uuid.uuid4().hex[:8]}"
-        for name, (table, touched) in rows.items():
-            parts = [row[0] for row in touched.select(part_of(name)).distinct().collect()]
+        for name, (table, parts) in rows.items():
             if not parts:
                 continue
             inside = table.where(part_of(name).isin(parts)).withColumn(PART, part_of(name))
@@ -105,7 +100,8 @@ class TableStore:
         other keys stay as they are, and keys that the table lacks change nothing.
         """
         tables = self.tables()
-        self.commit({name: (_updated(tables[name], key_of(name), new), new) for name, new in changes.items()})
+        parts = {name: [row[0] for row in new.select(part_of(name)).distinct().collect()] for name, new in changes.items()}
+        self.commit({name: (_updated(tables[name], key_of(name), new), parts[name]) for name, new in changes.items()})
 
 
 def _updated(table: DataFrame, key: str, new: DataFrame) -> DataFrame:

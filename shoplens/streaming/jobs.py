@@ -5,33 +5,31 @@ Each job reads its table(s) as a file stream, runs until it has caught up with t
 folder a later call resumes from the checkpoint and only processes new files.
 
 Files may land in any order and rows may be any time late: no job drops rows by a
-watermark. Jobs that count distinct ids append each batch's ids to a narrow log, and repeats
-(re-deliveries, replayed batches) are merged when the state is read.
+watermark. Totals follow every batch, in a table of their own and in the shop's table that
+stores them.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import EVENT_TYPES, kept_for_sales
 from shoplens.plans.activity import ACTIVITY_COLUMNS, event_activity, order_activity, review_activity
 from shoplens.plans.funnel import FUNNEL_STEPS
-from shoplens.sources.tables import SCHEMAS, ShopTables, shop_tables
+from shoplens.sources.store import TableStore, key_of
+from shoplens.sources.tables import SCHEMAS, ShopTables, has_table, shop_tables
 from shoplens.streaming.common import (
+    ARRIVAL_COL,
     BATCH_COL,
-    BUCKET_COL,
-    key_bucket,
-    touched_log,
+    FILES_PER_BATCH,
+    KeptTotals,
     StreamDirs,
-    latest_state,
+    id_part,
+    latest_in_batch,
+    read_or_none,
     read_stream,
     run_until_caught_up,
-    upsert_batch,
-    upsert_sink,
-    ARRIVAL_COL,
-    FILES_PER_BATCH,
 )
 
 
@@ -39,7 +37,30 @@ def _source_dir(source: str | ShopTables) -> str:
     return source.tables_dir if isinstance(source, ShopTables) else source
 
 
-# ---------------------------------------------------------------- session event counts
+# ---------------------------------------------------------------- totals kept in the shop's tables
+
+
+def _keep_current(
+    spark: SparkSession, source: str | ShopTables, table: str, items, totals: KeptTotals, dirs: StreamDirs, files_per_batch: int,
+    stored: str | None = None, columns: dict[str, Column] | None = None,
+) -> None:
+    """Run a stream whose batches ``items`` turns into one row per item, and keep totals of them.
+
+    With ``stored``, each batch also sets ``columns`` of that shop table, in the table store
+    ``<base>/shop``, to the new totals.
+    """
+    store = TableStore(spark, dirs.table("shop"), source) if stored and has_table(spark, _source_dir(source), stored) else None
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = totals.add(items(batch), batch_id)
+        if new is not None and store is not None:
+            store.update({stored: new.select(key_of(stored), *[value.alias(name) for name, value in columns.items()])})
+
+    run_until_caught_up(read_stream(spark, _source_dir(source), table, files_per_batch).writeStream.foreachBatch(apply), dirs.checkpoint)
+
+
+def session_totals(spark: SparkSession, dirs: StreamDirs) -> KeptTotals:
+    return KeptTotals(spark, dirs.table("session_totals"), ("event_id", "session_id"), ("session_id",), ("total_events",), id_part("event_id"))
 
 
 def stream_session_event_counts(
@@ -47,16 +68,18 @@ def stream_session_event_counts(
 ) -> DataFrame:
     """Distinct events per session, kept current from the clickstream; a re-delivered event counts once."""
     dirs = StreamDirs(spark, "session_event_counts", base)
-    events = read_stream(spark, _source_dir(source), "clickstream", files_per_batch)
-    ids = events.where(F.col("session_id").isNotNull()).select("session_id", "event_id")
-    run_until_caught_up(ids.writeStream.foreachBatch(upsert_sink(dirs.table("session_events"))), dirs.checkpoint)
-    seen = _read_or_none(spark, dirs.table("session_events"))
-    if seen is None:
-        return spark.createDataFrame([], "session_id bigint, total_events bigint")
-    return seen.groupBy("session_id").agg(F.count_distinct("event_id").alias("total_events"))
+    totals = session_totals(spark, dirs)
+
+    def items(batch: DataFrame) -> DataFrame:
+        known = batch.where("session_id is not null and event_id is not null")
+        return known.select("event_id", "session_id").distinct().withColumn("total_events", F.lit(1))
 
+    _keep_current(spark, source, "clickstream", items, totals, dirs, files_per_batch, "visits", {"total_events": F.col("total_events").cast("int")})
+    return totals.totals("session_id bigint, total_events bigint")
 
-# ---------------------------------------------------------------- product ratings
+
+def rating_totals(spark: SparkSession, dirs: StreamDirs) -> KeptTotals:
+    return KeptTotals(spark, dirs.table("rating_totals"), ("review_id",), ("product_id",), ("total_reviews", "stars"), id_part("review_id"))
 
 
 def stream_product_ratings(
@@ -64,104 +87,55 @@ def stream_product_ratings(
 ) -> DataFrame:
     """Review count and average rating (1–5 only) per product, kept current from reviews."""
     dirs = StreamDirs(spark, "product_ratings", base)
-    reviews = read_stream(spark, _source_dir(source), "reviews", files_per_batch).where(F.col("rating").between(1, 5))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = _latest_in_batch(batch.select("review_id", "product_id", "rating", ARRIVAL_COL), "review_id", F.col(ARRIVAL_COL))
-        upsert_batch(latest.drop(ARRIVAL_COL), batch_id, dirs.table("ratings"))
+    totals = rating_totals(spark, dirs)
 
-    run_until_caught_up(reviews.writeStream.foreachBatch(apply), dirs.checkpoint)
-    state = latest_state(spark, dirs.table("ratings"), ["review_id"], "review_id bigint, product_id bigint, rating int")
-    rated = state.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    avg = F.round(F.col("s").cast("decimal(20,0)") / F.col("n"), 2).cast("decimal(3,2)")
-    return rated.select("product_id", avg.alias("avg_rating"), F.col("n").cast("long").alias("total_reviews"))
+    def items(batch: DataFrame) -> DataFrame:
+        rated = batch.where(F.col("rating").between(1, 5)).select("review_id", "product_id", F.col("rating").alias("stars"), ARRIVAL_COL)
+        return latest_in_batch(rated, ["review_id"], ARRIVAL_COL).withColumn("total_reviews", F.lit(1))
 
+    mean = F.round(F.when(F.col("total_reviews") > 0, F.col("stars") / F.col("total_reviews")).otherwise(0), 2).cast("decimal(3,2)")
+    columns = {"avg_rating": mean, "total_reviews": F.col("total_reviews").cast("int")}
+    _keep_current(spark, source, "reviews", items, totals, dirs, files_per_batch, "products", columns)
+    rated = totals.totals("product_id bigint, total_reviews bigint, stars decimal(28,2)").where("total_reviews > 0")
+    return rated.select("product_id", mean.alias("avg_rating"), "total_reviews")
 
-# ---------------------------------------------------------------- cart totals
 
-
-def _latest_in_batch(batch: DataFrame, key: str, order, earliest: bool = False) -> DataFrame:
-    """One row per key within a micro-batch: the row with the largest (or smallest) order."""
-    cols = [c for c in batch.columns if c != key]
-    pick = F.min_by if earliest else F.max_by
-    return batch.groupBy(key).agg(pick(F.struct(*cols), order).alias("_v")).select(
-        key, *[F.col("_v." + c).alias(c) for c in cols]
-    )
+def cart_totals(spark: SparkSession, dirs: StreamDirs) -> KeptTotals:
+    return KeptTotals(spark, dirs.table("cart_totals"), ("cart_item_id",), ("cart_id",), ("total_value",), id_part("cart_item_id"))
 
 
 def stream_cart_totals(
     spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Cart totals (Σ quantity · unit_price of lines not removed) kept current from cart lines.
-
-    A line's later version replaces the earlier one (a removal subtracts its value); each
-    batch records the new line values and re-totals only the carts it touched.
-    """
+    """Cart totals (Σ quantity · unit_price of lines not removed) kept current from cart lines; a removal subtracts."""
     dirs = StreamDirs(spark, "cart_totals", base)
-    lines_log, totals_log = dirs.table("line_values"), dirs.table("cart_totals")
+    totals = cart_totals(spark, dirs)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        latest = _latest_in_batch(
-            batch.select("cart_item_id", "cart_id", "quantity", "unit_price", "removed_at", ARRIVAL_COL),
-            "cart_item_id",
-            F.col(ARRIVAL_COL),
-        )
-        values = latest.select(
-            "cart_item_id", "cart_id",
-            F.when(F.col("removed_at").isNull(), F.col("quantity") * F.col("unit_price")).otherwise(F.lit(0))
-            .cast("decimal(22,2)").alias("line_value"),
-        )
-        upsert_batch(values.withColumn(BUCKET_COL, key_bucket("cart_id")), batch_id, lines_log, (BUCKET_COL,))
-        touched = values.select("cart_id").distinct()
-        current = latest_state(spark, lines_log, ["cart_item_id"], log=touched_log(spark, lines_log, touched, "cart_id"))
-        totals = current.groupBy("cart_id").agg(F.sum("line_value").cast("decimal(12,2)").alias("total_value"))
-        upsert_batch(totals, batch_id, totals_log)
-
-    run_until_caught_up(read_stream(spark, _source_dir(source), "cart_lines", files_per_batch).writeStream.foreachBatch(apply),
-                        dirs.checkpoint)
-    state = latest_state(spark, totals_log, ["cart_id"], "cart_id bigint, total_value decimal(12,2)")
-    return state.select("cart_id", F.col("total_value").cast("decimal(12,2)"))
+    def items(batch: DataFrame) -> DataFrame:
+        value = F.when(F.col("removed_at").isNull(), F.col("quantity") * F.col("unit_price")).otherwise(0).alias("total_value")
+        return latest_in_batch(batch.select("cart_item_id", "cart_id", value, ARRIVAL_COL), ["cart_item_id"], ARRIVAL_COL)
+
+    _keep_current(spark, source, "cart_lines", items, totals, dirs, files_per_batch, "carts", {"total_value": F.col("total_value")})
+    return totals.totals("cart_id bigint, total_value decimal(12,2)")
 
 
-# ---------------------------------------------------------------- customer lifetime value
+def shopper_totals(spark: SparkSession, dirs: StreamDirs) -> KeptTotals:
+    return KeptTotals(spark, dirs.table("shopper_totals"), ("order_id",), ("customer_id",), ("lifetime_value",), id_part("order_id"))
 
 
 def stream_customer_ltv(
     spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Lifetime value per shopper kept current as orders are placed, cancelled or returned.
-
-    Every status change re-totals the shopper from the latest version of each order, so
-    a cancellation removes the order's amount.
-    """
+    """Lifetime value per shopper kept current as orders are placed, cancelled or returned; a cancellation takes its amount out."""
     dirs = StreamDirs(spark, "customer_ltv", base)
-    orders_log, ltv_log = dirs.table("order_values"), dirs.table("customer_ltv")
+    totals = shopper_totals(spark, dirs)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        latest = _latest_in_batch(
-            batch.select("order_id", "customer_id", "order_status", "total_amount", ARRIVAL_COL), "order_id",
-            F.col(ARRIVAL_COL),
-        )
-        values = latest.select(
-            "order_id", "customer_id",
-            F.when(kept_for_sales(F.col("order_status")), F.col("total_amount")).otherwise(F.lit(0))
-            .cast("decimal(22,2)").alias("kept_amount"),
-        )
-        upsert_batch(values.withColumn(BUCKET_COL, key_bucket("customer_id")), batch_id, orders_log, (BUCKET_COL,))
-        touched = values.select("customer_id").distinct()
-        current = latest_state(spark, orders_log, ["order_id"],
-                               log=touched_log(spark, orders_log, touched, "customer_id"))
-        ltv = current.groupBy("customer_id").agg(F.sum("kept_amount").cast("decimal(12,2)").alias("lifetime_value"))
-        upsert_batch(ltv, batch_id, ltv_log)
-
-    run_until_caught_up(read_stream(spark, _source_dir(source), "shop_orders", files_per_batch).writeStream.foreachBatch(apply),
-                        dirs.checkpoint)
-    state = latest_state(spark, ltv_log, ["customer_id"], "customer_id bigint, lifetime_value decimal(12,2)")
-    return state.select("customer_id", F.col("lifetime_value").cast("decimal(12,2)"))
+    def items(batch: DataFrame) -> DataFrame:
+        amount = F.when(kept_for_sales(F.col("order_status")), F.col("total_amount")).otherwise(0).alias("lifetime_value")
+        return latest_in_batch(batch.select("order_id", "customer_id", amount, ARRIVAL_COL), ["order_id"], ARRIVAL_COL)
+
+    _keep_current(spark, source, "shop_orders", items, totals, dirs, files_per_batch, "shoppers", {"lifetime_value": F.col("lifetime_value")})
+    return totals.totals("customer_id bigint, lifetime_value decimal(12,2)")
 
 
 # ---------------------------------------------------------------- funnel windows
@@ -169,52 +143,55 @@ def stream_customer_ltv(
 WINDOW_UNITS = {1: "day", 7: "week"}
 
 
+def window_totals(spark: SparkSession, dirs: StreamDirs) -> KeptTotals:
+    window = ("window_days", "window_start")
+    return KeptTotals(spark, dirs.table("window_totals"), (*window, "session_id"), window, tuple(FUNNEL_STEPS), F.unix_date(F.to_date("window_start")), rising=True)
+
+
 def stream_funnel_windows(
     spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Daily and Monday-start weekly funnels (distinct sessions per step), kept current.
 
-    Each batch appends per-(window, session) step flags to a log partitioned by window and
-    re-counts only the windows it touched (reading just their partitions), so late events
-    update old windows without any watermark dropping them.
+    The steps that each session reached in a window lie in a log partitioned by the window's
+    start, so a batch reads only the windows of its own events, late ones included.
     """
     dirs = StreamDirs(spark, "funnel_windows", base)
-    flags_log, counts_log = dirs.table("session_flags"), dirs.table("window_counts")
-    names = list(FUNNEL_STEPS)
+    totals = window_totals(spark, dirs)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        ev = batch.where(F.col("session_id").isNotNull()).select("session_id", "event_type", "event_timestamp")
-        per_window = None
-        for days, unit in WINDOW_UNITS.items():
-            w = ev.select(
-                F.lit(days).cast("int").alias("window_days"),
-                F.date_trunc(unit, "event_timestamp").alias("window_start"), "session_id", "event_type",
-            )
-            per_window = w if per_window is None else per_window.unionByName(w)
-        flags = per_window.groupBy("window_days", "window_start", "session_id").agg(
-            *[F.max((F.col("event_type") == t).cast("int")).alias(n) for n, t in FUNNEL_STEPS.items()]
-        )
-        upsert_batch(flags, batch_id, flags_log, partition_by=("window_days",))
-        # Windows touched by this batch: a few per batch, read through their partitions.
-        touched = F.broadcast(flags.select("window_days", "window_start").distinct())
-        all_flags = spark.read.parquet(flags_log).join(touched, ["window_days", "window_start"], "left_semi")
-        per_session = all_flags.groupBy("window_days", "window_start", "session_id").agg(*[F.max(n).alias(n) for n in names])
-        counts = per_session.groupBy("window_days", "window_start").agg(*[F.sum(n).cast("long").alias(n) for n in names])
-        upsert_batch(counts, batch_id, counts_log)
+    def items(batch: DataFrame) -> DataFrame:
+        windows = F.array(*[F.struct(F.lit(days).alias("window_days"), F.date_trunc(unit, "event_timestamp").cast("timestamp_ntz").alias("window_start")) for days, unit in WINDOW_UNITS.items()])
+        placed = batch.where("session_id is not null").select("session_id", "event_type", F.inline(windows))
+        return placed.groupBy(*totals.item).agg(*[F.max((F.col("event_type") == kind).cast("int")).alias(name) for name, kind in FUNNEL_STEPS.items()])
 
-    run_until_caught_up(read_stream(spark, _source_dir(source), "clickstream", files_per_batch).writeStream.foreachBatch(apply),
-                        dirs.checkpoint)
-    schema = "window_days int, window_start timestamp_ntz, " + ", ".join(f"{n} bigint" for n in names)
-    state = latest_state(spark, counts_log, ["window_days", "window_start"], schema)
-    end = F.when(F.col("window_days") == 1, F.col("window_start") + F.expr("INTERVAL 1 DAY")).otherwise(
-        F.col("window_start") + F.expr("INTERVAL 7 DAYS")
-    )
-    return state.select(
-        F.col("window_days").cast("int"), F.col("window_start").cast("timestamp_ntz"),
-        end.cast("timestamp_ntz").alias("window_end"), *[F.col(n).cast("long") for n in names],
-    )
+    _keep_current(spark, source, "clickstream", items, totals, dirs, files_per_batch)
+    state = totals.totals("window_days int, window_start timestamp_ntz, " + ", ".join(f"{name} bigint" for name in FUNNEL_STEPS))
+    end = F.col("window_start") + F.make_dt_interval("window_days")
+    return state.select("window_days", "window_start", end.alias("window_end"), *FUNNEL_STEPS)
+
+
+# ---------------------------------------------------------------- compaction
+
+STREAM_TOTALS = {
+    stream_session_event_counts: session_totals, stream_product_ratings: rating_totals, stream_cart_totals: cart_totals,
+    stream_customer_ltv: shopper_totals, stream_funnel_windows: window_totals,
+}
+
+
+def compact_stream_logs(
+    spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Catch up with the totals and funnel jobs, then replace what their batches wrote by one row per item and total.
+
+    Each job has its own folder under ``base``, named like its function. Returns the rows of each
+    log before and after.
+    """
+    root, report = StreamDirs(spark, "compacted", base), []
+    for job, kept in STREAM_TOTALS.items():
+        folder = root.table(job.__name__)
+        job(spark, source, folder, files_per_batch)
+        report += [(job.__name__, *counts) for counts in kept(spark, StreamDirs(spark, job.__name__, folder)).compact()]
+    return spark.createDataFrame(report, "job string, log string, rows_before long, rows_after long")
 
 
 # ---------------------------------------------------------------- activity feed
@@ -264,19 +241,26 @@ COUNTED = {
 def stream_ingest_counters(
     spark: SparkSession, source: str | ShopTables, base: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Running counts of distinct visits, events, carts and orders ingested so far."""
+    """Running counts of distinct visits, events, carts and orders ingested so far.
+
+    The counts after every batch are appended to the table ``counters`` in the job's folder.
+    """
     dirs = StreamDirs(spark, "ingest_counters", base)
+    totals = KeptTotals(spark, dirs.table("counter_totals"), ("counter", "id"), ("counter",), ("n",), id_part("id"))
     ids = None
     for counter, (table, key) in COUNTED.items():
         rows = read_stream(spark, _source_dir(source), table, files_per_batch)
         rows = rows.select(F.lit(counter).alias("counter"), F.col(key).alias("id"))
         ids = rows if ids is None else ids.unionByName(rows)
-    run_until_caught_up(ids.writeStream.foreachBatch(upsert_sink(dirs.table("ids"))), dirs.checkpoint)
-    seen = _read_or_none(spark, dirs.table("ids"))
-    if seen is None:
-        seen = spark.createDataFrame([], "counter string, id bigint")
-    seen = seen.select("counter", "id").where("id is not null").distinct()
-    return seen.agg(*[F.count_if(F.col("counter") == c).alias(c) for c in COUNTED])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        totals.add(batch.where("id is not null").distinct().withColumn("n", F.lit(1)), batch_id)
+        counts = totals.totals("counter string, n bigint").withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        counts.coalesce(1).write.mode("append").parquet(dirs.table("counters"))
+
+    run_until_caught_up(ids.writeStream.foreachBatch(apply), dirs.checkpoint)
+    counts = totals.totals("counter string, n bigint")
+    return counts.agg(*[F.coalesce(F.max(F.when(F.col("counter") == c, F.col("n"))), F.lit(0)).alias(c) for c in COUNTED])
 
 
 # ---------------------------------------------------------------- clickstream ingest
@@ -313,7 +297,7 @@ def ingest_clickstream(
     clean, quarantine, done = dirs.table("clean_events"), dirs.table("quarantine"), dirs.table("_batches")
 
     def has_batch(path: str, batch_id: int) -> bool:
-        log = _read_or_none(spark, path)
+        log = read_or_none(spark, path)
         return log is not None and log.where(F.col(BATCH_COL) == batch_id).limit(1).count() > 0
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -324,10 +308,10 @@ def ingest_clickstream(
         if not has_batch(quarantine, batch_id):
             bad.write.mode("append").partitionBy(BATCH_COL).parquet(quarantine)
         good = tagged.where(F.col("reason").isNull()).drop("reason", ARRIVAL_COL)
-        first = _latest_in_batch(good, "event_id", F.col("ingested_at"), earliest=True)
+        first = latest_in_batch(good, ["event_id"], "ingested_at", earliest=True)
         first = first.withColumn("event_date", F.to_date("event_timestamp"))
         dates = first.select("event_date").distinct()
-        held = _read_or_none(spark, clean)
+        held = read_or_none(spark, clean)
         new = first
         if held is not None:
             held = held.join(dates, "event_date", "left_semi").select(F.col("event_id").alias("held_id"), F.col("ingested_at").alias("held_at"))
@@ -342,7 +326,7 @@ def ingest_clickstream(
 
 def clean_events(spark: SparkSession, base: str) -> DataFrame:
     """The clean event table in an ingest job's folder: one row per event, its earliest-ingested copy."""
-    held = _read_or_none(spark, StreamDirs(spark, "ingest_clickstream", base).table("clean_events"))
+    held = read_or_none(spark, StreamDirs(spark, "ingest_clickstream", base).table("clean_events"))
     if held is None:
         return spark.createDataFrame([], SCHEMAS["clickstream"]).withColumn("event_date", F.lit(None).cast("date"))
     # Few events are held more than once; only their ids and times are gathered.
@@ -351,13 +335,6 @@ def clean_events(spark: SparkSession, base: str) -> DataFrame:
     return held.join(repeated, replaced, "left_anti").select(*INGEST_COLUMNS, "event_date")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Quarantined raw rows with their reason, from an ingest job's folder."""
     return spark.read.parquet(StreamDirs(spark, "ingest_clickstream", base).table("quarantine"))

@@ -113,3 +113,52 @@ def test_reopened_cart_line_counts_again(spark, sf0001, tmp_path):
     os.makedirs(tmp_path / "src" / "cart_lines")
     pq.write_table(pa.Table.from_pandas(versions, schema=table.schema, preserve_index=False, safe=False), tmp_path / "src" / "cart_lines" / "0.parquet")
     assert [float(r.total_value) for r in jobs.stream_cart_totals(spark, str(tmp_path / "src"), base=str(tmp_path / "state")).collect()] == [100.0]
+
+
+def test_stored_totals_follow_every_batch(spark, sf0001, tmp_path):
+    from shoplens.plans.upkeep import repair_stored_totals
+    from shoplens.sources.store import TableStore
+
+    src, base = str(tmp_path / "src"), str(tmp_path / "state")
+    shutil.copytree(sf0001, src)
+    stage(sf0001, src, PARTS)
+    jobs.stream_cart_totals(spark, src, base=base, files_per_batch=1)
+    store = TableStore(spark, f"{base}/shop", sf0001)
+    assert store.version() == PARTS
+    left = repair_stored_totals(spark, store.tables(), str(tmp_path / "repair")).where("table_name = 'carts'")
+    # Carts without any line are not seen by the stream.
+    seen = store.tables().cart_lines.selectExpr("cart_id as row_id").distinct()
+    assert left.join(seen, "row_id").isEmpty()
+
+
+@pytest.mark.parametrize("name", ["stream_funnel_windows", "stream_cart_totals"])
+def test_compaction_changes_no_result(spark, sf0001, tmp_path, name):
+    src, base = str(tmp_path / "src"), str(tmp_path / "state")
+    os.makedirs(src)
+    stage(sf0001, src, 2)
+    job = getattr(jobs, name)
+    reader = job(spark, src, base, 1)
+    before = sorted(reader.collect())
+    kept = jobs.STREAM_TOTALS[job](spark, jobs.StreamDirs(spark, name, base))
+    report = {log: (old, new) for log, old, new in kept.compact()}
+    assert report["totals"][1] == len(before) <= report["totals"][0]
+    assert sorted(reader.collect()) == before  # a reader of the old rows goes on
+    assert sorted(job(spark, src, base, 1).collect()) == before
+    stage(sf0001, src, PARTS)
+    assert_same_rows(job(spark, src, base, 1), sf0001, REFERENCE_SQL[name])
+
+
+def test_batch_reads_only_its_partitions_and_replays_count_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shoplens.streaming.common import KeptTotals, id_part
+
+    kept = KeptTotals(spark, str(tmp_path / "log"), ("id",), ("owner",), ("n",), id_part("id"))
+    batch = lambda *rows: spark.createDataFrame(list(rows), "id long, owner string, n int")
+    kept.add(batch((1, "a", 5), (9 << 20, "b", 1)), 0)
+    for _ in range(2):  # the second time as after a failure
+        assert kept.add(batch((1, "a", 7), (2, "a", 1)), 1).count() == 1
+    assert {r["owner"]: r["n"] for r in kept.totals("owner string, n long").collect()} == {"a": 8, "b": 1}
+    plan = kept.held([0])._jdf.queryExecution().executedPlan().toString()
+    assert "_part" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert kept.held([0]).where(F.col("id") > 2).isEmpty()
