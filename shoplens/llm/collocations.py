@@ -131,9 +131,10 @@ def _pair_counts(docs: DataFrame, units: DataFrame, length: int, least: int) ->
     others = spark.sparkContext.broadcast(name_filter(units)) if units.count() > RANKED else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        def rows(left: np.ndarray, right: np.ndarray, n: np.ndarray, ranked: bool) -> Iterator[pa.RecordBatch]:
             for k in range(0, len(n), 1 << 16):
-                yield pa.RecordBatch.from_arrays([pa.array(c[k : k + (1 << 16)]) for c in (left.view(np.int64), right.view(np.int64), n)], names=["left", "right", "n"])
+                part = [pa.array(c[k : k + (1 << 16)]) for c in (left.view(np.int64), right.view(np.int64), n)]
+                yield pa.RecordBatch.from_arrays([pa.array([ranked] * len(part[0])), *part], names=["ranked", "left", "right", "n"])
 
         pairs = PairCounts()
         for batch in row_slices(batches):
@@ -148,23 +149,25 @@ def _pair_counts(docs: DataFrame, units: DataFrame, length: int, least: int) ->
             both = ranked[at] & ranked[at + 1]
             pairs.add(rank[place[at[both]]], rank[place[at[both] + 1]])
             if pairs.held > HELD_PAIRS:
-                for left, right, n in pairs.take():
-                    yield from rows(best[left], best[right], n)
+                for counted in pairs.take():
+                    yield from rows(*counted, True)
             if others is not None:
                 at = at[~both]
                 at = at[passes(others.value, names[at])]
                 at = at[passes(others.value, names[at + 1])]
                 _, first, n = np.unique(_joined(names[at], names[at + 1]), return_index=True, return_counts=True)
-                yield from rows(names[at[first]], names[at[first] + 1], n)
-        for left, right, n in pairs.take():
-            yield from rows(best[left], best[right], n)
+                yield from rows(names[at[first]], names[at[first] + 1], n, False)
+        for counted in pairs.take():
+            yield from rows(*counted, True)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (batch.column(k).to_numpy().view(np.uint64) for k in ("left", "right"))
-            yield pa.RecordBatch.from_arrays([pa.array(_joined(left, right).view(np.int64)), *batch.columns], names=["name", *batch.schema.names])
+            ranked = batch.column("ranked").to_numpy(zero_copy_only=False)
+            left, right = (np.where(ranked, best[np.where(ranked, k, 0)], k.view(np.uint64)) for k in (batch.column(c).to_numpy() for c in ("left", "right")))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in (_joined(left, right), left, right)), batch.column("n")], names=["name", "left", "right", "n"])
 
-    counted = docs.mapInArrow(run, "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("n"))
+    # Pairs of ranked units travel as ranks, which pack better than names.
+    counted = docs.mapInArrow(run, "ranked boolean, left long, right long, n long").groupBy("ranked", "left", "right").agg(F.sum("n").alias("n"))
     found = counted.where(F.col("n") >= least).mapInArrow(name, "name long, left long, right long, n long").checkpoint()
     if others is not None:
         others.destroy()

@@ -1,11 +1,11 @@
 """Merkle fingerprints of texts.
 
-The tree's leaves are words (or 40 characters of longer ones) at every text length, grouped into
-paragraphs (lines) and sections of eight paragraphs. A fingerprint is the tree written as a
-string: the root's digest, a colon, and the leaves' hashes, with a dot behind each leaf, a comma
-behind each paragraph and a slash behind each section. Equal roots mean equal texts; otherwise
-the sections, paragraphs and leaves that differ show where an edit lies. All steps are built-in
-functions.
+A text is a tree: words (or 40 characters of longer ones) make paragraphs (lines), eight
+paragraphs make a section, and the sections make the root. Each node's digest is made of those
+below it. A fingerprint is the tree written as a string: the root's digest and a colon, then for
+each section its digest, its paragraphs' digests and a slash; a paragraph's digest is followed by
+the short hashes of its words. Equal roots mean equal texts; otherwise the sections and in them
+the paragraphs whose digests differ show where an edit lies. All steps are built-in functions.
 """
 
 from __future__ import annotations
@@ -23,22 +23,46 @@ def merkle_leaves(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.transform(pieces(line), lambda piece: F.xxhash64(piece)))
 
 
+def _digest(node: Column) -> Column:
+    return F.lpad(F.lower(F.hex(node)), 16, "0")
+
+
 def fingerprint(leaves: Column) -> Column:
     """The written fingerprint of a tree given by its leaves."""
-    paragraph = lambda hashes: F.array_join(F.transform(hashes, lambda h: F.concat(F.hex(h), F.lit("."))), "")
-    ends = lambda k: F.when((k + 1) % SECTION_PARAGRAPHS == 0, "/").otherwise(",")
-    tree = F.lower(F.array_join(F.transform(leaves, lambda hashes, k: F.concat(paragraph(hashes), ends(k))), ""))
-    return F.transform(F.array(tree), lambda tree: F.concat(F.sha2(tree.cast("binary"), 256), F.lit(":"), tree))[0]
+    short = lambda hashes: F.array_join(F.transform(hashes, lambda h: F.substring(F.lower(F.hex(h)), -5, 5)), "")
+    paragraphs = F.transform(leaves, lambda hashes: F.struct(F.xxhash64(hashes).alias("digest"), short(hashes).alias("words")))
+    firsts = F.sequence(F.lit(1), F.size(leaves), F.lit(SECTION_PARAGRAPHS))
 
+    def section(inner: Column) -> Column:
+        below = F.array_join(F.transform(inner, lambda p: F.concat(F.lit("."), _digest(p["digest"]), p["words"])), "")
+        return F.struct(F.xxhash64(F.transform(inner, lambda p: p["digest"])).alias("digest"), below.alias("below"))
 
-def differing_sections(one: Column, other: Column) -> Column:
-    """Numbers of the sections (from 0) in which two written fingerprints differ, to locate edits."""
-    sections = lambda written: F.split(F.substring_index(written, ":", -1), "/")
-    pairs = F.arrays_zip(sections(one).alias("one"), sections(other).alias("other"))
-    marked = F.transform(pairs, lambda pair, k: F.when(~pair["0"].eqNullSafe(pair["1"]), k))
+    # Each let() keeps a level from being computed once for every use.
+    let = lambda value, use: F.transform(F.array(value), use)[0]
+    sections = lambda level: F.transform(firsts, lambda first: section(F.slice(level, first, SECTION_PARAGRAPHS)))
+    root = lambda level: F.sha2(F.array_join(F.transform(level, lambda s: _digest(s["digest"])), "").cast("binary"), 256)
+    written = lambda level: F.array_join(F.transform(level, lambda s: F.concat(_digest(s["digest"]), s["below"], F.lit("/"))), "")
+    return let(let(paragraphs, sections), lambda level: F.concat(root(level), F.lit(":"), written(level)))
+
+
+def _places_that_differ(one: Column, other: Column) -> Column:
+    pairs = F.arrays_zip(one.alias("one"), other.alias("other"))
+    marked = F.transform(pairs, lambda pair, k: F.when(~pair["one"].eqNullSafe(pair["other"]), k))
     return F.filter(marked, lambda k: k.isNotNull())
 
 
+def differing_sections(one: Column, other: Column) -> Column:
+    """Numbers of the sections (from 0) whose digests differ in two written fingerprints."""
+    digests = lambda written: F.regexp_extract_all(written, F.lit("[:/]([0-9a-f]{16})"), F.lit(1))
+    return _places_that_differ(digests(one), digests(other))
+
+
+def differing_paragraphs(one: Column, other: Column) -> Column:
+    """Numbers of the paragraphs (from 0) whose digests differ in two written fingerprints, to locate edits."""
+    digests = lambda written: F.regexp_extract_all(written, F.lit("[.]([0-9a-f]{16})"), F.lit(1))
+    return _places_that_differ(digests(one), digests(other))
+
+
 def leaf_marks(leaves: Column) -> Column:
     """Distinct leaves and pairs of neighbouring leaves: words show edits in short texts, pairs tell long texts in one language apart."""
     flat = F.flatten(leaves)
@@ -47,9 +71,24 @@ def leaf_marks(leaves: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of equal marks in the tree that has more, between 0 and 1; 1 for equal marks or none."""
-    most = F.greatest(F.size(one), F.size(other))
-    return F.when(most == 0, 1.0).otherwise(F.size(F.array_intersect(one, other)) / most)
+    """How alike two trees are by their leaves, between 0 and 1.
+
+    The larger of two shares: distinct marks that both have, which finds moved text, and leaves in
+    the beginning and end that both have, repeats included, which also holds for repetitive text.
+    """
+    def shared(marks: Column) -> Column:
+        most = F.greatest(F.size(marks["one"]), F.size(marks["other"]))
+        return F.when(most == 0, 1.0).otherwise(F.size(F.array_intersect(marks["one"], marks["other"])) / most)
+
+    def kept_ends(flat: Column) -> Column:
+        # The first place where two arrays differ; the shorter one is followed by nulls.
+        same = lambda x, y: F.array_position(F.zip_with(x, y, lambda p, q: p.eqNullSafe(q)), F.lit(False)) - 1
+        kept = same(flat["one"], flat["other"]) + same(F.reverse(flat["one"]), F.reverse(flat["other"]))
+        longest = F.greatest(F.size(flat["one"]), F.size(flat["other"]))
+        return F.when(longest == 0, 1.0).otherwise(F.least(F.size(flat["one"]), F.size(flat["other"]), kept) / longest)
+
+    both = lambda kind: F.array(F.struct(kind(one).alias("one"), kind(other).alias("other")))
+    return F.greatest(F.transform(both(leaf_marks), shared)[0], F.transform(both(F.flatten), kept_ends)[0])
 
 
 def with_next_text(docs: DataFrame, columns: list[str], ranges: int | None = None) -> DataFrame:
@@ -89,13 +128,12 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = with_next_text(docs, ["text"])
     trees = docs.withColumn("edited", edited_text(F.col("text"), F.col("next_text")))
     trees = trees.withColumns({"leaves": merkle_leaves(F.col("text")), "edited_leaves": merkle_leaves(F.col("edited")), "next_leaves": merkle_leaves(F.col("next_text"))})
-    trees = trees.withColumns({"marks": leaf_marks(F.col("leaves")), "edited_marks": leaf_marks(F.col("edited_leaves")), "next_marks": leaf_marks(F.col("next_leaves"))})
     return trees.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         fingerprint(F.col("leaves")).alias("fingerprint"),
         fingerprint(F.col("edited_leaves")).alias("edited_fingerprint"),
-        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
-        likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
+        likeness(F.col("leaves"), F.col("edited_leaves")).alias("near_edited"),
+        likeness(F.col("leaves"), F.col("next_leaves")).alias("near_next"),
     )

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.textbytes import LOWER, row_slices, text_bytes, with_fields
+from shoplens.llm.textbytes import LOWER, keeps_other_columns, row_slices, text_bytes, with_fields
 
 UNKNOWN = "und"
 SAMPLE_DOCS = 60
@@ -34,7 +34,9 @@ def training_samples(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int =
     usable = labelled.where("lang is not null and text rlike '\\\\p{L}'")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("lang", "doc_id").withColumn("at", F.row_number().over(order)).where(F.col("at") <= docs)
-    texts = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("lang", "doc_id", F.substring("text", 1, chars).alias("text"))
+    # A hashed place in the whole text: openings are often the same on all pages of a site.
+    place = (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - chars + 1, F.lit(1))) + 1).cast("int")
+    texts = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("lang", "doc_id", F.substring("text", place, F.lit(chars)).alias("text"))
     found: dict[str, list[str]] = {}
     for lang, _, text in sorted(texts.collect()):
         found.setdefault(lang, []).append(text)
@@ -128,6 +130,7 @@ def phrase_costs(data: np.ndarray, offsets: np.ndarray, samples: dict[str, bytes
     return costs
 
 
+@keeps_other_columns("text")
 def identify_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     """Add lang_pred and score to documents; `samples` holds labelled text per language.
 

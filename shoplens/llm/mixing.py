@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.textbytes import keeps_other_columns
 from shoplens.session import shared_dir
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -86,6 +87,7 @@ def _keyed(docs: DataFrame, seed: int) -> DataFrame:
     return docs.withColumn("mix_key", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 2))
 
 
+@keeps_other_columns("doc_id", "source", "size")
 def mix_sources(sized: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """Add source_size, target and taken to documents with doc_id, source and size (words).
 
@@ -105,6 +107,7 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs
     return joined.withColumn("taken", taken.cast("long")).drop("of", "mix_key", "epochs", "last_key", "last_words", "last_size")
 
 
+@keeps_other_columns("doc_id", "source", "text")
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """The mix itself: whole documents, repeated or left out as their source's target asks.
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.textbytes import TILE_BYTES, RangeHash, by_bucket, row_slices, text_bytes, with_fields
+from shoplens.llm.textbytes import TILE_BYTES, RangeHash, by_bucket, keeps_other_columns, row_slices, text_bytes, with_fields
 from shoplens.session import shared_dir
 
 MIN_BYTES = 400
@@ -280,6 +280,7 @@ def repeated_starts(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     return found.unionByName(settled).where("length(repeated) > 0").groupBy("row_key").agg(F.collect_list("repeated").alias("repeated"))
 
 
+@keeps_other_columns("doc_id", "text")
 def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     """Add to documents what is left of their text without repeated strings, and what was removed.
 

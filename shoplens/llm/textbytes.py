@@ -7,15 +7,17 @@ time, so words, shingles and text windows are hashed with a few numpy passes.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_ASIDE = "columns_set_aside"
 SLICE_BYTES = 4 << 20
 TILE_BYTES = 1 << 20
 
@@ -133,6 +135,24 @@ def by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]
         yield int(bucket[part[0]]), part
 
 
+def keeps_other_columns(*needed: str) -> Callable:
+    """Set all columns but the needed ones aside while a function works on a frame, so that none can clash with its own."""
+
+    def wrap(work: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(work)
+        def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+            others = [F.col(f"`{c}`") for c in df.columns if c not in needed]
+            if not others:
+                return work(df, *args, **kwargs)
+            found = work(df.select(*needed, F.struct(*others).alias(_ASIDE)), *args, **kwargs)
+            added = [c for c in found.columns if c not in (*needed, _ASIDE)]
+            return found.select(*[c if c in needed else F.col(f"{_ASIDE}.`{c}`") for c in df.columns if c not in added], *added)
+
+        return run
+
+    return wrap
+
+
 def with_fields(df: DataFrame, more: str) -> StructType:
     """The schema of a frame with more fields behind its own."""
     return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])

@@ -38,7 +38,8 @@ _INDEX_MAGIC, _TABLE_MAGIC, _SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _CHECKSUMS = 0x80
 _FOOTER = struct.Struct("<IBI")
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
-_INDEX = np.dtype([("doc_id", "<i8"), ("end", "<i8")])
+_INDEX = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("end", "<i8")])
+_LAST_ID = (1 << 63) - 1
 
 
 class ByteTokenizer:
@@ -116,7 +117,7 @@ def _skippable(magic: int, content: bytes) -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
 
-def write_token_file(out, documents: Iterable[tuple[int, bytes]], frame_bytes: int = FRAME_BYTES) -> tuple[int, int]:
+def write_token_file(out, documents: Iterable[tuple[int | None, bytes]], frame_bytes: int = FRAME_BYTES) -> tuple[int, int]:
     """Write (doc_id, packed ids) pairs to a binary stream; returns the numbers of documents and ids."""
     packer = zstandard.ZstdCompressor(level=3)
     index, frames, held, end = [], [], [], 0
@@ -135,7 +136,7 @@ def write_token_file(out, documents: Iterable[tuple[int, bytes]], frame_bytes: i
         held.append(ids)
         size += len(ids)
         end += len(ids) // 4
-        index.append((doc_id, end))
+        index.append((_LAST_ID if doc_id is None else doc_id, doc_id is None, end))
     flush()
     out.write(_skippable(_INDEX_MAGIC, packer.compress(np.array(index, _INDEX).tobytes())))
     table = np.array(frames, _ENTRY).tobytes()
@@ -169,23 +170,26 @@ class TokenFile:
             raise ValueError(f"frame {k} is damaged")
         return np.frombuffer(content, "<u4")
 
-    def documents(self, rows: Iterable[int] | None = None) -> Iterator[tuple[int, int, np.ndarray]]:
+    def doc_id(self, row: int) -> int | None:
+        return None if self.index["no_id"][row] else int(self.index["doc_id"][row])
+
+    def documents(self, rows: Iterable[int] | None = None) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """(doc_id, start in the file, ids) of the documents at the given places of the index, or of all."""
         at, ids = -1, np.empty(0, "<u4")
         for row in range(len(self.index)) if rows is None else rows:
             start, end = int(self.starts[row]), int(self.starts[row + 1])
             if start == end:
-                yield int(self.index["doc_id"][row]), start, ids[:0]
+                yield self.doc_id(row), start, ids[:0]
                 continue
             k = int(np.searchsorted(self.ids_at, start, side="right")) - 1
             if k != at:
                 at, ids = k, self.frame(k)
-            yield int(self.index["doc_id"][row]), start, ids[start - self.ids_at[k] : end - self.ids_at[k]]
+            yield self.doc_id(row), start, ids[start - self.ids_at[k] : end - self.ids_at[k]]
 
     def find(self, doc_id: int) -> list[np.ndarray]:
         """Ids of each document with this id; the index must be in ascending order."""
-        first, last = np.searchsorted(self.index["doc_id"], [doc_id, doc_id + 1])
-        return [ids for _, _, ids in self.documents(range(first, last))]
+        first, last = (np.searchsorted(self.index["doc_id"], doc_id, side) for side in ("left", "right"))
+        return [ids for found, _, ids in self.documents(range(first, last)) if found == doc_id]
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int = END_OF_TEXT) -> DataFrame:
@@ -193,14 +197,14 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int = E
 
     Returns the list of files, in order: file, first_doc, n_docs, start (ids in all files
     before) and n_ids. A null text counts as empty and gives the end id alone; documents
-    without an id are left out; equal ids are all kept. A repeated or failed attempt of a
+    without an id come last; equal ids are all kept. A repeated or failed attempt of a
     task leaves a file of its own that is not in the list. `folder` must be a place that all
     executors reach (a URI that pyarrow understands, or a path).
     """
     folder = folder if "://" in folder else f"file://{os.path.abspath(folder.removeprefix('file:'))}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first = byte_tokenizer(tokenizer), []
+        encoder, first = byte_tokenizer(tokenizer), []  # the first document's id, once there is one
 
         def encoded() -> Iterator[tuple[int, bytes]]:
             for batch in row_slices(batches):
@@ -215,12 +219,13 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int = E
         with store.open_output_stream(f"{path}/{name}", compression=None) as out:
             n_docs, n_ids = write_token_file(out, encoded())
         if n_docs:
-            yield pa.RecordBatch.from_pydict({"file": [f"{folder}/{name}"], "first_doc": first, "n_docs": [n_docs], "n_ids": [n_ids]})
+            yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array(first, pa.int64()), pa.array([n_docs]), pa.array([n_ids])], names=["file", "first_doc", "n_docs", "n_ids"])
 
-    ordered = docs.where("doc_id is not null").select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    order = F.col("doc_id").asc_nulls_last()
+    ordered = docs.select("doc_id", "text").repartitionByRange(order).sortWithinPartitions(order)
     written = ordered.mapInArrow(run, "file string, first_doc long, n_docs long, n_ids long").collect()
     rows, start = [], 0
-    for file, first_doc, n_docs, n_ids in sorted(written, key=lambda row: row["first_doc"]):
+    for file, first_doc, n_docs, n_ids in sorted(written, key=lambda row: (row["first_doc"] is None, row["first_doc"])):
         rows.append((file, first_doc, n_docs, start, n_ids))
         start += n_ids
     return docs.sparkSession.createDataFrame(rows, "file string, first_doc long, n_docs long, start long, n_ids long")

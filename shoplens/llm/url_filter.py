@@ -14,6 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.textbytes import keeps_other_columns
 from shoplens.session import shared_dir
 
 TRAINING_ROWS = 20_000
@@ -91,7 +92,8 @@ def _suffix_shares(training: DataFrame) -> Column:
     return F.coalesce(F.element_at(known, F.col("host_suffix")), F.lit(overall))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url", key: str = "page_id", training_rows: int = TRAINING_ROWS) -> DataFrame:
+@keeps_other_columns("page_id", "url")
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Add host, path, rule and verdict to pages.
 
     The longest fitting rule decides. For other URLs a boosted-tree model decides, trained
@@ -101,10 +103,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url"
     names of the added ones are replaced; all rows stay.
     """
     shared_dir(pages.sparkSession)
-    judged = with_host_and_path(pages.drop("rule", "verdict", "host", "path"), url)
+    judged = with_host_and_path(pages.drop("rule", "verdict", "host", "path"), "url")
     judged = judged.withColumns({"rule": matching_rule(rules, "text"), "rule_verdict": matching_rule(rules, "verdict")})
-    labelled = judged.where("rule_verdict is not null").orderBy(F.xxhash64(key), url).limit(training_rows)
-    labelled = with_features(labelled.select(F.col(url).alias("url"), "host", "path", (F.col("rule_verdict") == "block").cast("double").alias("label"))).coalesce(1).checkpoint()
+    labelled = judged.where("rule_verdict is not null").orderBy(F.xxhash64("page_id"), "url").limit(training_rows)
+    labelled = with_features(labelled.select("url", "host", "path", (F.col("rule_verdict") == "block").cast("double").alias("label"))).coalesce(1).checkpoint()
     classes = [row["label"] for row in labelled.select("label").distinct().collect()]
     if len(classes) < 2:
         only = "block" if classes == [1.0] else "allow"
@@ -114,7 +116,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url"
     trees = GBTClassifier(featuresCol="url_features", labelCol="label", predictionCol="url_class", maxIter=10, maxDepth=4, seed=11)
     trees = trees.setRawPredictionCol("url_raw").setProbabilityCol("url_probability")
     model = trees.fit(assembler.transform(labelled.withColumn("blocked_suffix_share", share)).select("url_features", "label"))
-    scored = model.transform(assembler.transform(with_features(judged, url).withColumn("blocked_suffix_share", share)))
+    scored = model.transform(assembler.transform(with_features(judged).withColumn("blocked_suffix_share", share)))
     by_trees = F.when(F.col("url_class") == 1.0, "block").otherwise("allow")
     return scored.withColumn("verdict", F.coalesce("rule_verdict", by_trees)).select(*judged.drop("rule_verdict").columns, "verdict")
 

@@ -91,11 +91,29 @@ def test_fingerprints_follow_edits(spark, odd_texts):
 def test_near_copies_are_alike_at_every_length(spark):
     # Near copies of 398 and 402 characters, a text cut from 500 to 385, a long one with its last quarter replaced, a short one, and unrelated texts.
     text, other = (" ".join(f"{word}{k % 400}" for k, word in enumerate(prose(seed, 900).split())) for seed in (7, 8))
-    pairs = [(text[:398], text[:398] + " too"), (text[:500], text[:375] + "ten letter"), (text, text[: len(text) * 3 // 4] + other[: len(text) // 4]), ("one two three four", "one two three five"), (text, other)]
-    marks = lambda name: fingerprints.leaf_marks(fingerprints.merkle_leaves(F.col(name)))
+    pairs = [(text[:398], text[:398] + " too"), (text[:500], text[:375] + "ten letter"), (text, text[: len(text) * 3 // 4] + other[: len(text) // 4]), ("one two three four", "one two three five"), (text, other), ("ab ab " * 400, "ab ab " * 300 + "cd cd " * 100)]
+    leaves = lambda name: fingerprints.merkle_leaves(F.col(name))
     docs = spark.createDataFrame([(k, *pair) for k, pair in enumerate(pairs)], "k int, one string, other string")
-    got = dict(docs.select("k", fingerprints.likeness(marks("one"), marks("other"))).collect())
+    got = dict(docs.select("k", fingerprints.likeness(leaves("one"), leaves("other"))).collect())
     assert got[0] > 0.9 and got[1] > 0.7 and got[2] > 0.5 and got[3] > 0.6 and got[4] < 0.1
+    assert abs(got[5] - 0.75) < 0.01  # repeats count
+
+
+def test_digests_locate_an_edit(spark):
+    lines = [prose(k, 12).replace("\n", "") for k in range(30)]
+    edited = [*lines[:19], lines[19] + " more", *lines[20:]]
+    prints = [fingerprints.fingerprint(fingerprints.merkle_leaves(F.lit("\n".join(text)))) for text in (lines, edited)]
+    row = spark.range(1).select(fingerprints.differing_sections(*prints).alias("sections"), fingerprints.differing_paragraphs(*prints).alias("paragraphs")).first()
+    assert (row["sections"], row["paragraphs"]) == ([2], [19])
+
+
+@pytest.mark.parametrize("work, column", [
+    (lambda docs: repeats.remove_repeats(docs, 200), "row_key"), (lambda docs: language.identify_language(docs, {"en": b"some text"}), "has_letter"),
+    (lambda docs: mixing.mix_sources(docs.withColumn("size", F.lit(3))), "mix_key"), (mixing.mixed_documents, "mix_copies"),
+])
+def test_other_columns_stay(spark, work, column):
+    docs = spark.createDataFrame([(k, f"some text {k}", "web", f"own {k}") for k in range(5)], f"doc_id long, text string, source string, {column} string")
+    assert {r[column] for r in work(docs).select(column).collect()} <= {f"own {k}" for k in range(5)}
 
 
 def test_pieces_equal_the_library(spark, odd_texts):
@@ -114,9 +132,10 @@ def test_token_files_round_trip(spark, odd_texts, scratch_dir):
     file = tokenizer_file(token_files.TOKENIZER)
     tokenizer = token_files.ByteTokenizer(file).tokenizer
     want = {doc_id: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for doc_id, text in odd_texts}
-    files = token_files.write_tokens(spark.createDataFrame(odd_texts, SCHEMA), os.path.join(scratch_dir, "ids"), file)
+    want[None] = [*tokenizer.encode("without an id", add_special_tokens=False).ids, 2]
+    files = token_files.write_tokens(spark.createDataFrame([(None, "without an id"), *odd_texts], SCHEMA), os.path.join(scratch_dir, "ids"), file)
     start = 0
-    for row in token_files.read_tokens(files).orderBy("doc_id").collect():
+    for row in token_files.read_tokens(files).orderBy(F.asc_nulls_last("doc_id")).collect():
         assert (row["start"], np.frombuffer(row["token_ids"], "<u4").tolist()) == (start, want[row["doc_id"]])
         start += len(want[row["doc_id"]])
     first = files.first()["file"]
