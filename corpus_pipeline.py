@@ -29,8 +29,11 @@ def _packed(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null, empty and letterless texts."""
-    found = identify_language(_packed(docs, "text"), training_samples(docs))
+    """Drop documents without a language: null, empty and letterless texts. Without any labelled text, others stay."""
+    samples = training_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    found = identify_language(_packed(docs, "text"), samples)
     return found.where(F.col("lang_pred") != UNKNOWN).select("document.*")
 
 
