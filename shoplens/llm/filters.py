@@ -6,15 +6,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 24
 
 
 def name_filter(names: DataFrame) -> np.ndarray:
-    """Bits that are set for all values of `name` and, by chance, for some others; 8 MB at any number of names."""
+    """Bits that are set for all values of `name` and, by chance, for some others; 2 MB at any number of names."""
     slot, bit = F.expr(f"shiftright(name & {FILTER_BITS - 1}L, 6)"), F.expr("shiftleft(1L, int(name & 63L))")
-    slots = names.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    slots = names.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(FILTER_BITS >> 6, np.uint64)
-    bits[slots["slot"].to_numpy(np.int64)] = slots["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[slots["slot"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
     return bits
 
 

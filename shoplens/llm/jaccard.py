@@ -31,6 +31,7 @@ COMMON_TOKENS = 1 << 18
 BLOCK_SETS = 1000
 PAIRS_AT_ONCE = 1 << 17
 BROADCAST_ROWS = 2_000_000
+SKETCHED_ROWS = 1000
 _SKETCH_WORDS = 16
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -85,7 +86,7 @@ def _describe(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
     """For each text its set's id, size, sketch and the tokens that any similar set shares one of."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches):
+        for batch in row_slices(batches, rows=SKETCHED_ROWS):
             hashes, starts = shingle_sets(*text_bytes(batch.column("text")), words, common)
             sizes = np.diff(starts)
             rows = np.repeat(np.arange(len(sizes)), sizes)

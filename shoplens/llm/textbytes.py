@@ -82,16 +82,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def row_slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about `limit` bytes of text, or one longer text."""
+def row_slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about `limit` bytes of text, or one longer text, and at most `rows` rows."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(text))
         start = 0
         while start < batch.num_rows:
             stop = int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1
-            stop = min(batch.num_rows, max(stop, start + 1))
+            stop = min(batch.num_rows, start + rows, max(stop, start + 1))
             yield batch.slice(start, stop - start)
             start = stop
+    # The worker process lives on; what Arrow holds in reserve would add up over stages.
+    pa.default_memory_pool().release_unused()
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
