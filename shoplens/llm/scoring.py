@@ -1,8 +1,7 @@
 """Score texts with a probabilistic suffix tree over words.
 
-Contexts are the last words before a word, as many as the training texts bear out: a context
-is kept if its next words diverge enough from what the context one shorter predicts, and
-contexts grow until no length has one to keep. A word's probability comes from the longest
+Contexts are the last words before a word, up to the tree's depth: a context is kept if its
+next words diverge enough from what the context one shorter predicts. A word's probability comes from the longest
 kept context, smoothed with all shorter ones down to the plain word counts.
 
 Contexts and words behind them are named by hashes and stay distributed. The log-probability
@@ -28,6 +27,8 @@ from shoplens.session import shared_dir
 COUNTED_SHARE = 1e-5
 LEAST_CONTEXT, LEAST_RUN = 8, 2
 MIN_GAIN = 2.0
+# Copies of whole texts would make contexts as long as the texts; each length is a pass over all of them.
+MOST_CONTEXT = 6
 BUCKET_BYTES = 24 << 20
 _DISCOUNT = 0.5
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
@@ -145,15 +146,15 @@ def _single_words(counts: DataFrame, n_texts: int, room: int) -> DataFrame:
     return runs.where(F.col("n") >= LEAST_RUN).withColumn("log_p", F.log((F.col("n") + 1) / room))
 
 
-def _grow_tree(training: DataFrame, words: DataFrame) -> tuple[DataFrame | None, int]:
+def _grow_tree(training: DataFrame, words: DataFrame, depth: int) -> tuple[DataFrame | None, int]:
     """The terms (name, n, term) of all runs that the tree knows, and the length of the longest.
 
     A run in a kept context adds what it gains over its suffix; a kept context adds, for
     the token behind it, the share that is left to shorter contexts. Runs that gain take that
     share back.
     """
-    context, level, terms, length = training.sparkSession.sparkContext, words, None, 1
-    while True:
+    context, level, terms, longest = training.sparkSession.sparkContext, words, None, 1
+    for length in range(1, depth + 1):
         contexts = level.where(F.col("n") >= LEAST_CONTEXT).select("name", F.col("n").alias("total"))
         filters = [context.broadcast(name_filter(names)) for names in (contexts, level)]
         runs = _run_counts(training, length + 1, *filters)
@@ -166,13 +167,16 @@ def _grow_tree(training: DataFrame, words: DataFrame) -> tuple[DataFrame | None,
         rated = contexts.join(sums, "name").withColumn("rest", 1 - (F.col("seen") - _DISCOUNT * F.col("kinds")) / F.col("total"))
         gain = F.col("own") - F.col("seen") * F.log("total") + (F.col("total") - F.col("seen")) * F.log("rest")
         kept = rated.where(gain > MIN_GAIN * F.col("kinds")).select(F.col("name").alias("context"), "total", "rest").checkpoint()
-        if kept.isEmpty():
-            return terms, length
-        length += 1
         own = F.log((F.col("n") - _DISCOUNT) / F.col("total") + F.col("rest") * F.exp("shorter"))
         level = runs.join(kept, "context", "left").select("name", "n", F.coalesce(own, "shorter").alias("log_p"), (own - F.col("shorter") - F.log("rest")).alias("term")).checkpoint()
+        if level.isEmpty():
+            break
+        if kept.isEmpty():
+            continue  # longer contexts may still diverge
+        longest = length + 1
         found = level.where("term is not null").select("name", "n", "term").unionByName(kept.select(F.col("context").alias("name"), F.col("total").alias("n"), F.log("rest").alias("term")))
         terms = found if terms is None else terms.unionByName(found)
+    return terms, longest
 
 
 def _packed(terms: DataFrame, buckets: int) -> DataFrame:
@@ -192,12 +196,12 @@ _ANSWERED = "origin int, rows binary, sums binary, known binary, facts binary"
 _FACTS = np.dtype([("doc_id", "<i8"), ("null_id", "?"), ("n_tokens", "<i8"), ("n_known", "<i8"), ("base", "<f8"), ("gain", "<f8")])
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, depth: int = MOST_CONTEXT) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs`, learnt from `training`.
 
     Tokens are words (A-Z lower-cased, cut at ASCII white space) and one end for each text; a
     null text is empty. base_score is the log10 probability by add-one word counts, score
-    that by the tree. n_known counts tokens that the training texts have. Repeated rows are
+    that by the tree, whose contexts have up to `depth` words. n_known counts tokens that the training texts have. Repeated rows are
     scored each; without training texts nothing is known and both scores are 0.
     """
     spark = docs.sparkSession
@@ -208,7 +212,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = _word_counts(training, buckets).checkpoint()
     vocabulary = _vocabulary(counts, n_texts)
     room = vocabulary.total + vocabulary.distinct + 1
-    terms, longest = _grow_tree(training, _single_words(counts, n_texts, room).checkpoint())
+    terms, longest = _grow_tree(training, _single_words(counts, n_texts, room).checkpoint(), depth)
     often, often_terms, rare = np.empty(0, np.uint64), np.empty(0), None
     if terms is not None:
         frequent = F.col("n") >= COUNTED_SHARE * vocabulary.total
