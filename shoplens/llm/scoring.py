@@ -107,10 +107,14 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, texts, np.arange(len(tokens)) - (stops - sizes)[texts]
 
 
-def _longer(runs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Name of the run that has this context (all but its last token) and this suffix (all but its first)."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + suffix)
+
+
+def _longer(runs: np.ndarray) -> np.ndarray:
     """Names of the runs one token longer than the given ones, by the token that they end at."""
-    before = np.concatenate([runs[:1], runs[:-1]])
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+    return _joined(np.concatenate([runs[:1], runs[:-1]]), runs)
 
 
 def _run_counts(training: DataFrame, length: int, contexts: Broadcast, shorter: Broadcast) -> DataFrame:
@@ -121,16 +125,22 @@ def _run_counts(training: DataFrame, length: int, contexts: Broadcast, shorter:
             tokens, _, before = _tokens(batch)
             suffixes = tokens
             for _ in range(length - 2):
-                suffixes = _longer(suffixes, tokens)
+                suffixes = _longer(suffixes)
             at = np.flatnonzero(before >= length - 1)
             at = at[passes(contexts.value, suffixes[at - 1])]
             at = at[passes(shorter.value, suffixes[at])]
-            names, first, counts = np.unique(_longer(suffixes, tokens)[at], return_index=True, return_counts=True)
-            columns = (names, suffixes[at[first] - 1], suffixes[at[first]], counts)
-            yield pa.RecordBatch.from_arrays([pa.array(column.view(np.int64)) for column in columns], names=["name", "context", "suffix", "n"])
+            _, first, counts = np.unique(_longer(suffixes)[at], return_index=True, return_counts=True)
+            columns = (suffixes[at[first] - 1], suffixes[at[first]], counts)
+            yield pa.RecordBatch.from_arrays([pa.array(column.view(np.int64)) for column in columns], names=["context", "suffix", "n"])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = _joined(*(batch.column(k).to_numpy().view(np.uint64) for k in ("context", "suffix")))
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), *batch.columns], names=["name", *batch.schema.names])
 
-    counted = training.select("text").mapInArrow(run, "name long, context long, suffix long, n long")
-    return counted.groupBy("name").agg(F.sum("n").alias("n"), F.min("context").alias("context"), F.min("suffix").alias("suffix")).where(F.col("n") >= LEAST_RUN)
+    # Context and suffix tell a run; its name is made again where it is counted, to send less.
+    counted = training.select("text").mapInArrow(run, "context long, suffix long, n long").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= LEAST_RUN).mapInArrow(name, "name long, context long, suffix long, n long")
 
 
 def _single_words(counts: DataFrame, n_texts: int, room: int) -> DataFrame:
@@ -247,7 +257,7 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = MOST_CONTEXT)
             send(hashes[~known], owners[~known], False)
             names = tokens
             for length in range(1, longest + 1):
-                names = _longer(names, tokens) if length > 1 else names
+                names = _longer(names) if length > 1 else names
                 whole = before >= length - 1
                 runs, owner = names[whole], texts[whole]
                 at, here = _find(often, runs)
