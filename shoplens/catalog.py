@@ -13,6 +13,7 @@ from shoplens.plans import (
     activity,
     attribution,
     baskets,
+    churn,
     customers,
     details,
     early,
@@ -20,7 +21,9 @@ from shoplens.plans import (
     features,
     funnel,
     history,
+    journeys,
     kpis,
+    loading,
     marts,
     models,
     problems,
@@ -140,6 +143,11 @@ JOBS = {
     "conversion_drop_breakdown": details.conversion_drop_breakdown,
     "train_early_models": early.train_early_models,
     "review_profile_samples": details.review_profile_samples,
+    "load_shop_tables": loading.load_shop_tables,
+    "visit_transitions": journeys.visit_transitions,
+    "campaign_audience": details.campaign_audience,
+    "product_recommendations": baskets.product_recommendations,
+    "churn_scores": churn.churn_scores,
 }
 
 REFERENCE_SQL = {
@@ -222,6 +230,9 @@ REFERENCE_SQL = {
     "customer_detail": details.CUSTOMER_DETAIL_SQL,
     "cart_recovery_candidates": details.CART_RECOVERY_CANDIDATES_SQL,
     "conversion_drop_breakdown": details.CONVERSION_DROP_BREAKDOWN_SQL,
+    "visit_transitions": journeys.VISIT_TRANSITIONS_SQL,
+    "campaign_audience": details.CAMPAIGN_AUDIENCE_SQL,
+    "product_recommendations": baskets.PRODUCT_RECOMMENDATIONS_SQL,
 }
 
 # Jobs whose rows come in a defined order (compared in order, not as a set).

@@ -60,8 +60,8 @@ def _bucket(rank0: Column, n: Column, buckets: int) -> Column:
     return F.when(rank0 < big, F.floor(rank0 / (q + 1)) + 1).otherwise(r + F.floor((rank0 - big) / q) + 1).cast("int")
 
 
-def grouped_ntile(df: DataFrame, groups: Sequence[str], order: Sequence[Column], buckets: int, out_col: str) -> DataFrame:
-    """Add ``out_col`` = NTILE(buckets) within each group, for groups of any size, by one sort of all rows.
+def _placed(df: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Add ``_gn_rank`` (from 0) and ``_gn_n``, a row's place in its group and the group's size, by one sort of all rows.
 
     Rows are sorted by group first, so a group spans neighbouring partitions; its rows in
     earlier partitions and its first place in this one give a row's place in the group.
@@ -74,7 +74,24 @@ def grouped_ntile(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     before = whole.orderBy("_gn_pid").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(*groups, "_gn_pid", "_gn_first", F.coalesce(F.sum("_gn_cnt").over(before), F.lit(0)).alias("_gn_off"), F.sum("_gn_cnt").over(whole).alias("_gn_n"))
     rank0 = F.col("_gn_off") + F.col("_gn_mid") - F.col("_gn_first")
-    return placed.join(runs, [*groups, "_gn_pid"]).select(*df.columns, _bucket(rank0, F.col("_gn_n"), buckets).alias(out_col))
+    return placed.join(runs, [*groups, "_gn_pid"]).select(*df.columns, rank0.alias("_gn_rank"), "_gn_n")
+
+
+def grouped_ntile(df: DataFrame, groups: Sequence[str], order: Sequence[Column], buckets: int, out_col: str) -> DataFrame:
+    """Add ``out_col`` = NTILE(buckets) within each group, for groups of any size."""
+    placed = _placed(df, groups, order)
+    return placed.select(*df.columns, _bucket(F.col("_gn_rank"), F.col("_gn_n"), buckets).alias(out_col))
+
+
+def grouped_median(df: DataFrame, groups: Sequence[str], value: str, out_col: str) -> DataFrame:
+    """(groups, out_col) = exact median of ``value`` in each group as double, for groups of any size.
+
+    The mean of the middle two where a group has an even number of rows. Neither groups nor
+    values may be null.
+    """
+    placed = _placed(df.select(*groups, value), groups, [F.col(value)])
+    middle = placed.where("_gn_rank in ((_gn_n - 1) div 2, _gn_n div 2)")
+    return middle.groupBy(*groups).agg((F.sum(value).cast("double") / F.count("*")).alias(out_col))
 
 
 def global_sum_before(df: DataFrame, order: Sequence[Column], values: Sequence[str]) -> DataFrame:

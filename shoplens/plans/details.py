@@ -1,11 +1,11 @@
-"""Lists and pages for people at work: one shopper's page, carts to win back, where a conversion drop comes from."""
+"""Lists and pages for people at work: one shopper's page, carts to win back, whom to write to, where a conversion drop comes from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.columns import as_datetime, days_before, ts_lit
+from shoplens.functions.columns import as_datetime, date_lit, days_before, ts_lit
 from shoplens.functions.text import extract_stars
 from shoplens.operators.flags import flags_per_key
 from shoplens.operators.ntile import global_sum_before
@@ -45,6 +45,19 @@ def cart_recovery_candidates(spark: SparkSession, source: str | ShopTables, as_o
     ).orderBy("recovery_rank")
 
 
+def campaign_audience(spark: SparkSession, source: str | ShopTables, as_of=None) -> DataFrame:
+    """Shoppers whom each running campaign still has to reach: of its segment, untouched by it and not unsubscribed from any."""
+    t = shop_tables(spark, source)
+    touches, day = t.campaign_touches, date_lit(as_datetime(as_of))
+    running = touches.where((F.col("campaign_status") == "active") & (F.col("start_date") <= day) & (F.col("end_date").isNull() | (F.col("end_date") >= day)))
+    campaigns = running.groupBy("campaign_id").agg(F.first("campaign_name").alias("campaign_name"), F.first("target_segment").alias("target_segment"))
+    unsubscribed = touches.where("interaction_type = 'unsubscribed'").select("customer_id")
+    targets = F.explode(F.array_distinct(F.array_compact(F.array("segment", F.lit("All")))))
+    open_to = t.shoppers.join(unsubscribed, "customer_id", "left_anti").select("customer_id", "customer_code", "preferred_channel", targets.alias("target_segment"))
+    audience = open_to.join(campaigns, "target_segment").join(touches.select("campaign_id", "customer_id"), ["campaign_id", "customer_id"], "left_anti")
+    return audience.select("campaign_id", "campaign_name", "customer_id", "customer_code", "preferred_channel")
+
+
 def conversion_drop_breakdown(spark: SparkSession, source: str | ShopTables, as_of=None) -> DataFrame:
     """Conversion of the last week and of the three weeks before per device and per channel, with the reported problem."""
     t = shop_tables(spark, source)
@@ -92,6 +105,17 @@ FROM carts c LEFT JOIN shoppers s USING (customer_id) LEFT JOIN ({ABANDONMENT_RI
 WHERE cart_status = 'abandoned' AND c.created_at >= TIMESTAMP '2024-06-24' ORDER BY recovery_rank
 """
 
+CAMPAIGN_AUDIENCE_SQL = """
+WITH c AS (
+  SELECT DISTINCT campaign_id, campaign_name, target_segment FROM campaign_touches
+  WHERE campaign_status = 'active' AND start_date <= DATE '2024-07-01' AND (end_date IS NULL OR end_date >= DATE '2024-07-01')
+)
+SELECT campaign_id, campaign_name, customer_id, customer_code, preferred_channel FROM c JOIN shoppers s ON target_segment IN ('All', segment)
+WHERE NOT EXISTS (
+  SELECT 1 FROM campaign_touches i WHERE i.customer_id = s.customer_id AND (i.campaign_id = c.campaign_id OR interaction_type = 'unsubscribed')
+)
+"""
+
 CONVERSION_DROP_BREAKDOWN_SQL = f"""
 WITH e AS (
   SELECT session_id, event_type, event_timestamp >= TIMESTAMP '2024-06-24' AS recent, unnest([{{'d': 'device', 'v': device}}, {{'d': 'channel', 'v': channel}}]) AS place

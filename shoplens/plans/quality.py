@@ -115,26 +115,26 @@ def _range_violation(col: Column, lo, lo_inc, hi, hi_inc) -> Column:
     return col.isNotNull() & bad
 
 
-def _rules(checks: set[str]) -> dict[str, list[tuple[str, str, str, Column]]]:
-    """Per table: (check, column, rule, violation-count aggregate)."""
+def row_rules(checks: set[str]) -> dict[str, list[tuple[str, str, str, Column]]]:
+    """Per table: (check, column, rule, whether a row breaks it)."""
     out: dict[str, list[tuple[str, str, str, Column]]] = {}
 
-    def add(table, check, column, rule, agg):
-        out.setdefault(table, []).append((check, column, rule, agg))
+    def add(table, check, column, rule, broken):
+        out.setdefault(table, []).append((check, column, rule, broken))
 
     if "domain" in checks:
         for table, column, allowed in DOMAIN_RULES:
             c = F.col(column)
-            add(table, "domain", column, "allowed_values", F.count_if(c.isNotNull() & ~c.isin(*allowed)))
+            add(table, "domain", column, "allowed_values", c.isNotNull() & ~c.isin(*allowed))
     if "range" in checks:
         for table, column, rule, lo, lo_inc, hi, hi_inc in RANGE_RULES:
-            add(table, "range", column, rule, F.count_if(_range_violation(F.col(column), lo, lo_inc, hi, hi_inc)))
+            add(table, "range", column, rule, _range_violation(F.col(column), lo, lo_inc, hi, hi_inc))
     if "key" in checks:
         for table, column in UNIQUE_KEYS + REQUIRED:
-            add(table, "key", column, "not_null", F.count_if(F.col(column).isNull()))
+            add(table, "key", column, "not_null", F.col(column).isNull())
     if "length" in checks:
         for table, column, n in LENGTH_RULES:
-            add(table, "length", column, f"max_length_{n}", F.count_if(F.length(F.col(column)) > n))
+            add(table, "length", column, f"max_length_{n}", F.length(F.col(column)) > n)
     return out
 
 
@@ -160,8 +160,8 @@ def unique_key_counts(t: ShopTables) -> DataFrame:
 def column_rule_counts(t: ShopTables, checks: set[str]) -> DataFrame:
     """One aggregate pass per table, one output row per rule."""
     frames = [unique_key_counts(t)] if "key" in checks else []
-    for table, rules in _rules(checks).items():
-        agg = t[table].agg(*[a.cast("long").alias(f"r{i}") for i, (_, _, _, a) in enumerate(rules)])
+    for table, rules in row_rules(checks).items():
+        agg = t[table].agg(*[F.count_if(broken).alias(f"r{i}") for i, (_, _, _, broken) in enumerate(rules)])
         rows = F.array(*[
             F.struct(
                 F.lit(check).alias("check"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
