@@ -2,12 +2,14 @@
 
 Texts with equal sets are one class. Two sets that reach the threshold share a token among
 the first few of each, in an order that puts common tokens last, so classes meet in the index
-lists of those tokens. Two relations between sets save most comparisons:
+lists of those tokens. Lists with the same first set, their head, are read as one: near copies
+share many tokens, but meet once. Two relations between sets save most comparisons:
 
-* within a list, blocks of sets whose sizes or sketches can't reach the threshold are skipped;
-* each set is first compared with one set of its list. Sets that are highly similar to it
-  share its group, so a set's answers follow from those already computed for that group, and
-  only lists that still join different groups are read again, across groups.
+* within a list, sets whose sizes or sketches can't reach the threshold are skipped;
+* each set is first compared with the head. Sets that are highly similar to it share its
+  group, so a set's answers follow from those already computed for that group, and only lists
+  that still join different groups are read again: first for the closest set of another group
+  to each set, and at last for all that the groups found by then leave open.
 
 Lists of any length are cut into blocks, and pairs of blocks are compared apart.
 """
@@ -28,7 +30,7 @@ from shoplens.session import shared_dir
 WORDS = 4
 PERCENT = 85
 COMMON_TOKENS = 1 << 18
-BLOCK_SETS = 1000
+BLOCK_SETS = 4000
 PAIRS_AT_ONCE = 1 << 17
 BROADCAST_ROWS = 2_000_000
 SKETCHED_ROWS = 1000
@@ -167,14 +169,15 @@ def _comparable(lists: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percen
         yield np.repeat(minor[part], n[part]), np.repeat(low[part], n[part]) + inner
 
 
-def _across_groups(lists: DataFrame, percent: int) -> DataFrame:
+def _across_groups(lists: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs of sets in different groups that may reach the threshold, from index lists cut into pairs of blocks.
 
-    `lists` has token, n_blocks, set_id, n_shingles, sketch and component.
+    `lists` has head, n_blocks, set_id, n_shingles, sketch and component. With `closest`, each
+    set gives one pair at most in each of its blocks, the one with the most similar sketch.
     """
     block = F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int")
     blocks = lists.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    keys = ["token", "low", "high"]
+    keys = ["head", "low", "high"]
     dealt = blocks.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "n_blocks")
     dealt = dealt.repartition(*keys).sortWithinPartitions(*keys, "n_shingles")
 
@@ -190,7 +193,10 @@ def _across_groups(lists: DataFrame, percent: int) -> DataFrame:
                 one, other = one[keep], other[keep]
                 differ = np.bitwise_count(sketches[one] ^ sketches[other]).sum(axis=1, dtype=np.int64)
                 both = sizes[one] + sizes[other]
-                keep = (both - differ) * 100 >= (both + differ) * percent
+                keep = np.flatnonzero((both - differ) * 100 >= (both + differ) * percent)
+                if closest:
+                    keep = keep[np.argsort(differ[keep] / both[keep], kind="stable")]
+                    keep = keep[np.unique(one[keep], return_index=True)[1]]
                 a, b = ids[one[keep]], ids[other[keep]]
                 pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -225,21 +231,24 @@ def jaccard_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     copies = sets.select("doc_id", "set_id").join(_if_small(classes.where("n_rows > 1").selectExpr("set_id", "doc_id as first_id")), "set_id").where("doc_id <> first_id").select("doc_id", "set_id").checkpoint()
     one_each = sets.join(_if_small(copies), ["doc_id", "set_id"], "anti")
     entries = one_each.select("set_id", F.explode("tokens").alias("token"))
-    lists = entries.groupBy("token").agg(F.count("*").alias("length"), F.min("set_id").alias("head")).where("length > 1").checkpoint()
-    members = entries.join(_if_small(lists), "token").select("token", "length", "set_id", "head").checkpoint()
+    lists = entries.groupBy("token").agg(F.count("*").alias("length"), F.min("set_id").alias("head")).where("length > 1").select("token", "head").checkpoint()
+    members = entries.join(_if_small(lists), "token").select("head", "set_id").distinct().checkpoint()
 
     facts = one_each.select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
     side = lambda name: facts.selectExpr(f"set_id as {name}", f"n_shingles as {name}_n", f"sketch as {name}_sketch")
-    stars = members.where("set_id <> head").selectExpr("head as a", "set_id as b").distinct()
+    stars = members.where("set_id <> head").selectExpr("head as a", "set_id as b")
     stars = stars.join(side("a"), "a").join(side("b"), "b").where(_may_link(percent)).select("a", "b").checkpoint()
     links = _verified(stars, sets, docs, words, percent).checkpoint()
-    groups = components(links)
-
-    grouped = members.select("token", "length", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    open_lists = grouped.groupBy("token").agg(F.min("component").alias("one"), F.max("component").alias("other")).where("one <> other").select("token")
-    grouped = grouped.join(open_lists, "token").withColumn("n_blocks", F.ceil(F.col("length") / BLOCK_SETS).cast("int")).drop("length")
-    across = _across_groups(grouped.join(facts, "set_id"), percent).checkpoint()
-    links = links.unionByName(_verified(across, sets, docs, words, percent))
+    compared = stars
+    for closest in (True, False):
+        groups = components(links).withColumnRenamed("node", "set_id")
+        grouped = members.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        blocks = F.ceil(F.count("*") / BLOCK_SETS).cast("int")
+        still_open = grouped.groupBy("head").agg(F.min("component").alias("one"), F.max("component").alias("other"), blocks.alias("n_blocks")).where("one <> other").select("head", "n_blocks")
+        across = _across_groups(grouped.join(still_open, "head").join(facts, "set_id"), percent, closest)
+        across = across.join(compared.selectExpr("least(a, b) as a", "greatest(a, b) as b"), ["a", "b"], "left_anti").checkpoint()
+        compared = compared.union(across)
+        links = links.unionByName(_verified(across, sets, docs, words, percent)).checkpoint()
 
     groups = components(links).withColumnRenamed("node", "set_id")
     named = classes.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
