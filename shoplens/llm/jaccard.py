@@ -34,7 +34,8 @@ BLOCK_SETS = 4000
 PAIRS_AT_ONCE = 1 << 17
 BROADCAST_ROWS = 2_000_000
 SKETCHED_ROWS = 1000
-_SKETCH_WORDS = 16
+_LEAST_SKETCH = 16
+SKETCH_WORDS_AT_ONCE = 1 << 21
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -84,6 +85,41 @@ def _common_tokens(docs: DataFrame, words: int) -> np.ndarray:
     return np.sort(rows["token"].to_numpy(np.int64).view(np.uint64))
 
 
+def _sketches(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, whether the number of hashes in each of its slots is odd, as 64-bit words, and where each sketch starts.
+
+    A set has at least as many slots as hashes, in a power of two, so that long texts are told
+    apart as well as short ones. Slots of two sketches that differ bound the difference of the sets.
+    """
+    sizes = np.diff(starts)
+    words = np.maximum(_LEAST_SKETCH, 1 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64))
+    firsts = np.concatenate([[0], np.cumsum(words)])
+    slots = (hashes >> np.uint64(30)).astype(np.int64) & np.repeat(words * 64 - 1, sizes)
+    odd = np.bincount(np.repeat(firsts[:-1] * 64, sizes) + slots, minlength=firsts[-1] * 64) & 1
+    return np.packbits(odd.astype(np.uint8)).view("<i8"), firsts
+
+
+def _folded(words: np.ndarray, firsts: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
+    """Sketches of the given rows, brought to a common number of words."""
+    out = words[firsts[rows][:, None] + np.arange(width)]
+    lengths = firsts[rows + 1] - firsts[rows]
+    for place in range(width, int(lengths.max(initial=0)), width):
+        longer = np.flatnonzero(lengths > place)
+        out[longer] ^= words[(firsts[rows[longer]] + place)[:, None] + np.arange(width)]
+    return out
+
+
+def _slots_apart(words: np.ndarray, firsts: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many slots the sketches of each pair of rows differ."""
+    widths = np.minimum(firsts[one + 1] - firsts[one], firsts[other + 1] - firsts[other])
+    apart = np.zeros(len(one), np.int64)
+    for width in np.unique(widths):
+        pairs = np.flatnonzero(widths == width)
+        for part in np.array_split(pairs, len(pairs) * width // SKETCH_WORDS_AT_ONCE + 1):
+            apart[part] = np.bitwise_count((_folded(words, firsts, one[part], width) ^ _folded(words, firsts, other[part], width)).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    return apart
+
+
 def _describe(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
     """For each text its set's id, size, sketch and the tokens that any similar set shares one of."""
 
@@ -94,8 +130,7 @@ def _describe(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
             rows = np.repeat(np.arange(len(sizes)), sizes)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))])
             ids = mix(sums[starts[1:]] - sums[starts[:-1]] + sizes.astype(np.uint64))
-            bits = np.bincount(rows * 64 * _SKETCH_WORDS + (hashes >> np.uint64(54)).astype(np.int64), minlength=len(sizes) * 64 * _SKETCH_WORDS) & 1
-            sketches = np.packbits(bits.astype(np.uint8)).view("<i8")
+            sketches, firsts = _sketches(hashes, starts)
             first = np.arange(len(hashes)) - starts[rows] < (sizes - -(-percent * sizes // 100) + 1)[rows]
             lists = np.concatenate([[0], np.cumsum(np.bincount(rows[first], minlength=len(sizes)))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -103,7 +138,7 @@ def _describe(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
                     batch.column("doc_id"),
                     pa.array(ids.view(np.int64)),
                     pa.array(sizes.astype(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * _SKETCH_WORDS), pa.array(sketches)),
+                    pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), pa.array(sketches)),
                     pa.ListArray.from_arrays(pa.array(lists), pa.array(hashes[first].view(np.int64))),
                 ],
                 names=["doc_id", "set_id", "n_shingles", "sketch", "tokens"],
@@ -119,7 +154,12 @@ def _if_small(df: DataFrame) -> DataFrame:
 
 def _may_link(percent: int) -> Column:
     """Whether sizes and sketches of the sets a and b allow the threshold."""
-    differ = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    width = F.least(F.size("a_sketch"), F.size("b_sketch"))
+    slots = lambda sketch, at: F.transform(F.sequence(at, F.size(sketch), width), lambda place: F.get(sketch, place - 1))
+    fold = lambda sketch: F.when(F.size(sketch) == width, F.col(sketch)).otherwise(
+        F.transform(F.sequence(F.lit(1), width), lambda at: F.aggregate(slots(sketch, at), F.lit(0).cast("long"), lambda total, word: total.bitwiseXOR(word)))
+    )
+    differ = F.aggregate(F.zip_with(fold("a_sketch"), fold("b_sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
     both = F.col("a_n") + F.col("b_n")
     return (F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent) & ((both - differ) * 100 >= (both + differ) * percent)
 
@@ -186,12 +226,14 @@ def _across_groups(lists: DataFrame, percent: int, closest: bool) -> DataFrame:
             columns = [rows[name].to_numpy() for name in keys]
             lists = np.concatenate([[0], np.cumsum(np.any([c[1:] != c[:-1] for c in columns], axis=0))])
             ids, sizes, groups, own = (rows[name].to_numpy() for name in ("set_id", "n_shingles", "component", "block"))
-            sketches = rows["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, _SKETCH_WORDS)
+            words = rows["sketch"].combine_chunks()
+            firsts = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
+            words = words.flatten().to_numpy()
             apart = columns[1] != columns[2]
             for one, other in _comparable(lists, sizes, groups, percent):
                 keep = (groups[one] != groups[other]) & ~(apart[one] & (own[one] == own[other]))
                 one, other = one[keep], other[keep]
-                differ = np.bitwise_count(sketches[one] ^ sketches[other]).sum(axis=1, dtype=np.int64)
+                differ = _slots_apart(words, firsts, one, other)
                 both = sizes[one] + sizes[other]
                 keep = np.flatnonzero((both - differ) * 100 >= (both + differ) * percent)
                 if closest:

@@ -210,3 +210,36 @@ def test_scores_use_all_contexts_that_diverge(spark):
 @pytest.mark.parametrize("job", [repeats.remove_repeats, jaccard.jaccard_groups, lambda docs: scoring.score_texts(docs, docs), lambda docs: language.identify_language(docs, language.training_samples(docs)), mixing.mixed_documents])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
+
+
+def test_sketches_of_any_length_bound_the_difference():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64)) for n in (0, 1, 900, 1500, 5000)]
+    sets += [sets[-1][:4000], sets[-1][10:]]
+    starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    words, firsts = jaccard._sketches(np.concatenate(sets), starts)
+    one, other = (side.ravel() for side in np.meshgrid(np.arange(len(sets)), np.arange(len(sets))))
+    apart = jaccard._slots_apart(words, firsts, one, other)
+    real = np.array([len(np.setxor1d(sets[a], sets[b])) for a, b in zip(one, other)])
+    assert (apart <= real).all() and apart[(one == 4) & (other == 6)] == 10 and apart[(one == 4) & (other == 3)] > 1000
+
+
+def test_many_near_copies_lose_no_link(spark):
+    rng = np.random.default_rng(11)
+    texts = []
+    for group in range(12):
+        words = [f"w{group}x{n}" for n in rng.integers(0, 10**6, 120)]
+        for _ in range(12):
+            copy = list(words)
+            for place in rng.integers(0, 120, rng.integers(0, 5)):
+                copy[place] = f"n{rng.integers(0, 10**9)}"
+            texts.append(" ".join(copy))
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    found = jaccard.jaccard_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == dict(enumerate(root))
