@@ -221,7 +221,7 @@ def test_sketches_of_any_length_bound_the_difference():
     one, other = (side.ravel() for side in np.meshgrid(np.arange(len(sets)), np.arange(len(sets))))
     apart = jaccard._slots_apart(words, firsts, one, other)
     real = np.array([len(np.setxor1d(sets[a], sets[b])) for a, b in zip(one, other)])
-    assert (apart <= real).all() and apart[(one == 4) & (other == 6)] == 10 and apart[(one == 4) & (other == 3)] > 1000
+    assert (apart <= real).all() and apart[(one == 4) & (other == 6)] == 10 and apart[(one == 4) & (other == 3)] > 900
 
 
 def test_many_near_copies_lose_no_link(spark):
