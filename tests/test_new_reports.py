@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from shoplens.operators.ntile import grouped_median
+from shoplens.plans.baskets import product_recommendations
 from shoplens.plans.churn import churn_scores, shopper_pasts
 from shoplens.plans.details import campaign_audience
 from shoplens.plans.journeys import event_steps
@@ -84,3 +85,11 @@ def test_churn_scores_rank_shoppers_and_ignore_the_future(spark, sf001, empty, s
     known = t.replace(shop_orders=t.shop_orders.where(F.col("order_date") < F.lit(at)), visits=t.visits.where(F.col("session_start") < F.lit(at)))
     assert sorted(churn_scores(spark, known, at, output_dir=scratch_dir).collect()) == sorted(scores.collect())
     assert churn_scores(spark, empty, output_dir=scratch_dir).isEmpty()
+
+
+def test_recommendations_send_no_row_per_purchase_and_like_product(spark, sf001):
+    whole = product_recommendations(spark, sf001)
+    assert "sum(likeness" not in whole._jdf.queryExecution().executedPlan().toString()
+    rows = {row[:3]: row.score for row in whole.collect()}
+    blocks = {row[:3]: row.score for row in product_recommendations(spark, sf001, block_purchases=50).collect()}
+    assert rows and blocks == pytest.approx(rows, abs=2e-6)
