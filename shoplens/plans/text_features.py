@@ -44,8 +44,14 @@ ENGLISH_STOP_WORDS = (
 
 
 def doc_terms(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, term, tf) for every term occurring in a document."""
-    tok = docs.select(
+    """(id, term, tf) for every term occurring in a document.
+
+    Whole texts are dealt by id before they are cut, so all that is counted or scaled by
+    document stays where it is; terms would take many times the room on their way.
+    """
+    # A number of partitions of its own keeps short texts, whose terms are much more, from being put into few tasks.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tok = docs.select(id_col, text_col).repartition(partitions, id_col).select(
         F.col(id_col), F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TOKEN_PATTERN), 0).alias("_tokens")
     )
     tok = StopWordsRemover(inputCol="_tokens", outputCol="_kept", stopWords=list(ENGLISH_STOP_WORDS)).transform(tok)

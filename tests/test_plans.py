@@ -40,3 +40,11 @@ def test_key_checks_without_expand(spark, sf001):
     from shoplens.plans import quality
 
     assert "Expand" not in plan(quality.dq_key(spark, sf001))
+
+
+def test_term_weights_deal_documents_once(spark):
+    from shoplens.plans.text_features import apply_vocabulary, doc_terms
+
+    docs = spark.createDataFrame([(1, "red lamp")], "id long, text string")
+    words = spark.createDataFrame([("lamp", 0, 1.0)], "term string, idx int, idf double")
+    assert plan(apply_vocabulary(doc_terms(docs, "id", "text"), words, "id")).count("Exchange hashpartitioning") == 1
