@@ -258,12 +258,11 @@ def _sentiment_data(spark: SparkSession, t: ShopTables):
         F.xxhash64(F.col("_src_file"), F.col("_src_row")).alias("doc_id"), "full_text",
         F.col("sentiment_target").alias("label"),
     ).withColumn("is_test", is_test(F.xxhash64("full_text")))  # copies of a review share a side
-    docs = keyed.select("doc_id", "full_text", F.col("label").cast("double").alias("label"), "is_test")
-    terms = doc_terms(docs, "doc_id", "full_text")
+    # The export is cleaned once, for the vocabulary and the vectors.
+    docs = frozen(keyed.select("doc_id", "full_text", F.col("label").cast("double").alias("label"), "is_test"))
     train_docs = docs.where(~F.col("is_test"))
-    train_terms = terms.join(train_docs.select("doc_id"), "doc_id", "left_semi")
-    vocab = fit_vocabulary(train_terms, train_docs.agg(F.count(F.lit(1)).alias("n")))
-    weights = apply_vocabulary(terms, vocab, "doc_id")
+    vocab = frozen(fit_vocabulary(doc_terms(train_docs, "doc_id", "full_text"), train_docs.agg(F.count(F.lit(1)).alias("n"))))
+    weights = apply_vocabulary(doc_terms(docs, "doc_id", "full_text"), vocab, "doc_id")
     vectors = tfidf_vectors(docs, "doc_id", weights)
     n = vectors.count()
     if n < MIN_TRAINING_ROWS:

@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from test_plans import plan
 
 from shoplens.plans import features, models
 from shoplens.plans.review_feed import cleaned_reviews
@@ -55,6 +56,11 @@ def test_sentiment_model_and_scores(spark, sf001, tmp_path):
     largest_class = targets.max() / targets.sum()
     bayes = models.sentiment_naive_bayes(spark, sf001).first()
     for found in (summary, bayes):
+def test_review_export_is_cleaned_once(spark, sf001):
+    vocabulary, _ = models._sentiment_data(spark, shop_tables(spark, sf001))
+    assert "FileScan" not in plan(vocabulary)
+
+
         assert 0 <= found.weighted_f1 <= 1 and found.accuracy > largest_class + 0.1
     terms = models.sentiment_top_terms(spark, sf001).toPandas()
     assert sorted(terms["class"].unique()) == ["Negative", "Neutral", "Positive"]
