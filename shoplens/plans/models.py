@@ -88,6 +88,7 @@ class TabularRun:
     forest: PipelineModel
     baseline: PipelineModel
     features: tuple[str, ...]
+    matrix: DataFrame
 
 
 def train_tabular(
@@ -131,7 +132,7 @@ def train_tabular(
     spark.createDataFrame([(i + 1, f, float(v)) for i, (f, v) in enumerate(ranked)],
                           "rank int, feature string, importance double").write.parquet(f"{path}/feature_importance")
     rows.write.parquet(f"{path}/metrics")
-    return TabularRun(path, spark.read.parquet(f"{path}/metrics"), forest, baseline, features)
+    return TabularRun(path, spark.read.parquet(f"{path}/metrics"), forest, baseline, features, data)
 
 
 def purchase_matrix(t: ShopTables) -> DataFrame:
@@ -154,12 +155,14 @@ def train_abandonment_model(spark: SparkSession, source: str | ShopTables, outpu
     return train_tabular(spark, cart_matrix(t), "cart_id", CART_FEATURES, "abandonment", output_dir).metrics
 
 
-def _load_or_train(spark, t, kind: str, model_path: str | None, output_dir: str | None) -> PipelineModel:
+def _forest_and_matrix(
+    spark: SparkSession, matrix: DataFrame, id_col: str, features: tuple[str, ...], name: str, model_path: str | None, output_dir: str | None
+) -> tuple[PipelineModel, DataFrame]:
+    """The stored forest, or a new one, and the rows to score; rows made for training are not made again."""
     if model_path:
-        return PipelineModel.load(f"{model_path}/random_forest")
-    if kind == "purchase":
-        return train_tabular(spark, purchase_matrix(t), "session_id", PURCHASE_FEATURES, "purchase", output_dir).forest
-    return train_tabular(spark, cart_matrix(t), "cart_id", CART_FEATURES, "abandonment", output_dir).forest
+        return PipelineModel.load(f"{model_path}/random_forest"), matrix
+    run = train_tabular(spark, matrix, id_col, features, name, output_dir)
+    return run.forest, run.matrix
 
 
 def score_purchase_model(
@@ -170,8 +173,8 @@ def score_purchase_model(
     ``model_path`` names a stored training run; without it a model is trained first.
     """
     t = shop_tables(spark, source)
-    forest = _load_or_train(spark, t, "purchase", model_path, output_dir)
-    pred = forest.transform(purchase_matrix(t))
+    forest, matrix = _forest_and_matrix(spark, purchase_matrix(t), "session_id", PURCHASE_FEATURES, "purchase", model_path, output_dir)
+    pred = forest.transform(matrix)
     p = round_half_even(_positive_probability(pred), 3)
     return pred.select("session_id", p.alias("purchase_probability")).select(
         "session_id", "purchase_probability", *intent_columns(F.col("purchase_probability"))
@@ -183,8 +186,8 @@ def score_abandonment_model(
 ) -> DataFrame:
     """Forest abandonment probability for every finished cart, with risk level and action."""
     t = shop_tables(spark, source)
-    forest = _load_or_train(spark, t, "abandonment", model_path, output_dir)
-    pred = forest.transform(cart_matrix(t))
+    forest, matrix = _forest_and_matrix(spark, cart_matrix(t), "cart_id", CART_FEATURES, "abandonment", model_path, output_dir)
+    pred = forest.transform(matrix)
     p = round_half_even(_positive_probability(pred), 3)
     return pred.select("cart_id", p.alias("abandonment_probability")).select(
         "cart_id", "abandonment_probability", *risk_columns(F.col("abandonment_probability"))

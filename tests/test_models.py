@@ -42,6 +42,11 @@ def test_scores_agree_with_levels(spark, sf001, purchase_run):
     assert ((p >= 0.60) == (scored.recommended_action == "Trigger Instant Checkout Discount Offer")).all()
 
 
+def test_scoring_takes_the_rows_made_for_training(spark, sf001, purchase_run, monkeypatch):
+    monkeypatch.setattr(models, "train_tabular", lambda *_: purchase_run)
+    assert "FileScan" not in plan(models.score_purchase_model(spark, sf001))
+
+
 def test_abandonment_model_beats_majority(spark, sf001, tmp_path):
     m = {r.model: r for r in models.train_abandonment_model(spark, sf001, output_dir=str(tmp_path)).collect()}
     carts = features.cart_features(spark, sf001).select("cart_id", "abandoned")
