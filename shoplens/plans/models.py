@@ -204,13 +204,12 @@ def model_store(spark: SparkSession, source: str | ShopTables, output_dir: str |
     t = shop_tables(spark, source)
     run = train_tabular(spark, purchase_matrix(t), "session_id", PURCHASE_FEATURES, "purchase", output_dir)
     stored = spark.read.parquet(f"{run.path}/feature_list").orderBy("position")
-    matrix = purchase_matrix(t)
     out = None
     for name, model in (("logistic_regression", run.baseline), ("random_forest", run.forest)):
         loaded = PipelineModel.load(f"{run.path}/{name}")
-        before = model.transform(matrix)
+        before = model.transform(run.matrix)
         before = before.select("session_id", _positive_probability(before).alias("a"))
-        after = loaded.transform(matrix)
+        after = loaded.transform(run.matrix)
         after = after.select("session_id", _positive_probability(after).alias("b"))
         cmp = before.join(after, "session_id").agg(
             F.count(F.lit(1)).cast("long").alias("rows_scored"), F.max(F.abs(F.col("a") - F.col("b"))).alias("max_abs_diff")

@@ -55,17 +55,17 @@ def test_abandonment_model_beats_majority(spark, sf001, tmp_path):
     assert m["random_forest"].accuracy > majority
 
 
+def test_review_export_is_cleaned_once(spark, sf001):
+    vocabulary, _ = models._sentiment_data(spark, shop_tables(spark, sf001))
+    assert "FileScan" not in plan(vocabulary)
+
+
 def test_sentiment_model_and_scores(spark, sf001, tmp_path):
     summary = models.train_sentiment_model(spark, sf001, output_dir=str(tmp_path)).first()
     targets = cleaned_reviews(spark, shop_tables(spark, sf001)).groupBy("sentiment_target").count().toPandas()["count"]
     largest_class = targets.max() / targets.sum()
     bayes = models.sentiment_naive_bayes(spark, sf001).first()
     for found in (summary, bayes):
-def test_review_export_is_cleaned_once(spark, sf001):
-    vocabulary, _ = models._sentiment_data(spark, shop_tables(spark, sf001))
-    assert "FileScan" not in plan(vocabulary)
-
-
         assert 0 <= found.weighted_f1 <= 1 and found.accuracy > largest_class + 0.1
     terms = models.sentiment_top_terms(spark, sf001).toPandas()
     assert sorted(terms["class"].unique()) == ["Negative", "Neutral", "Positive"]
@@ -87,7 +87,9 @@ def test_review_export_is_cleaned_once(spark, sf001):
 
 
 def test_model_store_round_trip(spark, sf001, tmp_path):
-    rows = models.model_store(spark, sf001, output_dir=str(tmp_path)).collect()
+    store = models.model_store(spark, sf001, output_dir=str(tmp_path))
+    assert "clickstream" not in plan(store)
+    rows = store.collect()
     assert {r.model for r in rows} == {"logistic_regression", "random_forest"}
     assert all(r.max_abs_diff == 0.0 and r.feature_count == len(models.PURCHASE_FEATURES) for r in rows)
 
