@@ -6,18 +6,23 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FILTER_BITS = 1 << 24
+LEAST_BITS, MOST_BITS = 1 << 24, 1 << 29
 
 
-def name_filter(names: DataFrame) -> np.ndarray:
-    """Bits that are set for all values of `name` and, by chance, for some others; 2 MB at any number of names."""
-    slot, bit = F.expr(f"shiftright(name & {FILTER_BITS - 1}L, 6)"), F.expr("shiftleft(1L, int(name & 63L))")
+def filter_bits(n: int) -> int:
+    """Size of a filter for up to about n / 8 names: a power of two, 2 to 64 MB."""
+    return min(max(LEAST_BITS, 1 << n.bit_length()), MOST_BITS)
+
+
+def name_filter(names: DataFrame, size: int = LEAST_BITS) -> np.ndarray:
+    """`size` bits (a power of two), set for all values of `name` and, by chance, for some others."""
+    slot, bit = F.expr(f"shiftright(name & {size - 1}L, 6)"), F.expr("shiftleft(1L, int(name & 63L))")
     slots = names.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS >> 6, np.uint64)
+    bits = np.zeros(size >> 6, np.uint64)
     bits[slots["slot"].to_numpy()] = slots["bits"].to_numpy().view(np.uint64)
     return bits
 
 
 def passes(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
     """Whether names may be among those that the filter was made of."""
-    return (bits[(names & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)] >> (names & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return (bits[(names >> np.uint64(6)) & np.uint64(len(bits) - 1)] >> (names & np.uint64(63)) & np.uint64(1)).astype(bool)

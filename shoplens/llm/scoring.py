@@ -12,6 +12,7 @@ only fetch and add up terms.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.filters import name_filter, passes
-from shoplens.llm.textbytes import by_bucket, mix, row_slices, text_bytes, word_hashes
+from shoplens.llm.filters import filter_bits, name_filter, passes
+from shoplens.llm.textbytes import SLICE_BYTES, by_bucket, mix, row_slices, text_bytes, word_hashes
 from shoplens.session import shared_dir
 
 COUNTED_SHARE = 1e-5
@@ -29,11 +30,25 @@ LEAST_CONTEXT, LEAST_RUN = 8, 2
 MIN_GAIN = 2.0
 # Copies of whole texts would make contexts as long as the texts; each length is a pass over all of them.
 MOST_CONTEXT = 6
+# Runs of up to one token more are counted length by length.
+COUNTED_ALONE = 3
 BUCKET_BYTES = 24 << 20
 _DISCOUNT = 0.5
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
+@contextmanager
+def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Drop the shuffle files of a frame made inside as soon as it has run once; what is used again must be a checkpoint."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Vocabulary(NamedTuple):
     """Frequent words (sorted hashes) with exact counts, and the number of tokens and of distinct ones."""
 
@@ -117,30 +132,46 @@ def _longer(runs: np.ndarray) -> np.ndarray:
     return _joined(np.concatenate([runs[:1], runs[:-1]]), runs)
 
 
-def _run_counts(training: DataFrame, length: int, contexts: Broadcast, shorter: Broadcast) -> DataFrame:
-    """How often each run of `length` tokens occurs, with its context (all but the last token) and its suffix (all but the first)."""
+def _run_counts(training: DataFrame, known: int, longest: int, contexts: Broadcast, shorter: Broadcast, buckets: int) -> DataFrame:
+    """How often each run of `known` + 1 to `longest` tokens occurs, with its context (all but the last token) and its suffix (all but the first).
+
+    A run counts only if all its parts of `known` tokens may do: `shorter` has those that
+    occur often enough for a run, `contexts` those that do for a context.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             tokens, _, before = _tokens(batch)
             suffixes = tokens
-            for _ in range(length - 2):
+            for _ in range(known - 1):
                 suffixes = _longer(suffixes)
-            at = np.flatnonzero(before >= length - 1)
-            at = at[passes(contexts.value, suffixes[at - 1])]
-            at = at[passes(shorter.value, suffixes[at])]
-            _, first, counts = np.unique(_longer(suffixes)[at], return_index=True, return_counts=True)
-            columns = (suffixes[at[first] - 1], suffixes[at[first]], counts)
-            yield pa.RecordBatch.from_arrays([pa.array(column.view(np.int64)) for column in columns], names=["context", "suffix", "n"])
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = _joined(*(batch.column(k).to_numpy().view(np.uint64) for k in ("context", "suffix")))
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), *batch.columns], names=["name", *batch.schema.names])
+            in_context, rows = passes(contexts.value, suffixes), []
+            at = np.flatnonzero((before >= known) & passes(shorter.value, suffixes))
+            for length in range(known + 1, longest + 1):
+                at = at[before[at] >= length - 1]
+                at = at[in_context[at - (length - known)]]
+                runs = _longer(suffixes)
+                names, first, counts = np.unique(runs[at], return_index=True, return_counts=True)
+                context, suffix = suffixes[at[first] - 1], suffixes[at[first]]
+                order = np.argsort(context)  # equal contexts in a row take little room
+                columns = (context[order], suffix[order], counts[order].astype("<u4"))
+                rows += [(bucket, length, *(column[part].tobytes() for column in columns)) for bucket, part in by_bucket(names[order], buckets)]
+                suffixes = runs
+            kinds = {"bucket": pa.int32(), "length": pa.int32(), "context": pa.binary(), "suffix": pa.binary(), "n": pa.binary()}
+            yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds.values())], names=list(kinds))
+
+    def total(table: pa.Table) -> pa.Table:
+        # Context and suffix tell a run; its name is made again here, to send less.
+        context, suffix, n = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("context", "<u8"), ("suffix", "<u8"), ("n", "<u4")))
+        names, first, at = np.unique(_joined(context, suffix), return_index=True, return_inverse=True)
+        counts = np.bincount(at, n, len(names)).astype(np.int64)
+        kept = counts >= LEAST_RUN
+        first = first[kept]
+        length = np.full(len(first), table["length"][0].as_py(), np.int32)
+        return pa.table({"length": length, "name": names[kept].view(np.int64), "context": context[first].view(np.int64), "suffix": suffix[first].view(np.int64), "n": counts[kept]})
 
-    # Context and suffix tell a run; its name is made again where it is counted, to send less.
-    counted = training.select("text").mapInArrow(run, "context long, suffix long, n long").groupBy("context", "suffix").agg(F.sum("n").alias("n"))
-    return counted.where(F.col("n") >= LEAST_RUN).mapInArrow(name, "name long, context long, suffix long, n long")
+    counted = training.select("text").mapInArrow(run, "bucket int, length int, context binary, suffix binary, n binary")
+    return counted.groupBy("length", "bucket").applyInArrow(total, "length int, name long, context long, suffix long, n long")
 
 
 def _single_words(counts: DataFrame, n_texts: int, room: int) -> DataFrame:
@@ -156,21 +187,27 @@ def _single_words(counts: DataFrame, n_texts: int, room: int) -> DataFrame:
     return runs.where(F.col("n") >= LEAST_RUN).withColumn("log_p", F.log((F.col("n") + 1) / room))
 
 
-def _grow_tree(training: DataFrame, words: DataFrame, depth: int) -> tuple[DataFrame | None, int]:
-    """The terms (name, n, term) of all runs that the tree knows, and the length of the longest.
+def _grow_tree(training: DataFrame, words: DataFrame, depth: int, buckets: int, bits: int) -> tuple[DataFrame | None, DataFrame | None, int]:
+    """The terms (name, n, term) of all runs that the tree knows, the names of its contexts, and the length of the longest run.
 
     A run in a kept context adds what it gains over its suffix; a kept context adds, for
     the token behind it, the share that is left to shorter contexts. Runs that gain take that
     share back.
     """
-    context, level, terms, longest = training.sparkSession.sparkContext, words, None, 1
+    context, level, terms, names, longest = training.sparkSession.sparkContext, words, None, None, 1
+    counted, filters = None, []
     for length in range(1, depth + 1):
         contexts = level.where(F.col("n") >= LEAST_CONTEXT).select("name", F.col("n").alias("total"))
-        filters = [context.broadcast(name_filter(names)) for names in (contexts, level)]
-        runs = _run_counts(training, length + 1, *filters)
+        if length <= COUNTED_ALONE:
+            # Few runs go on beyond these lengths, so one pass over the texts counts all longer ones.
+            filters = [context.broadcast(name_filter(known, bits)) for known in (contexts, level)]
+            counted = _run_counts(training, length, length + 1 if length < COUNTED_ALONE else depth + 1, *filters, buckets)
+            if length == COUNTED_ALONE:
+                counted = counted.checkpoint()
+        runs = counted.where(F.col("length") == length + 1).drop("length")
         runs = runs.join(level.select(F.col("name").alias("suffix"), F.col("log_p").alias("shorter")), "suffix").drop("suffix").checkpoint()
-        for used in filters:
-            used.destroy()
+        while filters:
+            filters.pop().destroy()
         sums = runs.groupBy(F.col("context").alias("name")).agg(
             F.sum("n").alias("seen"), F.count("*").alias("kinds"), F.sum(F.col("n") * (F.log(F.col("n") - _DISCOUNT) - F.col("shorter"))).alias("own")
         )
@@ -186,7 +223,9 @@ def _grow_tree(training: DataFrame, words: DataFrame, depth: int) -> tuple[DataF
         longest = length + 1
         found = level.where("term is not null").select("name", "n", "term").unionByName(kept.select(F.col("context").alias("name"), F.col("total").alias("n"), F.log("rest").alias("term")))
         terms = found if terms is None else terms.unionByName(found)
-    return terms, longest
+        own_names = kept.select(F.col("context").alias("name"))
+        names = own_names if names is None else names.unionByName(own_names)
+    return terms, names, longest
 
 
 def _packed(terms: DataFrame, buckets: int) -> DataFrame:
@@ -219,22 +258,25 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = MOST_CONTEXT)
     size, _ = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 2, -(-(size or 0) // BUCKET_BYTES), 1)
     n_texts = training.count()
-    counts = _word_counts(training, buckets).checkpoint()
+    with _brief_shuffles(spark):
+        counts = _word_counts(training, buckets).checkpoint()
     vocabulary = _vocabulary(counts, n_texts)
     room = vocabulary.total + vocabulary.distinct + 1
-    terms, longest = _grow_tree(training, _single_words(counts, n_texts, room).checkpoint(), depth)
-    often, often_terms, rare = np.empty(0, np.uint64), np.empty(0), None
+    bits = filter_bits((size or 0) // 16)
+    with _brief_shuffles(spark):
+        terms, contexts, longest = _grow_tree(training, _single_words(counts, n_texts, room).checkpoint(), depth, buckets, bits)
+    often, often_terms, rare, kept = np.empty(0, np.uint64), np.empty(0), None, None
     if terms is not None:
         frequent = F.col("n") >= COUNTED_SHARE * vocabulary.total
         found = terms.where(frequent).select("name", "term").toPandas()
         often, at = np.unique(found["name"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
         often_terms = np.bincount(at, found["term"].to_numpy(np.float64), len(often))
         terms = terms.where(~frequent)
-        rare = spark.sparkContext.broadcast(name_filter(terms))
+        rare, kept = (spark.sparkContext.broadcast(name_filter(names, bits)) for names in (terms, contexts))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         origin, row = TaskContext.get().partitionId(), 0
-        for batch in row_slices(batches):
+        for batch in row_slices(batches, limit=SLICE_BYTES // 2):
             tokens, texts, before = _tokens(batch)
             n = batch.num_rows
             inner = before > 0
@@ -251,19 +293,30 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = MOST_CONTEXT)
             rows = []
 
             def send(names: np.ndarray, owner: np.ndarray, runs: bool) -> None:
-                owner = (row + owner).astype("<u4")
-                rows.extend((bucket, names[part].tobytes(), runs, owner[part].tobytes(), b"") for bucket, part in by_bucket(names, buckets))
+                # Owners ascend: each is sent once a bucket, with its number of names.
+                for bucket, part in by_bucket(names, buckets):
+                    firsts = np.flatnonzero(np.diff(owner[part], prepend=-1))
+                    told = np.stack([row + owner[part[firsts]], np.diff(firsts, append=len(part))]).astype("<u4")
+                    rows.append((bucket, names[part].tobytes(), runs, told.tobytes(), b""))
 
             send(hashes[~known], owners[~known], False)
-            names = tokens
+            names, before_it, wanted = tokens, np.zeros(len(tokens), bool), []
             for length in range(1, longest + 1):
                 names = _longer(names) if length > 1 else names
                 whole = before >= length - 1
-                runs, owner = names[whole], texts[whole]
-                at, here = _find(often, runs)
-                facts["gain"] += np.bincount(owner[here], often_terms[at[here]], n)
-                asked = ~here & passes(rare.value, runs) if rare else np.zeros(len(runs), bool)
-                send(runs[asked], owner[asked], True)
+                at, here = _find(often, names)
+                here &= whole
+                facts["gain"] += np.bincount(texts[here], often_terms[at[here]], n)
+                if rare:
+                    # Only contexts of the tree, and runs in them, have terms.
+                    context = passes(kept.value, names)
+                    asked = np.flatnonzero(whole & ~here & (context | before_it))
+                    wanted.append((asked := asked[passes(rare.value, names[asked])], names[asked]))
+                    before_it = np.concatenate([[False], context[:-1]])
+            if wanted:
+                at, runs = (np.concatenate(part) for part in zip(*wanted, strict=True))
+                order = np.argsort(texts[at], kind="stable")
+                send(runs[order], texts[at[order]], True)
             rows.append((-1 - origin % buckets, b"", False, np.arange(row, row + n).astype("<u4").tobytes(), facts.tobytes()))
             row += n
             bucket, words, runs, owner, told = zip(*rows, strict=True)
@@ -284,7 +337,8 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = MOST_CONTEXT)
             rows, sums, known = row["rows"], b"", b""
             if not row["facts"]:
                 at, seen = _find(runs if row["runs"] else words, np.frombuffer(row["words"], "<u8"))
-                used, own = np.unique(np.frombuffer(rows, "<u4"), return_inverse=True)
+                used, sizes = np.frombuffer(rows, "<u4").reshape(2, -1)
+                own = np.repeat(np.arange(len(used)), sizes)
                 found = np.zeros((2, len(at)))
                 found[int(row["runs"]), seen] = values[at[seen]] / np.log(10) if row["runs"] else np.log10(n[at[seen]] + 1.0)
                 rows, sums = used.tobytes(), np.stack([np.bincount(own, part, len(used)) for part in found], axis=1).tobytes()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from llm.conftest import prose
-from shoplens.llm import fingerprints, jaccard, language, mixing, repeats, scoring, token_files
+from shoplens.llm import filters, fingerprints, jaccard, language, mixing, repeats, scoring, token_files
 from shoplens.llm.pieces import MODEL, encode_pieces
 from shoplens.llm.textbytes import tokenizer_file
 
@@ -207,6 +207,14 @@ def test_scores_use_all_contexts_that_diverge(spark):
     assert np.allclose([got[k] for k in range(150)], want, atol=1e-6)
 
 
+def test_filters_grow_with_the_names(spark):
+    names = lambda start: spark.range(start, start + 3_000_000).select(F.xxhash64("id").alias("name"))
+    bits = filters.name_filter(names(0), filters.filter_bits(8 * 3_000_000))
+    known, others = (names(start).limit(100_000).toPandas()["name"].to_numpy().view(np.uint64) for start in (0, 5_000_000))
+    assert filters.passes(bits, known).all()
+    assert filters.passes(bits, others).mean() < 0.12
+
+
 @pytest.mark.parametrize("job", [repeats.remove_repeats, jaccard.jaccard_groups, lambda docs: scoring.score_texts(docs, docs), lambda docs: language.identify_language(docs, language.training_samples(docs)), mixing.mixed_documents])
 def test_empty_tables_give_empty_results(spark, job):
     assert job(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
