@@ -52,6 +52,8 @@ from shoplens.session import run_dir, shared_dir
 from shoplens.sources.tables import ShopTables, shop_tables
 
 MIN_TRAINING_ROWS = 50
+# A task of an iterative fit has no fewer rows than this (its own tree statistics would cost more), and no more than that.
+LEAST_TASK_ROWS, MOST_TASK_ROWS = 20_000, 250_000
 TREES, DEPTH, SEED = 100, 10, 42
 ONE_HOT = tuple(f"device_{lv}" for lv in DEVICE_LEVELS) + tuple(f"channel_{lv}" for lv in CHANNEL_LEVELS)
 PURCHASE_FEATURES = PURCHASE_NUMERIC + ONE_HOT
@@ -74,6 +76,12 @@ def balanced_weights(df: DataFrame, label_col: str = "label") -> DataFrame:
     return df.join(F.broadcast(w), label_col)
 
 
+def fit_partitions(rows: int, cores: int) -> int:
+    """Partitions for an iterative fit over so many rows: full waves over all cores, or fewer tasks when rows are few."""
+    waves = -(-rows // (cores * MOST_TASK_ROWS))
+    return max(1, min(cores * waves, rows // LEAST_TASK_ROWS))
+
+
 def _positive_probability(pred: DataFrame) -> Column:
     return vector_to_array(F.col("probability")).getItem(1)
 
@@ -102,9 +110,11 @@ def train_tabular(
     n = data.count()
     if n < MIN_TRAINING_ROWS:
         raise ValueError(f"not enough rows to train {name}: {n} < {MIN_TRAINING_ROWS}")
-    train = balanced_weights(data.where(~F.col("is_test")))
+    train = data.where(~F.col("is_test"))
     test = data.where(F.col("is_test"))
     n_train = train.count()
+    # Each pass of a fit lasts as long as its largest task, so weighted rows are dealt evenly, once for both models.
+    train = frozen(balanced_weights(train).repartition(fit_partitions(n_train, spark.sparkContext.defaultParallelism), id_col))
     assemble = VectorAssembler(inputCols=list(features), outputCol="raw_features")
     scale = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=200,

@@ -33,6 +33,14 @@ def test_purchase_models_beat_majority(spark, sf001, purchase_run):
     assert len(imp) == 15 and imp[0].importance >= imp[-1].importance
 
 
+def test_training_rows_fill_whole_waves_of_tasks():
+    assert models.fit_partitions(10, 8) == 1
+    assert models.fit_partitions(100_000, 8) == 5
+    for rows in (200_000, 2_000_000, 12_000_000):
+        parts = models.fit_partitions(rows, 8)
+        assert parts % 8 == 0 and rows / parts <= models.MOST_TASK_ROWS
+
+
 def test_scores_agree_with_levels(spark, sf001, purchase_run):
     scored = models.score_purchase_model(spark, sf001, model_path=purchase_run.path).toPandas()
     assert len(scored) == features.purchase_features(spark, sf001).count()
