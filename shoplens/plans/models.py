@@ -114,7 +114,8 @@ def train_tabular(
     test = data.where(F.col("is_test"))
     n_train = train.count()
     # Each pass of a fit lasts as long as its largest task, so weighted rows are dealt evenly, once for both models.
-    train = frozen(balanced_weights(train).repartition(fit_partitions(n_train, spark.sparkContext.defaultParallelism), id_col))
+    parts, train = fit_partitions(n_train, spark.sparkContext.defaultParallelism), balanced_weights(train)
+    train = frozen(train.repartition(parts, id_col) if parts > 1 else train)
     assemble = VectorAssembler(inputCols=list(features), outputCol="raw_features")
     scale = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=200,
