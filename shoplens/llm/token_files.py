@@ -136,7 +136,9 @@ def write_token_file(out, documents: Iterable[tuple[int | None, bytes]], frame_b
         held.append(ids)
         size += len(ids)
         end += len(ids) // 4
-        index.append((_LAST_ID if doc_id is None else doc_id, doc_id is None, end))
+        # A document without an id stands at the id before it, which keeps the index in order.
+        place = (index[-1][0] if index else _LAST_ID) if doc_id is None else doc_id
+        index.append((place, doc_id is None, end))
     flush()
     out.write(_skippable(_INDEX_MAGIC, packer.compress(np.array(index, _INDEX).tobytes())))
     table = np.array(frames, _ENTRY).tobytes()
