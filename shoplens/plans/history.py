@@ -166,8 +166,8 @@ WITH days AS (SELECT unnest(generate_series(TIMESTAMP '2024-05-01', TIMESTAMP '2
   FROM days LEFT JOIN carts ON created_at < d AND created_at >= d - INTERVAL 28 DAY GROUP BY d
 ), w AS (
   SELECT d, count(review_id) AS negative,
-    count_if(regexp_matches(lower(review_text), 'delivery|driver|courier|late|package|lost|door')) AS delivery,
-    count_if(regexp_matches(lower(review_text), 'customer service|refund|return|support|rude|agent|refused')) AS support
+    count(*) FILTER (regexp_matches(lower(review_text), 'delivery|driver|courier|late|package|lost|door')) AS delivery,
+    count(*) FILTER (regexp_matches(lower(review_text), 'customer service|refund|return|support|rude|agent|refused')) AS support
   FROM days LEFT JOIN reviews ON review_date < d AND review_date >= d - INTERVAL 60 DAY AND rating <= 2 AND review_text IS NOT NULL GROUP BY d
 ), p AS (
   SELECT d, product_id FROM days JOIN reviews ON review_date < d JOIN products USING (product_id) GROUP BY d, product_id

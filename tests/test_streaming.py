@@ -121,6 +121,7 @@ def test_stored_totals_follow_every_batch(spark, sf0001, tmp_path):
 
     src, base = str(tmp_path / "src"), str(tmp_path / "state")
     shutil.copytree(sf0001, src)
+    os.chmod(src, 0o755)  # the copy of a read-only folder is read-only
     stage(sf0001, src, PARTS)
     jobs.stream_cart_totals(spark, src, base=base, files_per_batch=1)
     store = TableStore(spark, f"{base}/shop", sf0001)
