@@ -23,6 +23,13 @@ def name_filter(names: DataFrame, size: int = LEAST_BITS) -> np.ndarray:
     return bits
 
 
+def filter_of(names: np.ndarray, size: int = LEAST_BITS) -> np.ndarray:
+    """The same filter of names that are at hand."""
+    bits = np.zeros(size >> 6, np.uint64)
+    np.bitwise_or.at(bits, ((names >> np.uint64(6)) & np.uint64(len(bits) - 1)).astype(np.int64), np.uint64(1) << (names & np.uint64(63)))
+    return bits
+
+
 def passes(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
     """Whether names may be among those that the filter was made of."""
     return (bits[(names >> np.uint64(6)) & np.uint64(len(bits) - 1)] >> (names & np.uint64(63)) & np.uint64(1)).astype(bool)

@@ -18,12 +18,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.filters import filter_bits, name_filter, passes
+from shoplens.llm.filters import filter_bits, filter_of, name_filter, passes
 from shoplens.llm.textbytes import SLICE_BYTES, by_bucket, mix, row_slices, text_bytes, word_hashes
-from shoplens.session import shared_dir
+from shoplens.session import run_dir
 
 COUNTED_SHARE = 1e-5
 LEAST_CONTEXT, LEAST_RUN = 8, 2
@@ -33,6 +33,8 @@ MOST_CONTEXT = 6
 # Runs of up to one token more are counted length by length.
 COUNTED_ALONE = 3
 BUCKET_BYTES = 24 << 20
+# What texts ask for takes several times their own room, so large tables are scored in turns.
+TURN_BYTES, MOST_TURNS = 64 << 20, 4
 _DISCOUNT = 0.5
 _START, _END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
@@ -49,6 +51,18 @@ def _brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def _kept(found: DataFrame, folder: str) -> DataFrame:
+    """Write a frame to a new folder and read it from there."""
+    found.write.parquet(folder)
+    return found.sparkSession.read.schema(found.schema).parquet(folder)
+
+
+def _drop(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has written."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Vocabulary(NamedTuple):
     """Frequent words (sorted hashes) with exact counts, and the number of tokens and of distinct ones."""
 
@@ -100,6 +114,20 @@ def _vocabulary(counts: DataFrame, n_texts: int) -> Vocabulary:
     return Vocabulary(words[order], n[order], total + n_texts, distinct + (n_texts > 0))
 
 
+def _grouped(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal names together, and where each name starts in it."""
+    # Plain values sort many times faster than positions by value, so positions ride in the low bits.
+    low = np.uint64((1 << len(names).bit_length()) - 1)
+    packed = (names & ~low) | np.arange(len(names), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low).astype(np.int64)
+    found = names[order]
+    if (found[1:] < found[:-1]).any():  # names that differ in the low bits alone
+        order = order[np.argsort(found, kind="stable")]
+        found = names[order]
+    return order, np.flatnonzero(np.concatenate([np.ones(min(1, len(found)), bool), found[1:] != found[:-1]]))
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the wanted values stand in sorted keys, and whether they are there."""
     if not len(keys):
@@ -151,11 +179,12 @@ def _run_counts(training: DataFrame, known: int, longest: int, contexts: Broadca
                 at = at[before[at] >= length - 1]
                 at = at[in_context[at - (length - known)]]
                 runs = _longer(suffixes)
-                names, first, counts = np.unique(runs[at], return_index=True, return_counts=True)
-                context, suffix = suffixes[at[first] - 1], suffixes[at[first]]
-                order = np.argsort(context)  # equal contexts in a row take little room
-                columns = (context[order], suffix[order], counts[order].astype("<u4"))
-                rows += [(bucket, length, *(column[part].tobytes() for column in columns)) for bucket, part in by_bucket(names[order], buckets)]
+                order, starts = _grouped(runs[at])
+                first, counts = at[order[starts]], np.diff(starts, append=len(order))
+                order, _ = _grouped(suffixes[first - 1])  # equal contexts in a row take little room
+                first = first[order]
+                columns = (suffixes[first - 1], suffixes[first], counts[order].astype("<u4"))
+                rows += [(bucket, length, *(column[part].tobytes() for column in columns)) for bucket, part in by_bucket(runs[first], buckets)]
                 suffixes = runs
             kinds = {"bucket": pa.int32(), "length": pa.int32(), "context": pa.binary(), "suffix": pa.binary(), "n": pa.binary()}
             yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds.values())], names=list(kinds))
@@ -163,12 +192,13 @@ def _run_counts(training: DataFrame, known: int, longest: int, contexts: Broadca
     def total(table: pa.Table) -> pa.Table:
         # Context and suffix tell a run; its name is made again here, to send less.
         context, suffix, n = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (("context", "<u8"), ("suffix", "<u8"), ("n", "<u4")))
-        names, first, at = np.unique(_joined(context, suffix), return_index=True, return_inverse=True)
-        counts = np.bincount(at, n, len(names)).astype(np.int64)
+        names = _joined(context, suffix)
+        order, starts = _grouped(names)
+        counts = np.add.reduceat(n[order].astype(np.int64), starts) if len(starts) else np.empty(0, np.int64)
         kept = counts >= LEAST_RUN
-        first = first[kept]
+        first = order[starts[kept]]
         length = np.full(len(first), table["length"][0].as_py(), np.int32)
-        return pa.table({"length": length, "name": names[kept].view(np.int64), "context": context[first].view(np.int64), "suffix": suffix[first].view(np.int64), "n": counts[kept]})
+        return pa.table({"length": length, "name": names[first].view(np.int64), "context": context[first].view(np.int64), "suffix": suffix[first].view(np.int64), "n": counts[kept]})
 
     counted = training.select("text").mapInArrow(run, "bucket int, length int, context binary, suffix binary, n binary")
     return counted.groupBy("length", "bucket").applyInArrow(total, "length int, name long, context long, suffix long, n long")
@@ -187,15 +217,16 @@ def _single_words(counts: DataFrame, n_texts: int, room: int) -> DataFrame:
     return runs.where(F.col("n") >= LEAST_RUN).withColumn("log_p", F.log((F.col("n") + 1) / room))
 
 
-def _grow_tree(training: DataFrame, words: DataFrame, depth: int, buckets: int, bits: int) -> tuple[DataFrame | None, DataFrame | None, int]:
+def _grow_tree(training: DataFrame, words: DataFrame, depth: int, buckets: int, bits: int, folder: str) -> tuple[DataFrame | None, DataFrame | None, int]:
     """The terms (name, n, term) of all runs that the tree knows, the names of its contexts, and the length of the longest run.
 
     A run in a kept context adds what it gains over its suffix; a kept context adds, for
     the token behind it, the share that is left to shorter contexts. Runs that gain take that
-    share back.
+    share back. What is found is written below `folder`.
     """
     context, level, terms, names, longest = training.sparkSession.sparkContext, words, None, None, 1
     counted, filters = None, []
+    of_context = Window.partitionBy("context")
     for length in range(1, depth + 1):
         contexts = level.where(F.col("n") >= LEAST_CONTEXT).select("name", F.col("n").alias("total"))
         if length <= COUNTED_ALONE:
@@ -203,28 +234,31 @@ def _grow_tree(training: DataFrame, words: DataFrame, depth: int, buckets: int,
             filters = [context.broadcast(name_filter(known, bits)) for known in (contexts, level)]
             counted = _run_counts(training, length, length + 1 if length < COUNTED_ALONE else depth + 1, *filters, buckets)
             if length == COUNTED_ALONE:
-                counted = counted.checkpoint()
+                counted = _kept(counted, f"{folder}/counted")
         runs = counted.where(F.col("length") == length + 1).drop("length")
-        runs = runs.join(level.select(F.col("name").alias("suffix"), F.col("log_p").alias("shorter")), "suffix").drop("suffix").checkpoint()
+        runs = runs.join(level.select(F.col("name").alias("suffix"), F.col("log_p").alias("shorter")), "suffix").drop("suffix")
+        runs = runs.join(contexts.withColumnRenamed("name", "context"), "context").select(
+            "*", F.sum("n").over(of_context).alias("seen"), F.count("*").over(of_context).alias("kinds"), (F.min("name").over(of_context) == F.col("name")).alias("first"),
+            F.sum(F.col("n") * (F.log(F.col("n") - _DISCOUNT) - F.col("shorter"))).over(of_context).alias("own"),
+        ).withColumn("rest", 1 - (F.col("seen") - _DISCOUNT * F.col("kinds")) / F.col("total"))
+        gain = F.col("own") - F.col("seen") * F.log("total") + (F.col("total") - F.col("seen")) * F.log("rest")
+        diverges = gain > MIN_GAIN * F.col("kinds")
+        own = F.when(diverges, F.log((F.col("n") - _DISCOUNT) / F.col("total") + F.col("rest") * F.exp("shorter")))
+        # The first run of a kept context carries the context's own term.
+        kept = F.when(diverges & F.col("first"), F.struct(F.col("context").alias("name"), F.col("total").alias("n"), F.log("rest").alias("term")))
+        level = runs.select("name", "n", F.coalesce(own, "shorter").alias("log_p"), (own - F.col("shorter") - F.log("rest")).alias("term"), kept.alias("kept"))
+        level = _kept(level, f"{folder}/runs-{length + 1}")
         while filters:
             filters.pop().destroy()
-        sums = runs.groupBy(F.col("context").alias("name")).agg(
-            F.sum("n").alias("seen"), F.count("*").alias("kinds"), F.sum(F.col("n") * (F.log(F.col("n") - _DISCOUNT) - F.col("shorter"))).alias("own")
-        )
-        rated = contexts.join(sums, "name").withColumn("rest", 1 - (F.col("seen") - _DISCOUNT * F.col("kinds")) / F.col("total"))
-        gain = F.col("own") - F.col("seen") * F.log("total") + (F.col("total") - F.col("seen")) * F.log("rest")
-        kept = rated.where(gain > MIN_GAIN * F.col("kinds")).select(F.col("name").alias("context"), "total", "rest").checkpoint()
-        own = F.log((F.col("n") - _DISCOUNT) / F.col("total") + F.col("rest") * F.exp("shorter"))
-        level = runs.join(kept, "context", "left").select("name", "n", F.coalesce(own, "shorter").alias("log_p"), (own - F.col("shorter") - F.log("rest")).alias("term")).checkpoint()
         if level.isEmpty():
             break
+        kept = level.where("kept is not null").select("kept.*")
         if kept.isEmpty():
             continue  # longer contexts may still diverge
         longest = length + 1
-        found = level.where("term is not null").select("name", "n", "term").unionByName(kept.select(F.col("context").alias("name"), F.col("total").alias("n"), F.log("rest").alias("term")))
+        found = level.where("term is not null").select("name", "n", "term").unionByName(kept)
         terms = found if terms is None else terms.unionByName(found)
-        own_names = kept.select(F.col("context").alias("name"))
-        names = own_names if names is None else names.unionByName(own_names)
+        names = kept.select("name") if names is None else names.unionByName(kept.select("name"))
     return terms, names, longest
 
 
@@ -254,7 +288,7 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = MOST_CONTEXT)
     scored each; without training texts nothing is known and both scores are 0.
     """
     spark = docs.sparkSession
-    shared_dir(spark)
+    folder = run_dir(spark, "text-scores")
     size, _ = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 2, -(-(size or 0) // BUCKET_BYTES), 1)
     n_texts = training.count()
@@ -264,15 +298,19 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = MOST_CONTEXT)
     room = vocabulary.total + vocabulary.distinct + 1
     bits = filter_bits((size or 0) // 16)
     with _brief_shuffles(spark):
-        terms, contexts, longest = _grow_tree(training, _single_words(counts, n_texts, room).checkpoint(), depth, buckets, bits)
-    often, often_terms, rare, kept = np.empty(0, np.uint64), np.empty(0), None, None
+        words = _kept(_single_words(counts, n_texts, room), f"{folder}/tree/runs-1")
+        terms, contexts, longest = _grow_tree(training, words, depth, buckets, bits, f"{folder}/tree")
+    often, often_terms, often_bits, rare, kept = np.empty(0, np.uint64), np.empty(0), None, None, None
     if terms is not None:
         frequent = F.col("n") >= COUNTED_SHARE * vocabulary.total
         found = terms.where(frequent).select("name", "term").toPandas()
         often, at = np.unique(found["name"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
         often_terms = np.bincount(at, found["term"].to_numpy(np.float64), len(often))
+        often_bits = filter_of(often)
         terms = terms.where(~frequent)
         rare, kept = (spark.sparkContext.broadcast(name_filter(names, bits)) for names in (terms, contexts))
+        terms = _kept(_packed(terms, buckets), f"{folder}/terms")
+    _drop(spark, f"{folder}/tree")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         origin, row = TaskContext.get().partitionId(), 0
@@ -301,18 +339,19 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = MOST_CONTEXT)
 
             send(hashes[~known], owners[~known], False)
             names, before_it, wanted = tokens, np.zeros(len(tokens), bool), []
-            for length in range(1, longest + 1):
+            for length in range(1, longest + 1 if rare else 1):
                 names = _longer(names) if length > 1 else names
-                whole = before >= length - 1
-                at, here = _find(often, names)
-                here &= whole
-                facts["gain"] += np.bincount(texts[here], often_terms[at[here]], n)
-                if rare:
-                    # Only contexts of the tree, and runs in them, have terms.
-                    context = passes(kept.value, names)
-                    asked = np.flatnonzero(whole & ~here & (context | before_it))
-                    wanted.append((asked := asked[passes(rare.value, names[asked])], names[asked]))
-                    before_it = np.concatenate([[False], context[:-1]])
+                # Only contexts of the tree, and runs in them, have terms.
+                context = passes(kept.value, names)
+                asked = np.flatnonzero((before >= length - 1) & (context | before_it))
+                before_it = np.concatenate([[False], context[:-1]])
+                own = names[asked]
+                maybe = np.flatnonzero(passes(often_bits, own))
+                at, here = _find(often, own[maybe])
+                facts["gain"] += np.bincount(texts[asked[maybe[here]]], often_terms[at[here]], n)
+                others = passes(rare.value, own)
+                others[maybe[here]] = False
+                wanted.append((asked[others], own[others]))
             if wanted:
                 at, runs = (np.concatenate(part) for part in zip(*wanted, strict=True))
                 order = np.argsort(texts[at], kind="stable")
@@ -328,8 +367,10 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = MOST_CONTEXT)
         asked = table.to_pylist()
         joined = lambda name, kind, of: np.frombuffer(b"".join(row[name] for row in asked if row[of]), kind)
         words, n = joined("words", "<u8", "counts"), joined("counts", "<i8", "counts")
-        runs, at = np.unique(joined("words", "<u8", "terms"), return_inverse=True)
-        values = np.bincount(at, joined("terms", "<f8", "terms"), len(runs))
+        runs = joined("words", "<u8", "terms")
+        order, starts = _grouped(runs)
+        values = np.add.reduceat(joined("terms", "<f8", "terms")[order], starts) if len(starts) else np.empty(0)
+        runs = runs[order[starts]]
         out: dict[str, list] = {"origin": [], "rows": [], "sums": [], "known": [], "facts": []}
         for row in asked:
             if row["counts"] or row["terms"]:
@@ -361,11 +402,16 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = MOST_CONTEXT)
     none = F.lit(b"")
     table = counts.select("bucket", "words", "counts", none.alias("terms"))
     if terms is not None:
-        table = table.unionByName(_packed(terms, buckets).withColumn("counts", none))
+        table = table.unionByName(terms.withColumn("counts", none))
     table = table.withColumns({"origin": F.lit(0), "runs": F.lit(False), "rows": none, "facts": none})
-    asked = docs.select("doc_id", "text").mapInArrow(ask, _ASKED)
-    answered = asked.unionByName(table).groupBy("bucket").applyInArrow(answer, _ANSWERED)
-    scored = answered.groupBy("origin").applyInArrow(total, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    turns, scored = min(MOST_TURNS, 1 + (size or 0) // TURN_BYTES), None
+    for turn in range(turns):
+        with _brief_shuffles(spark):
+            own = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(turns)) == turn)
+            answered = own.mapInArrow(ask, _ASKED).unionByName(table).groupBy("bucket").applyInArrow(answer, _ANSWERED)
+            found = answered.groupBy("origin").applyInArrow(total, "doc_id long, n_tokens long, n_known long, base_score double, score double").checkpoint()
+        scored = found if scored is None else scored.unionByName(found)
+    _drop(spark, folder)
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -207,6 +207,27 @@ def test_scores_use_all_contexts_that_diverge(spark):
     assert np.allclose([got[k] for k in range(150)], want, atol=1e-6)
 
 
+def test_scoring_in_turns_keeps_rows_and_leaves_little(spark, odd_texts, monkeypatch):
+    docs = spark.createDataFrame([(None, "without an id"), odd_texts[0], *odd_texts, *((100 + k, prose(k, 400)) for k in range(60))], SCHEMA)
+    shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    room = lambda: sum(os.path.getsize(os.path.join(folder, name)) for top in (shared, os.path.join(spark.conf.get("spark.checkpoint.dir"), "shoplens-runs")) for folder, _, names in os.walk(top) for name in names)
+    scores = lambda: sorted((r["doc_id"] or -1, r["n_tokens"], round(r["score"], 6)) for r in scoring.score_texts(docs, docs).collect())
+    before = room()
+    once = scores()
+    assert room() - before < 60_000  # word counts and scores, not the tree
+    monkeypatch.setattr(scoring, "TURN_BYTES", 1000)
+    assert scores() == once and len(once) == docs.count()
+
+
+def test_equal_names_are_grouped():
+    # Many names differ in their lowest bits alone.
+    names = np.random.default_rng(1).integers(0, 40, 5000).astype(np.uint64) | np.uint64(1 << 60)
+    order, starts = scoring._grouped(names)
+    values, counts = np.unique(names, return_counts=True)
+    assert (names[order[starts]] == values).all() and (np.diff(starts, append=len(order)) == counts).all()
+    assert [len(part) for part in scoring._grouped(names[:0])] == [0, 0]
+
+
 def test_filters_grow_with_the_names(spark):
     names = lambda start: spark.range(start, start + 3_000_000).select(F.xxhash64("id").alias("name"))
     bits = filters.name_filter(names(0), filters.filter_bits(8 * 3_000_000))
