@@ -82,6 +82,13 @@ def fit_partitions(rows: int, cores: int) -> int:
     return max(1, min(cores * waves, rows // LEAST_TASK_ROWS))
 
 
+def training_rows(train: DataFrame, id_col: str) -> DataFrame:
+    """Weighted rows for iterative fits, dealt evenly over the cores once: each pass of a fit lasts as long as its largest task."""
+    parts = fit_partitions(train.count(), train.sparkSession.sparkContext.defaultParallelism)
+    weighted = balanced_weights(train)
+    return frozen(weighted.repartition(parts, id_col) if parts > 1 else weighted)
+
+
 def _positive_probability(pred: DataFrame) -> Column:
     return vector_to_array(F.col("probability")).getItem(1)
 
@@ -113,9 +120,7 @@ def train_tabular(
     train = data.where(~F.col("is_test"))
     test = data.where(F.col("is_test"))
     n_train = train.count()
-    # Each pass of a fit lasts as long as its largest task, so weighted rows are dealt evenly, once for both models.
-    parts, train = fit_partitions(n_train, spark.sparkContext.defaultParallelism), balanced_weights(train)
-    train = frozen(train.repartition(parts, id_col) if parts > 1 else train)
+    train = training_rows(train, id_col)
     assemble = VectorAssembler(inputCols=list(features), outputCol="raw_features")
     scale = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=200,
@@ -288,7 +293,7 @@ def train_sentiment(spark: SparkSession, t: ShopTables, output_dir: str | None =
     path = _run_dir(spark, "sentiment", output_dir)
     vocab.write.parquet(f"{path}/vocabulary")
     vocab = spark.read.parquet(f"{path}/vocabulary")
-    train = balanced_weights(vectors.where(~F.col("is_test")))
+    train = training_rows(vectors.where(~F.col("is_test")), "doc_id")
     test = vectors.where(F.col("is_test"))
     total_weight = train.agg(F.sum("weight")).first()[0] or 1.0
     lr = LogisticRegression(family="multinomial", featuresCol="features", labelCol="label", weightCol="weight",

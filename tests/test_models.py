@@ -68,6 +68,14 @@ def test_review_export_is_cleaned_once(spark, sf001):
     assert "FileScan" not in plan(vocabulary)
 
 
+def test_sentiment_rows_are_dealt_once_over_the_cores(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "LEAST_TASK_ROWS", 100)
+    train = models.train_sentiment(spark, shop_tables(spark, sf001), str(tmp_path)).train
+    assert "FileScan" not in plan(train)
+    sizes = [row[0] for row in train.groupBy(F.spark_partition_id()).agg(F.count("*")).select("count(1)").collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.5 * min(sizes)
+
+
 def test_sentiment_model_and_scores(spark, sf001, tmp_path):
     summary = models.train_sentiment_model(spark, sf001, output_dir=str(tmp_path)).first()
     targets = cleaned_reviews(spark, shop_tables(spark, sf001)).groupBy("sentiment_target").count().toPandas()["count"]
