@@ -1,5 +1,6 @@
 """Operators on texts against brute force, the tokenizer libraries and exact round trips."""
 
+import glob
 import hashlib
 import math
 import os
@@ -210,7 +211,7 @@ def test_scores_use_all_contexts_that_diverge(spark):
 def test_scoring_in_turns_keeps_rows_and_leaves_little(spark, odd_texts, monkeypatch):
     docs = spark.createDataFrame([(None, "without an id"), odd_texts[0], *odd_texts, *((100 + k, prose(k, 400)) for k in range(60))], SCHEMA)
     shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
-    room = lambda: sum(os.path.getsize(os.path.join(folder, name)) for top in (shared, os.path.join(spark.conf.get("spark.checkpoint.dir"), "shoplens-runs")) for folder, _, names in os.walk(top) for name in names)
+    room = lambda: sum(os.path.getsize(os.path.join(folder, name)) for top in (shared, *glob.glob(f"{os.path.dirname(shared)}/shoplens-runs/text-scores-*")) for folder, _, names in os.walk(top) for name in names)
     scores = lambda: sorted((r["doc_id"] or -1, r["n_tokens"], round(r["score"], 6)) for r in scoring.score_texts(docs, docs).collect())
     before = room()
     once = scores()
